@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from layercake.operators import bridges, current, dimensions, views
+from layercake.model import BRONZE_LIMITS, ENTITIES, RECORD_TABLES
+from layercake.operators import bridges, current, dimensions, quality, reports, views
 from layercake.sources.records import read_records
 
 # Columns each silver step needs from the raw records; the scan reads only these.
@@ -96,3 +97,82 @@ def character_episode_location_view(spark: SparkSession, source_dir: str) -> Dat
     return views.character_episode_location_view(
         s.dim_character(), s.bridge_episode_character(), s.dim_episode(),
         s.bridge_location_character(), s.dim_location())
+
+
+# --- quality checks --------------------------------------------------------------------------
+
+def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The id gate over each raw record table as it is."""
+    gates = [quality.gate_report(read_records(spark, source_dir, e).select("id"), RECORD_TABLES[e])
+             for e in ENTITIES]
+    return gates[0].unionByName(gates[1]).unionByName(gates[2])
+
+
+def varchar_length_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current character and episode records against the bronze text limits."""
+    ch = _current(spark, source_dir, "character", ["id", "name", "gender", "image", "fetched_at"])
+    ep = _current(spark, source_dir, "episode", ["id", "name", "air_date", "episode", "fetched_at"])
+    return quality.length_report(ch, RECORD_TABLES["character"], BRONZE_LIMITS["character"]).unionByName(
+        quality.length_report(ep, RECORD_TABLES["episode"], BRONZE_LIMITS["episode"]))
+
+
+# --- reports ---------------------------------------------------------------------------------
+
+def character_appearances(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.character_appearances(character_episode_view(spark, source_dir))
+
+
+def season_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Silver(spark, source_dir)
+    return reports.season_summary(s.dim_episode(), s.bridge_episode_character())
+
+
+def location_population(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Silver(spark, source_dir)
+    return reports.location_population(s.dim_location(), s.dim_character(), s.bridge_location_character())
+
+
+def dangling_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Silver(spark, source_dir)
+    return reports.dangling_references(s.dim_character(), s.bridge_episode_character(),
+                                       s.bridge_location_character())
+
+
+def top_characters_by_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_characters_by_episodes(character_episode_view(spark, source_dir))
+
+
+def status_by_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.status_by_dimension(character_location_view(spark, source_dir))
+
+
+def gender_recode_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.gender_recode_audit(_current(spark, source_dir, "character", ["id", "gender", "fetched_at"]))
+
+
+def repeated_record_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    parts = [reports.repeated_record_report(read_records(spark, source_dir, e), RECORD_TABLES[e])
+             for e in ENTITIES]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def episode_cast_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.episode_cast_changes(read_records(spark, source_dir, "episode"))
+
+
+def character_changes_between(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.character_changes_between(read_records(spark, source_dir, "character"))
+
+
+def approx_distinct_characters_per_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Silver(spark, source_dir)
+    return reports.approx_distinct_characters_per_season(s.dim_episode(), s.bridge_episode_character())
+
+
+def approx_cast_size_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.approx_cast_size_quantiles(
+        _current(spark, source_dir, "episode", ["id", "episode", "characters", "fetched_at"]))
+
+
+def approx_top_characters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.approx_top_characters(Silver(spark, source_dir).bridge_episode_character())

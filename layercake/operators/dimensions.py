@@ -138,7 +138,7 @@ FROM ({CURRENT_CHARACTER_ROWS})
 BRONZE_LOCATION_SQL = f"""
 SELECT CAST(id AS INTEGER) AS id, nullif(name, '') AS name, nullif(type, '') AS type,
        nullif(dimension, '') AS dimension,
-       '[' || array_to_string(list_transform(residents, u -> '''' || string_split(u, '/')[6] || ''''), ', ') || ']'
+       '[' || array_to_string(list_transform(residents, lambda u: '''' || string_split(u, '/')[6] || ''''), ', ') || ']'
          AS char_ids
 FROM ({CURRENT_LOCATION_ROWS})
 """
