@@ -54,8 +54,17 @@ def results_array(body: Column | str) -> Column:
 
 
 def compact_json(body: Column | str) -> Column:
-    """One-line form of a JSON value with members in their original order."""
-    return F.from_json(F.concat(F.lit('{"v":'), col_of(body), F.lit("}")), "v string").getField("v")
+    """One-line form of a JSON value with object members in their original order.
+
+    Objects and arrays are re-serialised by the JSON reader (which keeps member
+    order); scalars take their canonical text. NULL for invalid JSON.
+    """
+    body = col_of(body)
+    v = json_value(body)
+    kind = F.schema_of_variant(v)
+    nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
+    wrapped = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), "v string").getField("v")
+    return F.when(v.isNull(), F.lit(None).cast("string")).when(nested, wrapped).otherwise(F.to_json(v))
 
 
 def has_key(record: Column | str, key: str) -> Column:

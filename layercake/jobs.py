@@ -8,10 +8,13 @@ that keep tables write them to a fresh folder under the session's shared
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from layercake.model import BRONZE_LIMITS, ENTITIES, RECORD_TABLES
-from layercake.operators import bridges, current, dimensions, quality, reports, views
-from layercake.sources.records import read_records
+from layercake.operators import bridges, chains, current, dimensions, pages, quality, reports, views
+from layercake.sources import landing
+from layercake.sources.records import read_records, read_responses
+from layercake.storage import Warehouse, new_run_root
 
 # Columns each silver step needs from the raw records; the scan reads only these.
 _CHARACTER_COLS = ["id", "name", "status", "type", "gender", "fetched_at"]
@@ -176,3 +179,100 @@ def approx_cast_size_quantiles(spark: SparkSession, source_dir: str) -> DataFram
 
 def approx_top_characters(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.approx_top_characters(Silver(spark, source_dir).bridge_episode_character())
+
+
+# --- landing: API pages ----------------------------------------------------------------------
+
+def _landed_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The landing area's pages: per slot the first usable response."""
+    return landing.first_usable_per_slot(read_responses(spark, source_dir))
+
+
+def _scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.json_envelope_scan(_landed_pages(spark, source_dir))
+
+
+def response_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pages.response_status_summary(read_responses(spark, source_dir))
+
+
+def repeated_landing_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pages.repeated_landing_report(read_responses(spark, source_dir))
+
+
+def landing_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.landing_audit(read_responses(spark, source_dir))
+
+
+def raw_landing_sink(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the latest valid page of every slot as one-line JSON, partitioned by endpoint."""
+    path = f"{new_run_root(spark, 'raw_landing_sink')}/landing"
+    landing.write_landing(landing.landing_sink_rows(read_responses(spark, source_dir)), path)
+    return landing.read_landing(spark, path).select(
+        "endpoint", "request_url", "response_id", "fetched_at", "document")
+
+
+def landing_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill a fresh landing area from the recorded fetch attempts; return the landed pages."""
+    area = landing.LandingArea(spark, f"{new_run_root(spark, 'landing_refresh')}/landing")
+    return area.refresh(read_responses(spark, source_dir))
+
+
+def json_envelope_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _scan(spark, source_dir)
+
+
+def flatten_character(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pages.flatten(_scan(spark, source_dir), "character")
+
+
+def flatten_episode(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pages.flatten(_scan(spark, source_dir), "episode")
+
+
+def flatten_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pages.flatten(_scan(spark, source_dir), "location")
+
+
+def required_fields_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pages.required_fields_check(_scan(spark, source_dir))
+
+
+def landing_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pages.landing_schema_drift(_scan(spark, source_dir))
+
+
+def bridge_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pages.bridge_key_check(flatten_episode(spark, source_dir))
+
+
+def episode_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write quarantined episode records (with reason) and the passing ones; return the quarantine."""
+    wh = Warehouse.for_run(spark, "episode_quarantine")
+    quarantined, passed = pages.episode_quarantine(flatten_episode(spark, source_dir))
+    wh.write(passed, "landing", "episode_records_passed")
+    return wh.write(quarantined, "landing", "episode_quarantine")
+
+
+def character_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write quarantined character records (with reason) and the passing ones; return the quarantine."""
+    wh = Warehouse.for_run(spark, "character_quarantine")
+    quarantined, passed = pages.character_quarantine(_scan(spark, source_dir))
+    wh.write(passed, "landing", "character_records_passed")
+    return wh.write(quarantined, "landing", "character_quarantine")
+
+
+def landing_to_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check landed records per endpoint and replace the bronze table of each loaded endpoint."""
+    wh = Warehouse.for_run(spark, "landing_to_bronze")
+    scan = wh.write(_scan(spark, source_dir), "landing", "records")
+    status = wh.write(pages.landing_load_status(scan), "landing", "load_status")
+    loaded = {r.endpoint for r in status.filter(F.col("status") == "loaded").select("endpoint").collect()}
+    for entity in ENTITIES:
+        if entity in loaded:
+            wh.write(pages.bronze_from_pages(pages.flatten(scan, entity), entity), "bronze", entity)
+    return status
+
+
+def page_chain_walk(spark: SparkSession, source_dir: str) -> DataFrame:
+    return chains.page_chain_walk(_landed_pages(spark, source_dir))
