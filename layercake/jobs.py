@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from layercake.model import BRONZE_LIMITS, ENTITIES, RECORD_TABLES
 from layercake.operators import bridges, chains, current, dimensions, pages, quality, reports, views
+from layercake.plans import medallion
+from layercake.sources import csv as csv_io
 from layercake.sources import landing
 from layercake.sources.records import read_records, read_responses
 from layercake.storage import Warehouse, new_run_root
@@ -276,3 +278,114 @@ def landing_to_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def page_chain_walk(spark: SparkSession, source_dir: str) -> DataFrame:
     return chains.page_chain_walk(_landed_pages(spark, source_dir))
+
+
+# --- bronze and CSV exchange -----------------------------------------------------------------
+
+_RAW_COLS = {
+    "character": ["id", "name", "status", "type", "gender", "image", "fetched_at"],
+    "episode": ["id", "name", "air_date", "episode", "characters", "fetched_at"],
+    "location": ["id", "name", "type", "dimension", "residents", "fetched_at"],
+}
+_BRONZE = {"character": dimensions.bronze_character, "episode": dimensions.bronze_episode,
+           "location": dimensions.bronze_location}
+
+
+def direct_bronze(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
+    """Bronze rows of ``entity`` straight from its current records."""
+    return _BRONZE[entity](_current(spark, source_dir, entity, _RAW_COLS[entity]))
+
+
+def bronze_character(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the bronze character table (length limits enforced while writing); return it."""
+    wh = Warehouse.for_run(spark, "bronze_character")
+    return wh.write(direct_bronze(spark, source_dir, "character"), "bronze", "character")
+
+
+def bronze_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the bronze location table; return it."""
+    wh = Warehouse.for_run(spark, "bronze_location")
+    return wh.write(direct_bronze(spark, source_dir, "location"), "bronze", "location")
+
+
+def export_csv(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Write one CSV dataset per endpoint under ``root``; return (endpoint, id, line) rows."""
+    lines = []
+    for entity in ENTITIES:
+        rows = csv_io.export_rows(_current(spark, source_dir, entity, _RAW_COLS[entity]), entity)
+        csv_io.write_csv(rows, f"{root}/{entity}")
+        lines.append(rows.select(F.lit(entity).alias("endpoint"), F.col("id").cast("bigint").alias("id"),
+                                 csv_io.csv_line(list(csv_io.CSV_COLUMNS[entity])).alias("line")))
+    return lines[0].unionByName(lines[1]).unionByName(lines[2])
+
+
+def csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    return export_csv(spark, source_dir, f"{new_run_root(spark, 'csv_export')}/csv")
+
+
+def load_bronze_csv(spark: SparkSession, csv_root: str, wh: Warehouse) -> dict[str, DataFrame | Exception]:
+    """Load each exported dataset into its bronze table; a table failing its limits is reported."""
+    out: dict[str, DataFrame | Exception] = {}
+    for entity in ENTITIES:
+        try:
+            loaded = csv_io.bronze_from_csv(csv_io.read_csv(spark, f"{csv_root}/{entity}", entity), entity)
+            out[entity] = wh.write(loaded, "bronze", entity)
+        except Exception as exc:  # the failed table is reported, the others still load
+            out[entity] = exc
+    return out
+
+
+def bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the records as CSV, load the three bronze tables from it; return bronze episodes."""
+    root = new_run_root(spark, "bronze_load")
+    export_csv(spark, source_dir, f"{root}/csv")
+    loaded = load_bronze_csv(spark, f"{root}/csv", Warehouse(root))
+    if isinstance(loaded["episode"], Exception):
+        raise loaded["episode"]
+    return loaded["episode"]
+
+
+def csv_roundtrip_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compare bronze loaded through the CSV export with bronze loaded directly, per entity."""
+    root = new_run_root(spark, "csv_roundtrip_check")
+    export_csv(spark, source_dir, f"{root}/csv")
+    loaded = load_bronze_csv(spark, f"{root}/csv", Warehouse(root))
+    parts = []
+    for entity in ENTITIES:
+        via_csv = loaded[entity]
+        if isinstance(via_csv, Exception):
+            raise via_csv
+        parts.append(quality.multiset_difference(via_csv, direct_bronze(spark, source_dir, entity), entity))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# --- refresh plans ---------------------------------------------------------------------------
+
+def _all_records(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {e: read_records(spark, source_dir, e) for e in ENTITIES}
+
+
+def medallion_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild bronze, silver and gold in a fresh warehouse; return the per-table status."""
+    wh = Warehouse.for_run(spark, "medallion_refresh")
+    return medallion.MedallionRefresh(spark, _all_records(spark, source_dir), wh).run()
+
+
+def character_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse.for_run(spark, "character_refresh")
+    return medallion.entity_refresh(spark, read_records(spark, source_dir, "character"), "character", wh)
+
+
+def episode_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse.for_run(spark, "episode_refresh")
+    return medallion.entity_refresh(spark, read_records(spark, source_dir, "episode"), "episode", wh)
+
+
+def location_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse.for_run(spark, "location_refresh")
+    return medallion.entity_refresh(spark, read_records(spark, source_dir, "location"), "location", wh)
+
+
+def gold_views_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse.for_run(spark, "gold_views_publish")
+    return medallion.gold_views_publish(medallion.MedallionRefresh(spark, _all_records(spark, source_dir), wh))

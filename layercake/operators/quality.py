@@ -103,3 +103,20 @@ SELECT table_name, column_name, CAST(max_length AS INTEGER) AS max_length,
        CAST(max(length(val)) AS INTEGER) AS longest
 FROM v GROUP BY table_name, column_name, max_length
 """
+
+
+def multiset_difference(left: DataFrame, right: DataFrame, entity: str) -> DataFrame:
+    """Row counts of two tables and the rows of either without an equal partner (repeats counted).
+
+    One aggregation over both sides grouped by every column (NULLs group
+    together), so no row-by-row join is needed.
+    """
+    cols = left.columns
+    tagged = left.select(*cols, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
+        right.select(*cols, F.lit(0).alias("_l"), F.lit(1).alias("_r")))
+    per_row = tagged.groupBy(*cols).agg(F.sum("_l").alias("l"), F.sum("_r").alias("r"))
+    return per_row.agg(
+        F.coalesce(F.sum("l"), F.lit(0)).cast("bigint").alias("csv_rows"),
+        F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("direct_rows"),
+        F.coalesce(F.sum(F.abs(F.col("l") - F.col("r"))), F.lit(0)).cast("bigint").alias("mismatched_rows"),
+    ).select(F.lit(entity).alias("entity"), "csv_rows", "direct_rows", "mismatched_rows")
