@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from layercake.model import BRONZE_LIMITS, ENTITIES, RECORD_TABLES
 from layercake.operators import bridges, chains, current, dimensions, pages, quality, reports, views
-from layercake.plans import medallion
+from layercake.plans import incremental, medallion
 from layercake.sources import csv as csv_io
 from layercake.sources import landing
 from layercake.sources.records import read_records, read_responses
@@ -389,3 +389,27 @@ def location_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 def gold_views_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse.for_run(spark, "gold_views_publish")
     return medallion.gold_views_publish(medallion.MedallionRefresh(spark, _all_records(spark, source_dir), wh))
+
+
+# --- incremental merges ----------------------------------------------------------------------
+
+def _upsert(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
+    root = new_run_root(spark, f"dim_{entity}_upsert")
+    return incremental.upsert_dimension(spark, read_records(spark, source_dir, entity), entity, root)
+
+
+def dim_character_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _upsert(spark, source_dir, "character")
+
+
+def dim_episode_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _upsert(spark, source_dir, "episode")
+
+
+def dim_location_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _upsert(spark, source_dir, "location")
+
+
+def medallion_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = new_run_root(spark, "medallion_incremental")
+    return incremental.medallion_incremental(spark, _all_records(spark, source_dir), root)

@@ -99,6 +99,41 @@ class MedallionRefresh:
                 return self._set(TableResult(layer, name, FAILED, reason=reason))
         return self._set(TableResult(layer, name, PUBLISHED, stored.count(), stored))
 
+    def _adopt_checked(self, layer: str, name: str, stored: DataFrame,
+                       checks: Callable[[DataFrame], list[DataFrame]], needs: list[str]) -> TableResult:
+        held = self._withhold(layer, name, needs)
+        if held:
+            return held
+        for report in checks(stored):
+            reason = _check(report)
+            if reason:
+                return self._set(TableResult(layer, name, FAILED, reason=reason))
+        return self._set(TableResult(layer, name, PUBLISHED, stored.count(), stored))
+
+    def adopt_bronze(self, entity: str, stored: DataFrame) -> TableResult:
+        """Gate a bronze table that was written elsewhere (for instance by an incremental merge)."""
+        name = f"bronze_{entity}"
+        return self._adopt_checked("bronze", name, stored,
+                                   lambda t: [quality.gate_report(t.select("id"), name)], [])
+
+    def adopt_dimension(self, entity: str, stored: DataFrame) -> TableResult:
+        name = f"dim_{entity}"
+        limits = SILVER_LIMITS[name]
+        return self._adopt_checked(
+            "silver", name, stored,
+            lambda t: [quality.gate_report(t.select("id"), name), quality.length_report(t, name, limits)],
+            [f"bronze_{entity}"])
+
+    def adopt_bridge(self, entity: str, stored: DataFrame) -> TableResult:
+        name, key = BRIDGE[entity]
+        return self._adopt_checked("silver", name, stored,
+                                   lambda t: [_key_report(t, [key, "character_id"])], [f"bronze_{entity}"])
+
+    def publish_views(self) -> DataFrame:
+        for name in VIEW_INPUTS:
+            self.view(name)
+        return self.status()
+
     def _set(self, result: TableResult) -> TableResult:
         self.results[result.table_name] = result
         return result
@@ -158,15 +193,21 @@ class MedallionRefresh:
 
     def run(self) -> DataFrame:
         self.run_silver()
-        for name in VIEW_INPUTS:
-            self.view(name)
-        return self.status()
+        return self.publish_views()
 
     def status(self) -> DataFrame:
         rows = [(r.layer, r.table_name, r.row_count if r.ok else None, r.status) for r in self.results.values()]
         return self.spark.createDataFrame(rows, STATUS_SCHEMA)
 
 
+def _key_report(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Gate-shaped report of a composite key: 'passed' when no key pair repeats or is NULL."""
+    from pyspark.sql import functions as F
+    bad = quality.key_violations(df, keys).agg(F.count(F.lit(1)).alias("n"))
+    return bad.select(F.when(F.col("n") == 0, F.lit(quality.PASSED)).otherwise(F.lit("key violated"))
+                      .alias("verdict"))
+
+
 def _short(exc: Exception) -> str:
     text = str(exc)
     return text.splitlines()[0][:500] if text else type(exc).__name__
