@@ -17,6 +17,7 @@ from layercake.sources import csv as csv_io
 from layercake.sources import landing
 from layercake.sources.records import read_records, read_responses
 from layercake.storage import Warehouse, new_run_root
+from layercake.streaming import jobs as streaming_jobs
 
 # Columns each silver step needs from the raw records; the scan reads only these.
 _CHARACTER_COLS = ["id", "name", "status", "type", "gender", "fetched_at"]
@@ -413,3 +414,23 @@ def dim_location_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 def medallion_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     root = new_run_root(spark, "medallion_incremental")
     return incremental.medallion_incremental(spark, _all_records(spark, source_dir), root)
+
+
+# --- streaming -------------------------------------------------------------------------------
+
+def character_current_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streaming_jobs.CharacterCurrentStream(spark, new_run_root(spark, "character_current_stream")) \
+        .run(source_dir)
+
+
+def episode_links_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streaming_jobs.EpisodeLinksStream(spark, new_run_root(spark, "episode_links_stream")).run(source_dir)
+
+
+def landing_refresh_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streaming_jobs.LandingRefreshStream(spark, new_run_root(spark, "landing_refresh_stream")) \
+        .run(source_dir)
+
+
+def fetch_outcome_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streaming_jobs.FetchOutcomeWindows(spark, new_run_root(spark, "fetch_outcome_windows")).run(source_dir)
