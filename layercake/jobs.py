@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layercake.model import BRONZE_LIMITS, ENTITIES, RECORD_TABLES
-from layercake.operators import bridges, chains, current, dimensions, pages, quality, reports, views
+from layercake.operators import bridges, chains, current, dimensions, history, pages, quality, reports, views
 from layercake.plans import incremental, medallion
 from layercake.sources import csv as csv_io
 from layercake.sources import landing
@@ -434,3 +434,12 @@ def landing_refresh_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fetch_outcome_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     return streaming_jobs.FetchOutcomeWindows(spark, new_run_root(spark, "fetch_outcome_windows")).run(source_dir)
+
+
+# --- history ---------------------------------------------------------------------------------
+
+def character_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the status history table from all fetches; return it."""
+    wh = Warehouse.for_run(spark, "character_status_history")
+    return wh.write(history.status_history(read_records(spark, source_dir, "character")), "silver",
+                    "character_status_history")
