@@ -16,18 +16,22 @@ from typing import Protocol
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 RESPONSE_SCHEMA = "endpoint string, request_url string, status_code int, body string, error string"
 
 
 class Transport(Protocol):
-    def get(self, url: str, timeout: float) -> tuple[int, str | None]: ...
+    """Answers one request row (a dict with at least ``request_url``) with (status, body)."""
+
+    def get(self, request: dict, timeout: float) -> tuple[int, str | None]: ...
 
 
 class HttpTransport:
     """GET over HTTP(S) with a timeout; the body is decoded as UTF-8."""
 
-    def get(self, url: str, timeout: float) -> tuple[int, str | None]:
+    def get(self, request: dict, timeout: float) -> tuple[int, str | None]:
+        url = request["request_url"]
         try:
             with urllib.request.urlopen(url, timeout=timeout) as resp:
                 return resp.status, resp.read().decode("utf-8")
@@ -43,9 +47,10 @@ def _fetch_batches(transport: Transport, timeout: float, fail_on_error: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             status, bodies, errors = [], [], []
-            for url in pdf["request_url"]:
+            for request in pdf.to_dict("records"):
+                url = request["request_url"]
                 try:
-                    code, body = transport.get(url, timeout)
+                    code, body = transport.get(request, timeout)
                     err = None if code == 200 else f"status {code}"
                 except Exception as exc:  # transport errors and timeouts end the request
                     code, body, err = None, None, f"{type(exc).__name__}: {exc}"
@@ -63,18 +68,17 @@ def _fetch_batches(transport: Transport, timeout: float, fail_on_error: bool):
 
 def rest_fetch(requests: DataFrame, transport: Transport | None = None, timeout: float = 120.0,
                fail_on_error: bool = True) -> DataFrame:
-    """Fetch every request (columns endpoint, request_url) once; return the responses.
+    """Fetch every request (columns endpoint, request_url, and any the transport needs) once.
 
-    The result is lazy: land it (``raw_landing_sink``) before reading it twice,
-    or every action fetches again.
+    Returns endpoint, request_url, status_code, body and error per request. The
+    result is lazy: land it before reading it twice, or every action fetches again.
     """
     fn = _fetch_batches(transport or HttpTransport(), timeout, fail_on_error)
-    return requests.select("endpoint", "request_url").mapInPandas(fn, RESPONSE_SCHEMA)
+    return requests.mapInPandas(fn, RESPONSE_SCHEMA)
 
 
 def page_requests(endpoints: DataFrame, base_url: str) -> DataFrame:
     """Requests for pages ``1..pages`` of each endpoint (columns endpoint, pages)."""
-    from pyspark.sql import functions as F
     return endpoints.select("endpoint", F.explode(F.sequence(F.lit(1), F.col("pages"))).alias("page")).select(
         "endpoint", "page",
         F.concat(F.lit(base_url.rstrip("/") + "/"), F.col("endpoint"), F.lit("?page="), F.col("page")).alias(
