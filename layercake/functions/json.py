@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from layercake.functions.text import col_of
 
 # JSON values a landed document may hold that count as "no data": {}, [], null,
-# "", false and the number zero in any spelling.
-FALSY_JSON = ("{}", "[]", "null", '""', "false")
-ZERO_NUMBER = r"^-?0+(\.0*)?([eE][+-]?[0-9]+)?$"
+# "", false and the number zero in any spelling, with any white space around.
+FALSY_JSON = r'^\s*(\{\s*\}|\[\s*\]|null|""|false|-?0+(\.0*)?([eE][+-]?[0-9]+)?)\s*$'
 
 
 def json_value(body: Column | str) -> Column:
@@ -23,15 +22,16 @@ def is_valid_json(body: Column | str) -> Column:
 
 
 def is_falsy_json(body: Column | str) -> Column:
-    """True for a valid JSON value that is empty or false-like."""
-    text = F.to_json(json_value(body))
-    return text.isin(*FALSY_JSON) | text.rlike(ZERO_NUMBER)
+    """True for a body (known to be valid JSON) that is empty or false-like.
+
+    Decided from the text, so the body is parsed only once, by the validity check.
+    """
+    return col_of(body).rlike(FALSY_JSON)
 
 
 def is_usable_json(body: Column | str) -> Column:
     """Valid JSON that is not falsy; NULL or invalid bodies give False."""
-    v = json_value(body)
-    return F.coalesce(v.isNotNull() & ~is_falsy_json(body), F.lit(False))
+    return F.coalesce(~is_falsy_json(body) & is_valid_json(body), F.lit(False))
 
 
 def body_class(body: Column | str) -> Column:

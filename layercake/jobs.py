@@ -250,19 +250,21 @@ def bridge_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def episode_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write quarantined episode records (with reason) and the passing ones; return the quarantine."""
+    """Write landed episode records tagged with their first failing check (NULL when they pass);
+    return the quarantined ones. The passing ones are the untagged rows of the same table."""
     wh = Warehouse.for_run(spark, "episode_quarantine")
-    quarantined, passed = pages.episode_quarantine(flatten_episode(spark, source_dir))
-    wh.write(passed, "landing", "episode_records_passed")
-    return wh.write(quarantined, "landing", "episode_quarantine")
+    tagged = wh.write(pages.tag_episodes(flatten_episode(spark, source_dir)), "landing", "episode_records_checked")
+    quarantined, _passed = pages.split_tagged(tagged, ["response_id", "position", "id"])
+    return quarantined
 
 
 def character_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write quarantined character records (with reason) and the passing ones; return the quarantine."""
+    """Write landed character records tagged with their first failing check (NULL when they pass);
+    return the quarantined ones. The passing ones are the untagged rows of the same table."""
     wh = Warehouse.for_run(spark, "character_quarantine")
-    quarantined, passed = pages.character_quarantine(_scan(spark, source_dir))
-    wh.write(passed, "landing", "character_records_passed")
-    return wh.write(quarantined, "landing", "character_quarantine")
+    tagged = wh.write(pages.tag_characters(_scan(spark, source_dir)), "landing", "character_records_checked")
+    quarantined, _passed = pages.split_tagged(tagged, ["response_id", "position"])
+    return quarantined
 
 
 def landing_to_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -315,8 +317,9 @@ def export_csv(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     for entity in ENTITIES:
         rows = csv_io.export_rows(_current(spark, source_dir, entity, _RAW_COLS[entity]), entity)
         csv_io.write_csv(rows, f"{root}/{entity}")
-        lines.append(rows.select(F.lit(entity).alias("endpoint"), F.col("id").cast("bigint").alias("id"),
-                                 csv_io.csv_line(list(csv_io.CSV_COLUMNS[entity])).alias("line")))
+        written = csv_io.read_csv_text(spark, f"{root}/{entity}", entity)
+        lines.append(written.select(F.lit(entity).alias("endpoint"), F.col("id").cast("bigint").alias("id"),
+                                    csv_io.csv_line(list(csv_io.CSV_COLUMNS[entity])).alias("line")))
     return lines[0].unionByName(lines[1]).unionByName(lines[2])
 
 

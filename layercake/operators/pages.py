@@ -112,8 +112,15 @@ def _in_int_range(c: Column) -> Column:
     return c.between(F.lit(INT_MIN), F.lit(INT_MAX))
 
 
-def episode_quarantine(flat_episodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split flattened episodes into (quarantined with first reason, records that pass)."""
+def split_tagged(tagged: DataFrame, quarantine_columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(quarantined rows with their reason, passing rows without the reason column)."""
+    quarantined = tagged.filter(F.col("reason").isNotNull()).select(*quarantine_columns, "reason")
+    passed = tagged.filter(F.col("reason").isNull()).drop("reason")
+    return quarantined, passed
+
+
+def tag_episodes(flat_episodes: DataFrame) -> DataFrame:
+    """Flattened episodes with ``reason``: the first check they fail, NULL when they pass."""
     ids = F.col("char_ids")
     bad_element = F.exists(ids, lambda x: x.isNull() | (x == F.lit("")) | ~digits_only(x))
     reason = _first_reason([
@@ -123,14 +130,16 @@ def episode_quarantine(flat_episodes: DataFrame) -> tuple[DataFrame, DataFrame]:
         ("bad url", F.coalesce(bad_element, F.lit(False))),
         ("repeated character", F.size(F.array_distinct(ids)) != F.size(ids)),
     ])
-    tagged = flat_episodes.withColumn("reason", reason)
-    quarantined = tagged.filter(F.col("reason").isNotNull()).select("response_id", "position", "id", "reason")
-    passed = tagged.filter(F.col("reason").isNull()).drop("reason")
-    return quarantined, passed
+    return flat_episodes.withColumn("reason", reason)
 
 
-def character_quarantine(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split character records (JSON text) into (quarantined with first reason, records that pass)."""
+def episode_quarantine(flat_episodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split flattened episodes into (quarantined with first reason, records that pass)."""
+    return split_tagged(tag_episodes(flat_episodes), ["response_id", "position", "id"])
+
+
+def tag_characters(scan: DataFrame) -> DataFrame:
+    """Character records (JSON text) with ``reason``: the first check they fail, NULL when they pass."""
     rec = F.col("record")
     keys = F.json_object_keys(rec)
     missing = F.lit(False)
@@ -148,10 +157,12 @@ def character_quarantine(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
         ("bad id", ~(integer & in_range)),
         ("too long", too_long),
     ])
-    tagged = scan.filter(F.col("endpoint") == F.lit("character")).withColumn("reason", reason)
-    quarantined = tagged.filter(F.col("reason").isNotNull()).select("response_id", "position", "reason")
-    passed = tagged.filter(F.col("reason").isNull()).drop("reason")
-    return quarantined, passed
+    return scan.filter(F.col("endpoint") == F.lit("character")).withColumn("reason", reason)
+
+
+def character_quarantine(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split character records (JSON text) into (quarantined with first reason, records that pass)."""
+    return split_tagged(tag_characters(scan), ["response_id", "position"])
 
 
 def record_failures(scan: DataFrame) -> DataFrame:

@@ -74,6 +74,12 @@ def read_csv(spark: SparkSession, path: str, entity: str) -> DataFrame:
     return spark.read.schema(CSV_SCHEMA[entity]).options(**READ_OPTIONS).csv(path)
 
 
+def read_csv_text(spark: SparkSession, path: str, entity: str) -> DataFrame:
+    """Read an exported dataset with every column as text, empty fields as NULL."""
+    schema = ", ".join(f"{c} string" for c in CSV_COLUMNS[entity])
+    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+
+
 def bronze_from_csv(rows: DataFrame, entity: str, limits: Mapping[str, int] | None = None) -> DataFrame:
     """Apply the bronze text limits to loaded CSV rows (trailing-space excess cut, other excess fails)."""
     limits = BRONZE_LIMITS[entity] if limits is None else limits
