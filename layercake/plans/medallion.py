@@ -69,14 +69,15 @@ class GateFailed(ValueError):
     pass
 
 
-def _check(report: DataFrame) -> str | None:
-    """The first failing gate or length row of a report, as text; None if all passed."""
-    bad = report.limit(100).collect()
-    for row in bad:
+def _check(report: DataFrame) -> tuple[str | None, int | None]:
+    """(the first failing gate or length row as text or None, the row count the report saw)."""
+    rows = report.limit(100).collect()
+    count = next((r["row_count"] for r in rows if "row_count" in r.asDict()), None)
+    for row in rows:
         d = row.asDict()
         if d.get("verdict", quality.PASSED) != quality.PASSED or d.get("over_limit", 0):
-            return str(d)
-    return None
+            return str(d), count
+    return None, count
 
 
 class MedallionRefresh:
@@ -93,22 +94,26 @@ class MedallionRefresh:
             stored = self.wh.write(build(), layer, name)
         except Exception as exc:  # a value the table cannot hold fails this table only
             return self._set(TableResult(layer, name, FAILED, reason=_short(exc)))
+        return self._judge(layer, name, stored, checks)
+
+    def _judge(self, layer: str, name: str, stored: DataFrame,
+               checks: Callable[[DataFrame], list[DataFrame]]) -> TableResult:
+        count = None
         for report in checks(stored):
-            reason = _check(report)
+            reason, seen = _check(report)
             if reason:
                 return self._set(TableResult(layer, name, FAILED, reason=reason))
-        return self._set(TableResult(layer, name, PUBLISHED, stored.count(), stored))
+            count = seen if seen is not None else count
+        if count is None:
+            count = stored.count()
+        return self._set(TableResult(layer, name, PUBLISHED, count, stored))
 
     def _adopt_checked(self, layer: str, name: str, stored: DataFrame,
                        checks: Callable[[DataFrame], list[DataFrame]], needs: list[str]) -> TableResult:
         held = self._withhold(layer, name, needs)
         if held:
             return held
-        for report in checks(stored):
-            reason = _check(report)
-            if reason:
-                return self._set(TableResult(layer, name, FAILED, reason=reason))
-        return self._set(TableResult(layer, name, PUBLISHED, stored.count(), stored))
+        return self._judge(layer, name, stored, checks)
 
     def adopt_bronze(self, entity: str, stored: DataFrame) -> TableResult:
         """Gate a bronze table that was written elsewhere (for instance by an incremental merge)."""
@@ -203,9 +208,14 @@ class MedallionRefresh:
 def _key_report(df: DataFrame, keys: list[str]) -> DataFrame:
     """Gate-shaped report of a composite key: 'passed' when no key pair repeats or is NULL."""
     from pyspark.sql import functions as F
-    bad = quality.key_violations(df, keys).agg(F.count(F.lit(1)).alias("n"))
-    return bad.select(F.when(F.col("n") == 0, F.lit(quality.PASSED)).otherwise(F.lit("key violated"))
-                      .alias("verdict"))
+    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    bad = counted.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"),
+                      F.count_if((F.col("n") > 1) | any_null).alias("violations"))
+    return bad.select("row_count", F.when(F.col("violations") == 0, F.lit(quality.PASSED))
+                      .otherwise(F.lit("key violated")).alias("verdict"))
 
 
 def _short(exc: Exception) -> str:
