@@ -10,7 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layercake.model import BRONZE_LIMITS, ENTITIES, RECORD_TABLES
+from layercake.functions import dates as dates_fn
+from layercake.functions import ids as ids_fn
+from layercake.functions import text as text_fn
+from layercake.model import (
+    BRONZE_LIMITS,
+    CHARACTER_TEXT,
+    ENTITIES,
+    GENDER_CODES,
+    GENDER_FALLBACK,
+    RECORD_TABLES,
+)
 from layercake.operators import bridges, chains, current, dimensions, history, pages, quality, reports, views
 from layercake.plans import incremental, medallion
 from layercake.sources import csv as csv_io
@@ -446,3 +456,154 @@ def character_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse.for_run(spark, "character_status_history")
     return wh.write(history.status_history(read_records(spark, source_dir, "character")), "silver",
                     "character_status_history")
+
+
+# --- the gate's checks one by one, and primary keys -------------------------------------------
+
+def _gates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality_gate(spark, source_dir)
+
+
+def qc_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per raw record table; a table passes when it has any."""
+    return _gates(spark, source_dir).select("table_name", "row_count", (F.col("row_count") > 0).alias("passed"))
+
+
+def qc_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Id values seen more than once per raw record table (NULL ids are one group)."""
+    return _gates(spark, source_dir).select("table_name", "duplicate_keys",
+                                            (F.col("duplicate_keys") == 0).alias("passed"))
+
+
+def qc_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows with a NULL id per raw record table."""
+    return _gates(spark, source_dir).select("table_name", "null_keys", (F.col("null_keys") == 0).alias("passed"))
+
+
+def primary_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key groups that break the primary key of each silver table (repeated or NULL)."""
+    s = Silver(spark, source_dir)
+    tables = [("dim_character", s.dim_character(), ["id"]), ("dim_episode", s.dim_episode(), ["id"]),
+              ("dim_location", s.dim_location(), ["id"]),
+              ("bridge_episode_character", s.bridge_episode_character(), ["episode_id", "character_id"]),
+              ("bridge_location_character", s.bridge_location_character(), ["location_id", "character_id"])]
+    parts = [quality.key_report(df.select(*keys), name, keys) for name, df, keys in tables]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# --- CSV hop from landed pages, table refresh and view publishing -----------------------------
+
+def csv_sink(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flatten landed page records that pass their checks into one CSV dataset per endpoint."""
+    root = new_run_root(spark, "csv_sink")
+    return write_page_csv(spark, source_dir, f"{root}/csv")
+
+
+def write_page_csv(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    scan = _scan(spark, source_dir)
+    out = []
+    for entity in ENTITIES:
+        rows = pages.page_csv_rows(scan, entity)
+        csv_io.write_csv(rows, f"{root}/{entity}")
+        written = csv_io.read_csv_text(spark, f"{root}/{entity}", entity)
+        out.append(written.select(F.lit(entity).alias("endpoint"), "id",
+                                  csv_io.csv_line(list(csv_io.CSV_COLUMNS[entity])).alias("line")))
+    return out[0].unionByName(out[1]).unionByName(out[2])
+
+
+def bronze_csv_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the page CSV datasets into the bronze tables; one status row per table."""
+    root = new_run_root(spark, "bronze_csv_load")
+    write_page_csv(spark, source_dir, f"{root}/csv")
+    loaded = load_bronze_csv(spark, f"{root}/csv", Warehouse(root))
+    rows = [(e, None if isinstance(t, Exception) else t.count(),
+             "failed" if isinstance(t, Exception) else "loaded") for e, t in loaded.items()]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, status string")
+
+
+def table_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the three bronze tables and five silver tables; status per table."""
+    wh = Warehouse.for_run(spark, "table_full_refresh")
+    run = medallion.MedallionRefresh(spark, _all_records(spark, source_dir), wh)
+    run.run_silver()
+    return run.status()
+
+
+# --- the scalar rules applied to the tables ---------------------------------------------------
+
+def _lists(spark: SparkSession, source_dir: str) -> DataFrame:
+    ep = _current(spark, source_dir, "episode", ["id", "characters", "fetched_at"])
+    lo = _current(spark, source_dir, "location", ["id", "residents", "fetched_at"])
+    return ep.select(F.lit("episode").alias("source"), "id", F.col("characters").alias("urls")).unionByName(
+        lo.select(F.lit("location").alias("source"), "id", F.col("residents").alias("urls")))
+
+
+def url_segment_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every character URL listed by a current episode or location, with its id segment."""
+    rows = _lists(spark, source_dir).select("source", "id", F.posexplode("urls").alias("position", "url"))
+    return rows.select("source", "id", "position", "url",
+                       ids_fn.strict_url_segment(F.col("url"), "character URL").alias("character_id"))
+
+
+def id_list_encode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each current episode's and location's id list written as list text."""
+    return _lists(spark, source_dir).select("source", "id", ids_fn.id_list_encode(ids_fn.url_ids("urls"))
+                                            .alias("char_ids"))
+
+
+def id_list_strip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The list text with brackets and quotes deleted."""
+    return id_list_encode(spark, source_dir).select("source", "id", ids_fn.id_list_strip("char_ids")
+                                                    .alias("stripped"))
+
+
+def id_list_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stripped list text split on commas (empty text gives an empty array)."""
+    return id_list_strip(spark, source_dir).select("source", "id", ids_fn.id_list_split("stripped").alias("ids"))
+
+
+def strict_int_cast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every record id of the three tables as a 32-bit integer (a value that does not fit fails)."""
+    parts = [read_records(spark, source_dir, e).select(F.lit(RECORD_TABLES[e]).alias("table_name"), "id",
+                                                       ids_fn.strict_int("id", e).alias("id_int"))
+             for e in ENTITIES]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def _character_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _current(spark, source_dir, "character", ["id", "name", "status", "type", "gender", "fetched_at"])
+
+
+def empty_to_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current character text with '' read as NULL."""
+    cur = _character_text(spark, source_dir)
+    return cur.select("id", *[text_fn.empty_to_null(c).alias(c) for c in ("name", "status", "type", "gender")])
+
+
+def null_default(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current character text with each column's default in place of NULL or ''."""
+    cur = _character_text(spark, source_dir)
+    return cur.select("id", *[text_fn.null_default(text_fn.empty_to_null(src), d).alias(out)
+                              for src, out, d in CHARACTER_TEXT])
+
+
+def trim_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Defaulted current character text with outer spaces stripped (tabs kept)."""
+    return null_default(spark, source_dir).select(
+        "id", *[text_fn.trim_spaces(out).alias(out) for _, out, _ in CHARACTER_TEXT])
+
+
+def category_recode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each current character's raw gender and its three-valued recode."""
+    cur = _character_text(spark, source_dir)
+    return cur.select("id", "gender", text_fn.recode("gender", GENDER_CODES, GENDER_FALLBACK).alias("recoded"))
+
+
+def parse_long_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every episode record's air date text and the date it parses to (unreadable text fails)."""
+    eps = read_records(spark, source_dir, "episode")
+    return eps.select("id", "fetched_at", "air_date",
+                      dates_fn.parse_long_date(text_fn.empty_to_null("air_date")).alias("parsed"))

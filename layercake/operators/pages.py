@@ -198,6 +198,22 @@ def bronze_from_pages(flat: DataFrame, entity: str) -> DataFrame:
     return flat.select(F.col("id").try_cast("int").alias("id"), *text, lists.alias("char_ids"))
 
 
+def page_csv_rows(scan: DataFrame, entity: str) -> DataFrame:
+    """Landed records of one endpoint in CSV exchange columns, keeping only those that pass
+    their checks (quarantined ones are left out); id lists as list text."""
+    if entity == "character":
+        passed = tag_characters(scan).filter(F.col("reason").isNull()).drop("reason")
+        return flatten(passed, "character").select(*KEPT_FIELDS["character"])
+    flat = flatten(scan, entity)
+    if entity == "episode":
+        flat = tag_episodes(flat).filter(F.col("reason").isNull()).drop("reason")
+    else:
+        bad = F.exists("char_ids", lambda x: x.isNull() | ~digits_only(x))
+        flat = flat.filter(F.col("id").isNotNull() & F.col("char_ids").isNotNull() & ~bad)
+    text = [F.col(c) for c in TEXT_FIELDS[entity]]
+    return flat.select(F.col("id").cast("string").alias("id"), *text, id_list_encode("char_ids").alias("char_ids"))
+
+
 def response_status_summary(responses: DataFrame) -> DataFrame:
     """Per endpoint and HTTP status: responses, usable ones, first and last fetch time."""
     usable = (F.col("status_code") == 200) & is_usable_json("body")

@@ -48,6 +48,18 @@ def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.filter((F.col("occurrences") > 1) | any_null)
 
 
+def key_report(df: DataFrame, table_name: str, keys: Sequence[str]) -> DataFrame:
+    """One row: the table, its key, rows, key groups that repeat or hold a NULL, and a verdict."""
+    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    agg = counted.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"),
+                      F.count_if((F.col("n") > 1) | any_null).cast("bigint").alias("violating_keys"))
+    return agg.select(F.lit(table_name).alias("table_name"), F.lit(", ".join(keys)).alias("key"), "row_count",
+                      "violating_keys", (F.col("violating_keys") == 0).alias("passed"))
+
+
 def length_report(df: DataFrame, table_name: str, limits: Mapping[str, int]) -> DataFrame:
     """One row per limited column: limit, values over it (trailing spaces aside), longest seen."""
     aggs = []
