@@ -176,6 +176,10 @@ def episode_cast_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.episode_cast_changes(read_records(spark, source_dir, "episode"))
 
 
+def location_resident_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.location_resident_changes(read_records(spark, source_dir, "location"))
+
+
 def character_changes_between(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.character_changes_between(read_records(spark, source_dir, "character"))
 

@@ -129,13 +129,24 @@ def _one_row_join(whole: DataFrame, versions: DataFrame, table_name: str) -> Dat
 
 
 def episode_cast_changes(episode_records: DataFrame) -> DataFrame:
-    """Episodes whose character list changed between fetches, with characters added and removed.
+    """Episodes whose character list changed between fetches, with characters added and removed."""
+    return list_changes(episode_records, "characters")
+
+
+def location_resident_changes(location_records: DataFrame) -> DataFrame:
+    """Locations whose resident list changed between fetches, with residents added and removed."""
+    return list_changes(location_records, "residents")
+
+
+def list_changes(records: DataFrame, list_col: str) -> DataFrame:
+    """Ids whose URL list took two or more distinct values across fetches.
 
     Lists compare as sets of URL text. One aggregation per id keeps the earliest
-    and latest list and counts distinct lists.
+    and latest list and counts distinct lists; added and removed compare the
+    latest list with the earliest one.
     """
-    as_set = F.array_sort(F.array_distinct("characters"))
-    per_id = episode_records.select("id", "fetched_at", as_set.alias("s")).groupBy("id").agg(
+    as_set = F.array_sort(F.array_distinct(list_col))
+    per_id = records.select("id", "fetched_at", as_set.alias("s")).groupBy("id").agg(
         F.countDistinct("s").alias("versions"),
         F.min(F.struct("fetched_at", "s")).getField("s").alias("first_list"),
         F.max(F.struct("fetched_at", "s")).getField("s").alias("last_list"),
@@ -162,19 +173,23 @@ def character_changes_between(
     """Cleaned character attributes that differ between the states known at ``t1`` and ``t2``.
 
     Both states come from one aggregation per id: the latest row not after each
-    time is a conditional ``max`` over the same scan.
+    time is a conditional ``max`` over the same scan; only those two rows per id
+    are cleaned.
     """
     ts1, ts2 = F.timestamp_micros(F.lit(_micros(t1))), F.timestamp_micros(F.lit(_micros(t2)))
-    cleaned = [clean_text(src, d).alias(out) for src, out, d in CHARACTER_TEXT]
-    cleaned.append(recode("gender", GENDER_CODES, GENDER_FALLBACK).alias("gender"))
-    state = F.struct(F.col("fetched_at"), *cleaned)
+    state = F.struct("fetched_at", "name", "status", "type", "gender")
     per_id = character_records.filter(F.col("fetched_at") <= ts2).groupBy("id").agg(
         F.max(F.when(F.col("fetched_at") <= ts1, state)).alias("s1"),
         F.max(state).alias("s2"),
     ).filter(F.col("s1").isNotNull())
+
+    def cleaned(s: str) -> list[Column]:
+        cols = [clean_text(F.col(f"{s}.{src}"), d) for src, _, d in CHARACTER_TEXT]
+        return cols + [recode(F.col(f"{s}.gender"), GENDER_CODES, GENDER_FALLBACK)]
+
     diffs = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"s1.{c}").alias("value_t1"), F.col(f"s2.{c}").alias("value_t2"))
-        for c in COMPARED_COLUMNS
+        F.struct(F.lit(c).alias("column_name"), a.alias("value_t1"), b.alias("value_t2"))
+        for c, a, b in zip(COMPARED_COLUMNS, cleaned("s1"), cleaned("s2"))
     ])
     return per_id.select("id", F.inline(diffs)).filter(~F.col("value_t1").eqNullSafe(F.col("value_t2")))
 
@@ -312,6 +327,16 @@ SELECT id, CAST(versions AS BIGINT) AS versions,
 FROM p WHERE versions >= 2
 """
 
+LOCATION_RESIDENT_CHANGES_SQL = """
+WITH s AS (SELECT id, fetched_at, list_sort(list_distinct(residents)) AS s FROM location_records),
+p AS (SELECT id, count(DISTINCT s) AS versions, arg_min(s, fetched_at) AS first_list,
+             arg_max(s, fetched_at) AS last_list FROM s GROUP BY id)
+SELECT id, CAST(versions AS BIGINT) AS versions,
+       CAST(len(list_filter(last_list, lambda x: NOT list_contains(first_list, x))) AS BIGINT) AS added,
+       CAST(len(list_filter(first_list, lambda x: NOT list_contains(last_list, x))) AS BIGINT) AS removed
+FROM p WHERE versions >= 2
+"""
+
 CHARACTER_CHANGES_BETWEEN_SQL = """
 WITH c AS (
   SELECT id, fetched_at,

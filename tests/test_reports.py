@@ -20,6 +20,7 @@ CASES = [
     (jobs.gender_recode_audit, reports.GENDER_RECODE_AUDIT_SQL),
     (jobs.repeated_record_report, reports.REPEATED_RECORD_REPORT_SQL),
     (jobs.episode_cast_changes, reports.EPISODE_CAST_CHANGES_SQL),
+    (jobs.location_resident_changes, reports.LOCATION_RESIDENT_CHANGES_SQL),
     (jobs.character_changes_between, reports.CHARACTER_CHANGES_BETWEEN_SQL),
 ]
 
