@@ -455,6 +455,13 @@ def fetch_outcome_windows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- history ---------------------------------------------------------------------------------
 
+def character_attribute_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the type-2 character history (all cleaned attributes) from all fetches; return it."""
+    wh = Warehouse.for_run(spark, "character_attribute_history")
+    return wh.write(history.attribute_history(read_records(spark, source_dir, "character")), "silver",
+                    "character_attribute_history")
+
+
 def character_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the status history table from all fetches; return it."""
     wh = Warehouse.for_run(spark, "character_status_history")

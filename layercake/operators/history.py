@@ -1,13 +1,16 @@
-"""Status history of characters as validity periods (gaps and islands over fetches).
+"""Character histories as validity periods (gaps and islands over fetches).
 
 A plain ``Window.partitionBy("id")`` would put every fetch of a character in
 one task, and a character polled on its own can hold a large share of all
 rows. Instead each id's fetches are cut into time buckets (an hour by
 default): row-level windows run per (id, bucket), and the only per-id windows
 run over one summary row per bucket. The hand-over between buckets (the last
-status before a bucket, the position of its first row, the next period's
+value before a bucket, the position of its first row, the next period's
 start) comes from those summaries, so no task ever holds more than one
 bucket of one id.
+
+The same machinery serves the status history and the type-2 history of all
+cleaned attributes.
 """
 
 from __future__ import annotations
@@ -15,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from layercake.functions.text import clean_text
+from layercake.functions.text import clean_text, recode
+from layercake.model import CHARACTER_TEXT, GENDER_CODES, GENDER_FALLBACK
 
 HOUR_MICROS = 3_600_000_000
 
@@ -32,29 +36,51 @@ def status_history(character_records: DataFrame, bucket_micros: int = HOUR_MICRO
     outer spaces stripped). valid_to is the next period's valid_from, NULL for
     the last one.
     """
-    fetches = (character_records
-               .select("id", F.col("fetched_at").alias("ts"), clean_text("status", "unknown").alias("status"))
-               .groupBy("id", "ts").agg(F.max("status").alias("status"))
+    values = {"status": clean_text("status", "unknown")}
+    return validity_periods(character_records, values, bucket_micros)
+
+
+def attribute_history(character_records: DataFrame, bucket_micros: int = HOUR_MICROS) -> DataFrame:
+    """Type-2 history of the cleaned character attributes (name, status, type, gender).
+
+    A new period starts whenever any of them changes between successive fetches.
+    """
+    values = {out: clean_text(src, d) for src, out, d in CHARACTER_TEXT}
+    values["gender"] = recode("gender", GENDER_CODES, GENDER_FALLBACK)
+    return validity_periods(character_records, values, bucket_micros)
+
+
+def validity_periods(records: DataFrame, values: dict[str, Column], bucket_micros: int = HOUR_MICROS) -> DataFrame:
+    """Periods of unchanged ``values`` per id over its distinct fetch times.
+
+    Output: id, the value columns, valid_from, valid_to (next period's start or
+    NULL), fetches (distinct fetch times in the period).
+    """
+    names = list(values)
+    fetches = (records
+               .select("id", F.col("fetched_at").alias("ts"), F.struct(*[v.alias(n) for n, v in values.items()])
+                       .alias("value"))
+               .groupBy("id", "ts").agg(F.max("value").alias("value"))
                .withColumn("b", _bucket(F.col("ts"), bucket_micros)))
 
     by_id = Window.partitionBy("id").orderBy("b")
     buckets = fetches.groupBy("id", "b").agg(
-        F.count(F.lit(1)).alias("n"), F.max_by("status", "ts").alias("last_status"))
+        F.count(F.lit(1)).alias("n"), F.max_by("value", "ts").alias("last_value"))
     buckets = buckets.select(
         "id", "b",
-        F.lag("last_status").over(by_id).alias("status_before"),
+        F.lag("last_value").over(by_id).alias("value_before"),
         F.coalesce(F.sum("n").over(by_id.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("rows_before"),
         F.sum("n").over(Window.partitionBy("id")).alias("total"),
     )
 
     in_bucket = Window.partitionBy("id", "b").orderBy("ts")
-    rows = fetches.select("id", "b", "ts", "status",
-                          F.lag("status").over(in_bucket).alias("prev_in_bucket"),
+    rows = fetches.select("id", "b", "ts", "value",
+                          F.lag("value").over(in_bucket).alias("prev_in_bucket"),
                           F.row_number().over(in_bucket).alias("rn"))
     rows = rows.join(buckets, ["id", "b"])
-    previous = F.coalesce(F.col("prev_in_bucket"), F.col("status_before"))
-    starts = rows.filter(previous.isNull() | (previous != F.col("status"))).select(
-        "id", "b", "status", F.col("ts").alias("valid_from"), (F.col("rows_before") + F.col("rn")).alias("pos"),
+    previous = F.coalesce(F.col("prev_in_bucket"), F.col("value_before"))
+    starts = rows.filter(previous.isNull() | ~previous.eqNullSafe(F.col("value"))).select(
+        "id", "b", "value", F.col("ts").alias("valid_from"), (F.col("rows_before") + F.col("rn")).alias("pos"),
         "total")
 
     next_in_bucket = F.lead(F.struct("valid_from", "pos")).over(Window.partitionBy("id", "b").orderBy("valid_from"))
@@ -64,7 +90,7 @@ def status_history(character_records: DataFrame, bucket_micros: int = HOUR_MICRO
     periods = starts.join(firsts, ["id", "b"])
     nxt = F.coalesce(F.col("next_in_bucket"), F.col("next_bucket_first"))
     return periods.select(
-        "id", "status", "valid_from",
+        "id", *[F.col("value").getField(n).alias(n) for n in names], "valid_from",
         nxt.getField("valid_from").alias("valid_to"),
         (F.coalesce(nxt.getField("pos"), F.col("total") + 1) - F.col("pos")).cast("bigint").alias("fetches"),
     )
@@ -82,3 +108,21 @@ SELECT id, status, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY v
        CAST(fetches AS BIGINT) AS fetches
 FROM p
 """
+
+CHARACTER_ATTRIBUTE_HISTORY_SQL = """
+WITH c AS (SELECT id, fetched_at AS ts,
+                  max(struct_pack(
+                    character_name := trim(coalesce(nullif(name, ''), 'unknown'), ' '),
+                    status := trim(coalesce(nullif(status, ''), 'unknown'), ' '),
+                    type := trim(coalesce(nullif(type, ''), 'unkown'), ' '),
+                    gender := CASE WHEN upper(gender) IN ('MALE', 'M') THEN 'male'
+                                   WHEN upper(gender) IN ('FEMALE', 'F') THEN 'female' ELSE 'unkown' END)) AS v
+           FROM character_records GROUP BY id, fetched_at),
+m AS (SELECT *, CASE WHEN lag(v) OVER (PARTITION BY id ORDER BY ts) IS DISTINCT FROM v THEN 1 ELSE 0 END AS boundary
+      FROM c),
+g AS (SELECT *, sum(boundary) OVER (PARTITION BY id ORDER BY ts) AS grp FROM m),
+p AS (SELECT id, grp, any_value(v) AS v, min(ts) AS valid_from, count(*) AS fetches FROM g GROUP BY id, grp)
+SELECT id, v.character_name, v.status, v.type, v.gender, valid_from,
+       lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to, CAST(fetches AS BIGINT) AS fetches
+FROM p
+"""

@@ -24,6 +24,12 @@ def test_status_history_matches_reference(spark, folder, sf001, odd):
     assert_same(jobs.character_status_history(spark, source), source, history.CHARACTER_STATUS_HISTORY_SQL)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_attribute_history_matches_reference(spark, folder, sf001, odd):
+    source = sf001 if folder == "sf0.01" else odd
+    assert_same(jobs.character_attribute_history(spark, source), source, history.CHARACTER_ATTRIBUTE_HISTORY_SQL)
+
+
 @pytest.mark.parametrize("bucket", [60_000_000, 86_400_000_000, 30 * 86_400_000_000])
 def test_status_history_independent_of_bucket_width(spark, odd, bucket):
     df = history.status_history(read_records(spark, odd, "character"), bucket_micros=bucket)
