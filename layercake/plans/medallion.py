@@ -20,6 +20,7 @@ Checks per table:
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,8 +136,7 @@ class MedallionRefresh:
                                    lambda t: [_key_report(t, [key, "character_id"])], [f"bronze_{entity}"])
 
     def publish_views(self) -> DataFrame:
-        for name in VIEW_INPUTS:
-            self.view(name)
+        _concurrently(self.view, list(VIEW_INPUTS))
         return self.status()
 
     def _set(self, result: TableResult) -> TableResult:
@@ -188,23 +188,38 @@ class MedallionRefresh:
         return self._set(TableResult("gold", name, PUBLISHED, published.count(), published))
 
     # -- whole runs ---------------------------------------------------------------------------
-    def run_silver(self) -> None:
-        for entity in ENTITIES:
-            self.bronze(entity)
-        for entity in ENTITIES:
-            self.dimension(entity)
-        for entity in BRIDGE:
+    def chain(self, entity: str) -> None:
+        """Bronze, then the dimension and (episodes, locations) the bridge of one entity."""
+        self.bronze(entity)
+        self.dimension(entity)
+        if entity in BRIDGE:
             self.bridge(entity)
 
+    def run_silver(self) -> None:
+        """The three entity chains are independent, so their Spark jobs are submitted concurrently."""
+        _concurrently(self.chain, [e for e in ENTITIES if e in self.records])
+
     def run(self) -> DataFrame:
         self.run_silver()
         return self.publish_views()
 
     def status(self) -> DataFrame:
-        rows = [(r.layer, r.table_name, r.row_count if r.ok else None, r.status) for r in self.results.values()]
+        order = {"bronze": 0, "silver": 1, "gold": 2}
+        results = sorted(self.results.values(), key=lambda r: (order[r.layer], r.table_name))
+        rows = [(r.layer, r.table_name, r.row_count if r.ok else None, r.status) for r in results]
         return self.spark.createDataFrame(rows, STATUS_SCHEMA)
 
 
+def _concurrently(step: Callable[[str], object], items: list[str]) -> None:
+    """Run ``step`` for every item from its own thread; Spark schedules their jobs side by side.
+
+    Re-raises the first error after all steps finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
+        for future in [pool.submit(step, item) for item in items]:
+            future.result()
+
+
 def _key_report(df: DataFrame, keys: list[str]) -> DataFrame:
     """Gate-shaped report of a composite key: 'passed' when no key pair repeats or is NULL."""
     from pyspark.sql import functions as F
@@ -245,9 +260,10 @@ def entity_refresh(spark: SparkSession, records: DataFrame, entity: str, warehou
 def gold_views_publish(run: MedallionRefresh) -> DataFrame:
     """Publish each view whose silver inputs passed; one status row per view."""
     run.run_silver()
+    run.publish_views()
     rows = []
     for name in VIEW_INPUTS:
-        r = run.view(name)
+        r = run.results[name]
         rows.append((name, r.row_count if r.ok else None, PUBLISHED if r.ok else WITHHELD))
     return run.spark.createDataFrame(rows, "view_name string, row_count bigint, status string")
 
