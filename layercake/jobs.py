@@ -22,6 +22,7 @@ from layercake.model import (
     RECORD_TABLES,
 )
 from layercake.operators import bridges, chains, current, dimensions, history, pages, quality, reports, views
+from layercake.parallel import run_concurrently
 from layercake.plans import incremental, medallion
 from layercake.sources import csv as csv_io
 from layercake.sources import landing
@@ -327,13 +328,14 @@ def bronze_location(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def export_csv(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     """Write one CSV dataset per endpoint under ``root``; return (endpoint, id, line) rows."""
-    lines = []
-    for entity in ENTITIES:
+    def export(entity: str) -> DataFrame:
         rows = csv_io.export_rows(_current(spark, source_dir, entity, _RAW_COLS[entity]), entity)
         csv_io.write_csv(rows, f"{root}/{entity}")
         written = csv_io.read_csv_text(spark, f"{root}/{entity}", entity)
-        lines.append(written.select(F.lit(entity).alias("endpoint"), F.col("id").cast("bigint").alias("id"),
-                                    csv_io.csv_line(list(csv_io.CSV_COLUMNS[entity])).alias("line")))
+        return written.select(F.lit(entity).alias("endpoint"), F.col("id").cast("bigint").alias("id"),
+                              csv_io.csv_line(list(csv_io.CSV_COLUMNS[entity])).alias("line"))
+
+    lines = run_concurrently(export, list(ENTITIES))
     return lines[0].unionByName(lines[1]).unionByName(lines[2])
 
 
@@ -343,14 +345,14 @@ def csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_bronze_csv(spark: SparkSession, csv_root: str, wh: Warehouse) -> dict[str, DataFrame | Exception]:
     """Load each exported dataset into its bronze table; a table failing its limits is reported."""
-    out: dict[str, DataFrame | Exception] = {}
-    for entity in ENTITIES:
+    def load(entity: str) -> DataFrame | Exception:
         try:
             loaded = csv_io.bronze_from_csv(csv_io.read_csv(spark, f"{csv_root}/{entity}", entity), entity)
-            out[entity] = wh.write(loaded, "bronze", entity)
+            return wh.write(loaded, "bronze", entity)
         except Exception as exc:  # the failed table is reported, the others still load
-            out[entity] = exc
-    return out
+            return exc
+
+    return dict(zip(ENTITIES, run_concurrently(load, list(ENTITIES))))
 
 
 def bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -515,13 +517,14 @@ def csv_sink(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def write_page_csv(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     scan = _scan(spark, source_dir)
-    out = []
-    for entity in ENTITIES:
-        rows = pages.page_csv_rows(scan, entity)
-        csv_io.write_csv(rows, f"{root}/{entity}")
+
+    def export(entity: str) -> DataFrame:
+        csv_io.write_csv(pages.page_csv_rows(scan, entity), f"{root}/{entity}")
         written = csv_io.read_csv_text(spark, f"{root}/{entity}", entity)
-        out.append(written.select(F.lit(entity).alias("endpoint"), "id",
-                                  csv_io.csv_line(list(csv_io.CSV_COLUMNS[entity])).alias("line")))
+        return written.select(F.lit(entity).alias("endpoint"), "id",
+                              csv_io.csv_line(list(csv_io.CSV_COLUMNS[entity])).alias("line"))
+
+    out = run_concurrently(export, list(ENTITIES))
     return out[0].unionByName(out[1]).unionByName(out[2])
 
 

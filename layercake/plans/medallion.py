@@ -20,7 +20,6 @@ Checks per table:
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from layercake.model import ENTITIES, SILVER_LIMITS
 from layercake.operators import bridges, dimensions, quality, views
 from layercake.operators.current import current_rows
+from layercake.parallel import run_concurrently
 from layercake.storage import Warehouse
 
 PUBLISHED, FAILED, WITHHELD = "published", "failed", "withheld"
@@ -136,7 +136,7 @@ class MedallionRefresh:
                                    lambda t: [_key_report(t, [key, "character_id"])], [f"bronze_{entity}"])
 
     def publish_views(self) -> DataFrame:
-        _concurrently(self.view, list(VIEW_INPUTS))
+        run_concurrently(self.view, list(VIEW_INPUTS))
         return self.status()
 
     def _set(self, result: TableResult) -> TableResult:
@@ -197,7 +197,7 @@ class MedallionRefresh:
 
     def run_silver(self) -> None:
         """The three entity chains are independent, so their Spark jobs are submitted concurrently."""
-        _concurrently(self.chain, [e for e in ENTITIES if e in self.records])
+        run_concurrently(self.chain, [e for e in ENTITIES if e in self.records])
 
     def run(self) -> DataFrame:
         self.run_silver()
@@ -210,16 +210,6 @@ class MedallionRefresh:
         return self.spark.createDataFrame(rows, STATUS_SCHEMA)
 
 
-def _concurrently(step: Callable[[str], object], items: list[str]) -> None:
-    """Run ``step`` for every item from its own thread; Spark schedules their jobs side by side.
-
-    Re-raises the first error after all steps finished.
-    """
-    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
-        for future in [pool.submit(step, item) for item in items]:
-            future.result()
-
-
 def _key_report(df: DataFrame, keys: list[str]) -> DataFrame:
     """Gate-shaped report of a composite key: 'passed' when no key pair repeats or is NULL."""
     from pyspark.sql import functions as F
