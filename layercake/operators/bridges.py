@@ -56,7 +56,8 @@ def bridge_from_bronze(bronze: DataFrame, entity_key: str, what: str) -> DataFra
     return bridge(bronze, "id", id_list_decode("char_ids"), entity_key, what)
 
 
-# Reference SQL (DuckDB) for the bridges, over the raw record tables.
+# SQL (DuckDB dialect) giving the same results for the bridges, over the raw record tables.
+# The tests compare each query with it.
 BRIDGE_EPISODE_CHARACTER_SQL = """
 SELECT CAST(id AS INTEGER) AS episode_id, CAST(string_split(u, '/')[6] AS INTEGER) AS character_id
 FROM (SELECT id, unnest(characters) AS u

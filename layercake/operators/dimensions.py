@@ -91,7 +91,8 @@ def dim_location(rows: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the silver dimensions, over the raw record tables.
+# SQL (DuckDB dialect) giving the same results for the silver dimensions, over the raw record tables.
+# The tests compare each query with it.
 CURRENT_CHARACTER_ROWS = """
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) AS rn
                  FROM character_records) WHERE rn = 1"""

@@ -238,7 +238,8 @@ def repeated_landing_report(responses: DataFrame) -> DataFrame:
         (F.col("distinct_bodies") > 1).alias("changed"))
 
 
-# Reference SQL (DuckDB) over api_responses.
+# SQL (DuckDB dialect) giving the same results over api_responses.
+# The tests compare each query with it.
 def _usable_sql() -> str:
     from layercake.sources.landing import USABLE_BODY
     return USABLE_BODY

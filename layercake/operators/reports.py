@@ -228,7 +228,8 @@ def approx_top_characters(bridge_ec: DataFrame, share: float = 0.01) -> DataFram
     return counts.filter(F.col("approx_episodes") >= F.lit(share) * n)
 
 
-# Reference SQL (DuckDB) for the reports, over the raw record tables.
+# SQL (DuckDB dialect) giving the same results for the reports, over the raw record tables.
+# The tests compare each query with it.
 CHARACTER_APPEARANCES_SQL = SILVER_CTE + """
 , v AS (SELECT dc.id AS character_id, dc.character_name, de.air_date
         FROM dc JOIN bec ON dc.id = bec.character_id JOIN de ON bec.episode_id = de.id)

@@ -88,7 +88,8 @@ def character_episode_location_view(
     )
 
 
-# Reference SQL (DuckDB) for the views, over the raw record tables.
+# SQL (DuckDB dialect) giving the same results for the views, over the raw record tables.
+# The tests compare each query with it.
 def _silver_cte() -> str:
     from layercake.operators.bridges import BRIDGE_EPISODE_CHARACTER_SQL, BRIDGE_LOCATION_CHARACTER_SQL
     from layercake.operators.dimensions import DIM_CHARACTER_SQL, DIM_EPISODE_SQL, DIM_LOCATION_SQL

@@ -95,9 +95,9 @@ class MedallionRefresh:
             stored = self.wh.write(build(), layer, name)
         except Exception as exc:  # a value the table cannot hold fails this table only
             return self._set(TableResult(layer, name, FAILED, reason=_short(exc)))
-        return self._judge(layer, name, stored, checks)
+        return self._assess(layer, name, stored, checks)
 
-    def _judge(self, layer: str, name: str, stored: DataFrame,
+    def _assess(self, layer: str, name: str, stored: DataFrame,
                checks: Callable[[DataFrame], list[DataFrame]]) -> TableResult:
         count = None
         for report in checks(stored):
@@ -114,7 +114,7 @@ class MedallionRefresh:
         held = self._withhold(layer, name, needs)
         if held:
             return held
-        return self._judge(layer, name, stored, checks)
+        return self._assess(layer, name, stored, checks)
 
     def adopt_bronze(self, entity: str, stored: DataFrame) -> TableResult:
         """Gate a bronze table that was written elsewhere (for instance by an incremental merge)."""

@@ -130,7 +130,8 @@ def json_envelope_scan(pages: DataFrame) -> DataFrame:
         .select("response_id", "endpoint", F.col("position").cast("int").alias("position"), "record")
 
 
-# Reference SQL (DuckDB) over api_responses.
+# SQL (DuckDB dialect) giving the same results over api_responses.
+# The tests compare each query with it.
 _FALSY = "('{}', '[]', 'null', '\"\"', 'false')"
 _JSON = "json(TRY_CAST(body AS JSON))"
 USABLE_BODY = (f"coalesce({_JSON} NOT IN {_FALSY} "

@@ -1,4 +1,4 @@
-"""Landing, page records and their checks against reference SQL on api_responses."""
+"""Landing, page records and their checks against equivalent SQL on api_responses."""
 
 from __future__ import annotations
 

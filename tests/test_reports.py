@@ -1,4 +1,4 @@
-"""Quality checks and reports against reference SQL; sketches against exact answers."""
+"""Quality checks and reports against equivalent SQL; sketches against exact answers."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Silver tables and gold views against reference SQL on the raw tables."""
+"""Silver tables and gold views against equivalent SQL on the raw tables."""
 
 from __future__ import annotations
 
