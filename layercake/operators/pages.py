@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from layercake.functions.dates import try_parse_long_date
 from layercake.functions.ids import INT_MAX, INT_MIN, digits_only, id_list_encode, url_ids
-from layercake.functions.json import is_usable_json, json_field_kind
+from layercake.functions.json import is_usable_json, json_field_kind, results_array
 from layercake.functions.text import empty_to_null, over_limit
 from layercake.model import BRONZE_LIMITS, ENTITIES, KEPT_FIELDS, LIST_FIELD
 
@@ -24,6 +24,13 @@ TEXT_FIELDS = {
 }
 
 
+def json_envelope_scan_rows(pages: DataFrame) -> DataFrame:
+    """Results elements of landed pages with their page's response id, endpoint and fetch time."""
+    return pages.select("response_id", "endpoint", "fetched_at",
+                        F.posexplode(results_array("body")).alias("position", "record")) \
+        .select("response_id", "endpoint", F.col("position").cast("int").alias("position"), "record", "fetched_at")
+
+
 def _fields(record: Column, entity: str) -> Column:
     names = ["id", *TEXT_FIELDS[entity]]
     schema = ", ".join(f"`{n}` string" for n in names)

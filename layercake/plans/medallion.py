@@ -144,7 +144,7 @@ class MedallionRefresh:
         return result
 
     def _withhold(self, layer: str, name: str, needs: list[str]) -> TableResult | None:
-        missing = [n for n in needs if not self.results[n].ok]
+        missing = [n for n in needs if n not in self.results or not self.results[n].ok]
         if missing:
             return self._set(TableResult(layer, name, WITHHELD, reason=f"needs {', '.join(missing)}"))
         return None

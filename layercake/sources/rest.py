@@ -9,15 +9,21 @@ retry: any status other than 200, or a transport error, fails the job, unless
 
 from __future__ import annotations
 
+import sys
 import urllib.error
 import urllib.request
 from collections.abc import Iterator
 from typing import Protocol
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The fetch loop and the transports run in Python workers. Serialise this module's
+# functions and classes by value, so workers need only pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RESPONSE_SCHEMA = "endpoint string, request_url string, status_code int, body string, error string"
 
 
@@ -39,6 +45,14 @@ class HttpTransport:
             return err.code, err.read().decode("utf-8", errors="replace")
 
 
+class ReplayTransport:
+    """Answers each request with the status and body carried in its own row
+    (columns ``recorded_status`` and ``recorded_body``), to re-run a recorded crawl."""
+
+    def get(self, request: dict, timeout: float) -> tuple[int, str | None]:
+        return int(request["recorded_status"]), request["recorded_body"]
+
+
 class FetchError(RuntimeError):
     pass
 
