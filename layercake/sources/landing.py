@@ -84,6 +84,17 @@ def read_landing(spark: SparkSession, path: str, schema: str = SINK_SCHEMA) -> D
         raise
 
 
+def audit_landed(spark: SparkSession, path: str, slots: DataFrame) -> DataFrame:
+    """Status of every wanted slot (endpoint, request_url) against a folder the sink wrote.
+
+    A slot without a stored document is 'missing'; a stored one is classed by its
+    text ('corrupt', 'empty' or 'ready'), so a falsy page is fetched again.
+    """
+    docs = read_landing(spark, path).select("request_url", body_class("document").alias("status"))
+    return slots.join(docs, "request_url", "left").select(
+        "endpoint", "request_url", F.coalesce("status", F.lit("missing")).alias("status"))
+
+
 class LandingArea:
     """A landing folder of first usable pages, refreshed from fetch attempts.
 

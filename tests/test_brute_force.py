@@ -219,3 +219,16 @@ def test_landing_area_resumes_without_refetching(spark, odd, tmp_path):
     slots = responses.select("endpoint", "request_url").distinct()
     statuses = {r.request_url: r.status for r in area.audit(slots).collect()}
     assert {u for u, s in statuses.items() if s == "ready"} == set(want)
+
+
+def test_audit_of_a_sink_folder(spark, tmp_path):
+    # Made-up stored documents: one usable page, one falsy page; a third slot was never stored.
+    rows = [("https://api.example.test/api/character?page=1", 1, '{"results": [{"id": 1}]}', "character"),
+            ("https://api.example.test/api/character?page=2", 2, "{}", "character")]
+    df = spark.createDataFrame(rows, "request_url string, response_id bigint, document string, endpoint string") \
+        .selectExpr("request_url", "response_id", "current_timestamp() AS fetched_at", "document", "endpoint")
+    landing.write_landing(df, str(tmp_path / "sink"))
+    slots = spark.createDataFrame([("character", f"https://api.example.test/api/character?page={p}")
+                                   for p in (1, 2, 3)], "endpoint string, request_url string")
+    got = {r.request_url[-1]: r.status for r in landing.audit_landed(spark, str(tmp_path / "sink"), slots).collect()}
+    assert got == {"1": "ready", "2": "empty", "3": "missing"}
