@@ -232,3 +232,15 @@ def test_audit_of_a_sink_folder(spark, tmp_path):
                                    for p in (1, 2, 3)], "endpoint string, request_url string")
     got = {r.request_url[-1]: r.status for r in landing.audit_landed(spark, str(tmp_path / "sink"), slots).collect()}
     assert got == {"1": "ready", "2": "empty", "3": "missing"}
+
+
+def test_sink_replaces_only_written_endpoints(spark, odd, tmp_path):
+    path = str(tmp_path / "sink")
+    rows = landing.landing_sink_rows(read_responses(spark, odd))
+    landing.write_landing(rows, path)
+    before = {(r.endpoint, r.request_url): r.response_id for r in landing.read_landing(spark, path).collect()}
+    characters = rows.filter(F.col("endpoint") == "character")
+    landing.write_landing(characters, path)
+    landing.write_landing(characters, path)
+    after = {(r.endpoint, r.request_url): r.response_id for r in landing.read_landing(spark, path).collect()}
+    assert after == before

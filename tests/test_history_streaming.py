@@ -95,3 +95,13 @@ def test_fetch_windows_match_batch_counts(spark, sf001, tmp_path):
             .withColumn("failed", F.col("responses") - F.col("usable")))
     assert rows_of(got) == rows_of(want)
     assert os.path.isdir(str(tmp_path / "out" / "_checkpoints"))
+
+
+def test_finalized_windows_are_closed_ones(spark, sf001, tmp_path):
+    job = streaming.FetchOutcomeWindows(spark, str(tmp_path / "out"))
+    everything = job.run(sf001)
+    cutoff = F.timestamp_micros(F.lit(1_772_323_200_000_000))  # 2026-03-01 00:00 UTC
+    closed = job.finalized(cutoff)
+    n_closed = closed.count()
+    assert 0 < n_closed < everything.count()
+    assert closed.filter(F.col("window_start") >= F.lit("2026-03-01").cast("timestamp")).count() == 0
