@@ -32,8 +32,8 @@ from layercake.streaming import jobs as streaming_jobs
 
 # Columns each silver step needs from the raw records; the scan reads only these.
 _CHARACTER_COLS = ["id", "name", "status", "type", "gender", "fetched_at"]
-_EPISODE_COLS = ["id", "name", "air_date", "episode", "characters", "fetched_at"]
-_LOCATION_COLS = ["id", "name", "type", "dimension", "residents", "fetched_at"]
+_EPISODE_DIM_COLS = ["id", "name", "air_date", "episode", "fetched_at"]
+_LOCATION_DIM_COLS = ["id", "name", "type", "dimension", "fetched_at"]
 
 
 def _current(spark: SparkSession, source_dir: str, entity: str, cols: list[str]) -> DataFrame:
@@ -41,7 +41,11 @@ def _current(spark: SparkSession, source_dir: str, entity: str, cols: list[str])
 
 
 class Silver:
-    """Lazily built silver tables of one source folder (each built at most once per plan)."""
+    """Lazily planned silver tables of one source folder, straight from the raw records.
+
+    Each method returns a new plan over the records, reading only the columns it
+    needs; nothing is written. The refresh plans write and gate these instead.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark, self.source_dir = spark, source_dir
@@ -53,10 +57,10 @@ class Silver:
         return dimensions.dim_character(self.current("character", _CHARACTER_COLS))
 
     def dim_episode(self) -> DataFrame:
-        return dimensions.dim_episode(self.current("episode", _EPISODE_COLS[:4] + ["fetched_at"]))
+        return dimensions.dim_episode(self.current("episode", _EPISODE_DIM_COLS))
 
     def dim_location(self) -> DataFrame:
-        return dimensions.dim_location(self.current("location", _LOCATION_COLS[:4] + ["fetched_at"]))
+        return dimensions.dim_location(self.current("location", _LOCATION_DIM_COLS))
 
     def bridge_episode_character(self) -> DataFrame:
         return bridges.bridge_episode_character(self.current("episode", ["id", "characters", "fetched_at"]))
@@ -68,48 +72,58 @@ class Silver:
 # --- current rows, bronze and silver ---------------------------------------------------------
 
 def current_characters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current record of each character (latest fetch), all columns as fetched."""
     return current.current_characters(read_records(spark, source_dir, "character"))
 
 
 def dim_character(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver character dimension: typed id, defaulted and trimmed text, gender recoded to three values."""
     return Silver(spark, source_dir).dim_character()
 
 
 def dim_episode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver episode dimension: typed id, defaulted names and codes, air date parsed strictly."""
     return Silver(spark, source_dir).dim_episode()
 
 
 def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver location dimension: typed id, trimmed name, defaulted type and dimension."""
     return Silver(spark, source_dir).dim_location()
 
 
 def bridge_episode_character(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver bridge: one (episode_id, character_id) row per character listed by a current episode."""
     return Silver(spark, source_dir).bridge_episode_character()
 
 
 def bridge_location_character(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver bridge: one (location_id, character_id) row per resident listed by a current location."""
     return Silver(spark, source_dir).bridge_location_character()
 
 
 # --- gold views ------------------------------------------------------------------------------
 
 def character_episode_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold view: every appearance of a known character in a known episode, with both sets of attributes."""
     s = Silver(spark, source_dir)
     return views.character_episode_view(s.dim_character(), s.bridge_episode_character(), s.dim_episode())
 
 
 def character_location_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold view: every resident known character at its known location (joined by the character's id)."""
     s = Silver(spark, source_dir)
     return views.character_location_view(s.dim_character(), s.bridge_location_character(), s.dim_location())
 
 
 def character_location_view_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold residency view as first defined: the character whose id equals the location id."""
     s = Silver(spark, source_dir)
     return views.character_location_view_as_written(
         s.dim_character(), s.bridge_location_character(), s.dim_location())
 
 
 def character_episode_location_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold view: per character, each episode it appears in paired with each location it resides at."""
     s = Silver(spark, source_dir)
     return views.character_episode_location_view(
         s.dim_character(), s.bridge_episode_character(), s.dim_episode(),
@@ -136,66 +150,80 @@ def varchar_length_check(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- reports ---------------------------------------------------------------------------------
 
 def character_appearances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per character: episodes it appears in, first and last air date."""
     return reports.character_appearances(character_episode_view(spark, source_dir))
 
 
 def season_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per season: episodes, character links, distinct characters and the air-date range."""
     s = Silver(spark, source_dir)
     return reports.season_summary(s.dim_episode(), s.bridge_episode_character())
 
 
 def location_population(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per location: listed residents, those that are known characters, and the alive ones."""
     s = Silver(spark, source_dir)
     return reports.location_population(s.dim_location(), s.dim_character(), s.bridge_location_character())
 
 
 def dangling_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Character ids listed by episodes or locations that have no character record, with reference counts."""
     s = Silver(spark, source_dir)
     return reports.dangling_references(s.dim_character(), s.bridge_episode_character(),
                                        s.bridge_location_character())
 
 
 def top_characters_by_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten characters appearing in the most episodes, ranked."""
     return reports.top_characters_by_episodes(character_episode_view(spark, source_dir))
 
 
 def status_by_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Residents per location dimension and character status, from the residency view."""
     return reports.status_by_dimension(character_location_view(spark, source_dir))
 
 
 def gender_recode_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw gender spelling among current characters and what the recode maps it to."""
     return reports.gender_recode_audit(_current(spark, source_dir, "character", ["id", "gender", "fetched_at"]))
 
 
 def repeated_record_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per record table: exact repeated rows, refetched ids and ids whose content changed."""
     parts = [reports.repeated_record_report(read_records(spark, source_dir, e), RECORD_TABLES[e])
              for e in ENTITIES]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def episode_cast_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Episodes whose character list changed between fetches, with characters added and removed."""
     return reports.episode_cast_changes(read_records(spark, source_dir, "episode"))
 
 
 def location_resident_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Locations whose resident list changed between fetches, with residents added and removed."""
     return reports.location_resident_changes(read_records(spark, source_dir, "location"))
 
 
 def character_changes_between(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned character attributes that differ between the states known at two times."""
     return reports.character_changes_between(read_records(spark, source_dir, "character"))
 
 
 def approx_distinct_characters_per_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct characters per season."""
     s = Silver(spark, source_dir)
     return reports.approx_distinct_characters_per_season(s.dim_episode(), s.bridge_episode_character())
 
 
 def approx_cast_size_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median and 90th percentile of cast size per season, from a quantile sketch."""
     return reports.approx_cast_size_quantiles(
         _current(spark, source_dir, "episode", ["id", "episode", "characters", "fetched_at"]))
 
 
 def approx_top_characters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Characters listed in at least one percent of the episodes that list anyone."""
     return reports.approx_top_characters(Silver(spark, source_dir).bridge_episode_character())
 
 
@@ -211,14 +239,17 @@ def _scan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def response_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fetch outcomes per endpoint and HTTP status, with usable responses and time range."""
     return pages.response_status_summary(read_responses(spark, source_dir))
 
 
 def repeated_landing_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pages fetched more than once and whether their bodies changed."""
     return pages.repeated_landing_report(read_responses(spark, source_dir))
 
 
 def landing_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status of every landing slot (missing, corrupt, empty, ready) if each 200 response overwrote it."""
     return landing.landing_audit(read_responses(spark, source_dir))
 
 
@@ -237,30 +268,37 @@ def landing_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def json_envelope_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per results element of the landed pages, as compact JSON text."""
     return _scan(spark, source_dir)
 
 
 def flatten_character(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed character records projected to the six kept fields."""
     return pages.flatten(_scan(spark, source_dir), "character")
 
 
 def flatten_episode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed episode records with their character URLs turned into id texts."""
     return pages.flatten(_scan(spark, source_dir), "episode")
 
 
 def flatten_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed location records with their resident URLs turned into id texts."""
     return pages.flatten(_scan(spark, source_dir), "location")
 
 
 def required_fields_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per endpoint and required field: landed records lacking it, and all records."""
     return pages.required_fields_check(_scan(spark, source_dir))
 
 
 def landing_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top-level fields seen in landed records per endpoint, and whether each is kept."""
     return pages.landing_schema_drift(_scan(spark, source_dir))
 
 
 def bridge_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Episode-character pairs in landed pages that would break the bridge key."""
     return pages.bridge_key_check(flatten_episode(spark, source_dir))
 
 
@@ -295,6 +333,7 @@ def landing_to_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def page_chain_walk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each crawl chain reaches when following next-page links through landed pages."""
     return chains.page_chain_walk(_landed_pages(spark, source_dir))
 
 
@@ -340,6 +379,7 @@ def export_csv(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
 
 
 def csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the current records as one CSV dataset per endpoint; one row per exported line."""
     return export_csv(spark, source_dir, f"{new_run_root(spark, 'csv_export')}/csv")
 
 
@@ -392,21 +432,25 @@ def medallion_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def character_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Character chain: gated bronze, then the gated silver dimension, which is returned."""
     wh = Warehouse.for_run(spark, "character_refresh")
     return medallion.entity_refresh(spark, read_records(spark, source_dir, "character"), "character", wh)
 
 
 def episode_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Episode chain: gated bronze, the silver dimension (returned) and the episode-character bridge."""
     wh = Warehouse.for_run(spark, "episode_refresh")
     return medallion.entity_refresh(spark, read_records(spark, source_dir, "episode"), "episode", wh)
 
 
 def location_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Location chain: gated bronze, the silver dimension (returned) and the location-character bridge."""
     wh = Warehouse.for_run(spark, "location_refresh")
     return medallion.entity_refresh(spark, read_records(spark, source_dir, "location"), "location", wh)
 
 
 def gold_views_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish each gold view whose silver inputs passed their checks; status per view."""
     wh = Warehouse.for_run(spark, "gold_views_publish")
     return medallion.gold_views_publish(medallion.MedallionRefresh(spark, _all_records(spark, source_dir), wh))
 
@@ -419,18 +463,22 @@ def _upsert(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
 
 
 def dim_character_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge daily batches of character records into the dimension, newest fetch winning."""
     return _upsert(spark, source_dir, "character")
 
 
 def dim_episode_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge daily batches of episode records into the dimension and bridge, newest fetch winning."""
     return _upsert(spark, source_dir, "episode")
 
 
 def dim_location_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge daily batches of location records into the dimension and bridge, newest fetch winning."""
     return _upsert(spark, source_dir, "location")
 
 
 def medallion_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge pending daily batches of all three entities, gate every table, publish the views."""
     root = new_run_root(spark, "medallion_incremental")
     return incremental.medallion_incremental(spark, _all_records(spark, source_dir), root)
 
@@ -438,20 +486,24 @@ def medallion_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- streaming -------------------------------------------------------------------------------
 
 def character_current_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream character records into a table of each character's newest record."""
     return streaming_jobs.CharacterCurrentStream(spark, new_run_root(spark, "character_current_stream")) \
         .run(source_dir)
 
 
 def episode_links_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream episode records and keep the bridge of each episode's newest character list."""
     return streaming_jobs.EpisodeLinksStream(spark, new_run_root(spark, "episode_links_stream")).run(source_dir)
 
 
 def landing_refresh_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream responses and keep the first usable page of each slot."""
     return streaming_jobs.LandingRefreshStream(spark, new_run_root(spark, "landing_refresh_stream")) \
         .run(source_dir)
 
 
 def fetch_outcome_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly fetch outcomes per endpoint from the response stream, rows up to ten days late included."""
     return streaming_jobs.FetchOutcomeWindows(spark, new_run_root(spark, "fetch_outcome_windows")).run(source_dir)
 
 
@@ -516,6 +568,7 @@ def csv_sink(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def write_page_csv(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Write landed page records that pass their checks as CSV under ``root``; return the lines."""
     scan = _scan(spark, source_dir)
 
     def export(entity: str) -> DataFrame:
