@@ -60,7 +60,8 @@ def page_chain_walk(pages: DataFrame, max_rounds: int = 40) -> DataFrame:
         rounds += 1
     ends = nodes.select(F.col("request_url").alias("last"), F.col("page").alias("last_page"),
                         F.col("next_url").alias("last_next"))
-    starts = links.filter(F.col("prev_url").isNull()).select("endpoint", "request_url", F.col("page").alias("start_page"))
+    starts = links.filter(F.col("prev_url").isNull()).select(
+        "endpoint", "request_url", F.col("page").alias("start_page"))
     walked = starts.join(state, "request_url").join(ends, "last")
     outcome = (F.when(F.col("ptr").isNotNull(), F.lit("loop"))
                .when(F.col("last_next").isNull(), F.lit("end")).otherwise(F.lit("gap")))
