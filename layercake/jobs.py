@@ -34,6 +34,7 @@ from layercake.streaming import jobs as streaming_jobs
 _CHARACTER_COLS = ["id", "name", "status", "type", "gender", "fetched_at"]
 _EPISODE_DIM_COLS = ["id", "name", "air_date", "episode", "fetched_at"]
 _LOCATION_DIM_COLS = ["id", "name", "type", "dimension", "fetched_at"]
+_SEASON_COLS = ["id", "episode", "air_date", "characters", "fetched_at"]
 
 
 def _current(spark: SparkSession, source_dir: str, entity: str, cols: list[str]) -> DataFrame:
@@ -156,8 +157,7 @@ def character_appearances(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def season_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per season: episodes, character links, distinct characters and the air-date range."""
-    s = Silver(spark, source_dir)
-    return reports.season_summary(s.dim_episode(), s.bridge_episode_character())
+    return reports.season_summary(_current(spark, source_dir, "episode", _SEASON_COLS))
 
 
 def location_population(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -212,8 +212,7 @@ def character_changes_between(spark: SparkSession, source_dir: str) -> DataFrame
 
 def approx_distinct_characters_per_season(spark: SparkSession, source_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct characters per season."""
-    s = Silver(spark, source_dir)
-    return reports.approx_distinct_characters_per_season(s.dim_episode(), s.bridge_episode_character())
+    return reports.approx_distinct_characters_per_season(_current(spark, source_dir, "episode", _SEASON_COLS))
 
 
 def approx_cast_size_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from layercake.functions.text import clean_text, recode
+from layercake.functions.dates import parse_long_date
+from layercake.functions.text import clean_text, empty_to_null, recode
 from layercake.model import CHARACTER_TEXT, GENDER_CODES, GENDER_FALLBACK
 from layercake.operators.bridges import checked_id_array, url_list_ids
 from layercake.operators.views import SILVER_CTE
@@ -36,25 +37,36 @@ def character_appearances(character_episode_view: DataFrame) -> DataFrame:
     )
 
 
-def season_summary(dim_episode: DataFrame, bridge_ec: DataFrame) -> DataFrame:
-    """Per season: episodes, character links, distinct characters, air date range."""
-    seasons = dim_episode.select("id", season_of("episode").alias("season"), "air_date") \
-        .filter(F.col("season").isNotNull())
-    per_season = seasons.groupBy("season").agg(
-        F.count(F.lit(1)).alias("episodes"),
+def season_rows(current_episodes: DataFrame) -> DataFrame:
+    """Per current episode with a season code: id, season, air_date and its checked character ids.
+
+    The same cleaning and strict checks as the dimension and the bridge, taken
+    from one pass over the current rows, so season reports need no join of the two.
+    """
+    code = clean_text("episode", "unknown")
+    ids = checked_id_array(url_list_ids("characters", "episode characters"), "bridge_episode_character")
+    return current_episodes.select(
+        "id", season_of(code).alias("season"), parse_long_date(empty_to_null("air_date")).alias("air_date"),
+        ids.alias("character_ids"),
+    ).filter(F.col("season").isNotNull())
+
+
+def season_summary(current_episodes: DataFrame) -> DataFrame:
+    """Per season: episodes, character links, distinct characters, air date range.
+
+    One aggregation over the season's exploded links (an episode without links
+    still counts once); distinct counts are planned by Spark as a two-level
+    aggregation, partial in every task.
+    """
+    rows = season_rows(current_episodes).select(
+        "season", "id", "air_date", F.explode_outer("character_ids").alias("character_id"))
+    return rows.groupBy("season").agg(
+        F.countDistinct("id").alias("episodes"),
+        F.count("character_id").alias("links"),
+        F.countDistinct("character_id").alias("distinct_characters"),
         F.min("air_date").alias("first_air_date"),
         F.max("air_date").alias("last_air_date"),
     )
-    links = bridge_ec.join(seasons.select(F.col("id").alias("episode_id"), "season"), "episode_id") \
-        .groupBy("season").agg(F.count(F.lit(1)).alias("links"),
-                               F.countDistinct("character_id").alias("distinct_characters"))
-    out = per_season.join(links, "season", "left")
-    return out.select(
-        "season", "episodes",
-        F.coalesce("links", F.lit(0)).cast("bigint").alias("links"),
-        F.coalesce("distinct_characters", F.lit(0)).cast("bigint").alias("distinct_characters"),
-        "first_air_date", "last_air_date",
-    )
 
 
 def location_population(dim_location: DataFrame, dim_character: DataFrame, bridge_lc: DataFrame) -> DataFrame:
@@ -194,12 +206,10 @@ def character_changes_between(
     return per_id.select("id", F.inline(diffs)).filter(~F.col("value_t1").eqNullSafe(F.col("value_t2")))
 
 
-def approx_distinct_characters_per_season(dim_episode: DataFrame, bridge_ec: DataFrame,
-                                          rsd: float = 0.01) -> DataFrame:
+def approx_distinct_characters_per_season(current_episodes: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct characters per season (relative std. error ``rsd``)."""
-    seasons = dim_episode.select(F.col("id").alias("episode_id"), season_of("episode").alias("season")) \
-        .filter(F.col("season").isNotNull())
-    return bridge_ec.join(seasons, "episode_id").groupBy("season").agg(
+    rows = season_rows(current_episodes).select("season", F.explode("character_ids").alias("character_id"))
+    return rows.groupBy("season").agg(
         F.approx_count_distinct("character_id", rsd).cast("double").alias("approx_characters"))
 
 
