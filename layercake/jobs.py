@@ -35,6 +35,7 @@ _CHARACTER_COLS = ["id", "name", "status", "type", "gender", "fetched_at"]
 _EPISODE_DIM_COLS = ["id", "name", "air_date", "episode", "fetched_at"]
 _LOCATION_DIM_COLS = ["id", "name", "type", "dimension", "fetched_at"]
 _SEASON_COLS = ["id", "episode", "air_date", "characters", "fetched_at"]
+_LINK_COLS = ["id", "air_date", "characters", "fetched_at"]
 
 
 def _current(spark: SparkSession, source_dir: str, entity: str, cols: list[str]) -> DataFrame:
@@ -152,7 +153,8 @@ def varchar_length_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def character_appearances(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per character: episodes it appears in, first and last air date."""
-    return reports.character_appearances(character_episode_view(spark, source_dir))
+    s = Silver(spark, source_dir)
+    return reports.character_appearances(_current(spark, source_dir, "episode", _LINK_COLS), s.dim_character())
 
 
 def season_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -175,7 +177,9 @@ def dangling_references(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_characters_by_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten characters appearing in the most episodes, ranked."""
-    return reports.top_characters_by_episodes(character_episode_view(spark, source_dir))
+    s = Silver(spark, source_dir)
+    return reports.top_characters_by_episodes(_current(spark, source_dir, "episode", _LINK_COLS),
+                                              s.dim_character())
 
 
 def status_by_dimension(spark: SparkSession, source_dir: str) -> DataFrame:

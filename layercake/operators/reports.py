@@ -28,15 +28,63 @@ def season_of(code: Column | str) -> Column:
     return F.when(code.rlike(SEASON_CODE), F.substring(code, 1, 3))
 
 
-def character_appearances(character_episode_view: DataFrame) -> DataFrame:
-    """Per character: episodes it appears in, first and last air date."""
-    return character_episode_view.groupBy("character_id", "character_name").agg(
+def appearance_counts(current_episodes: DataFrame) -> DataFrame:
+    """Per listed character id: episodes listing it, first and last air date of those episodes.
+
+    Counted straight from the current episode rows, so every task collapses its
+    links per character before the shuffle: a character listed by most episodes
+    costs one row per task, and the join with the characters that follows sees
+    one row per character instead of the whole bridge.
+    """
+    ids = checked_id_array(url_list_ids("characters", "episode characters"), "bridge_episode_character")
+    links = current_episodes.select(parse_long_date(empty_to_null("air_date")).alias("air_date"),
+                                    F.explode(ids).alias("character_id"))
+    return links.groupBy("character_id").agg(
         F.count(F.lit(1)).alias("episodes"),
         F.min("air_date").alias("first_air_date"),
         F.max("air_date").alias("last_air_date"),
     )
 
 
+def _named(counts: DataFrame, dim_character: DataFrame) -> DataFrame:
+    names = dim_character.select(F.col("id").alias("character_id"), "character_name")
+    return counts.join(names, "character_id")
+
+
+def character_appearances(current_episodes: DataFrame, dim_character: DataFrame) -> DataFrame:
+    """Per known character: episodes it appears in, first and last air date.
+
+    Equal to grouping the character-episode view: every bridge episode has a
+    dimension row, as both come from the same current episode rows.
+    """
+    return _named(appearance_counts(current_episodes), dim_character).select(
+        "character_id", "character_name", "episodes", "first_air_date", "last_air_date")
+
+
+def top_characters_by_episodes(current_episodes: DataFrame, dim_character: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` known characters in most episodes (ties by smaller id), ranked 1..k.
+
+    ``orderBy(...).limit(k)`` runs as a top-k in every task, merging at most k
+    rows per task; the rank is numbered over those k rows only.
+    """
+    counts = _named(appearance_counts(current_episodes).select("character_id", "episodes"), dim_character)
+    top = counts.orderBy(F.desc("episodes"), F.asc("character_id")).limit(k)
+    rank = F.row_number().over(Window.orderBy(F.desc("episodes"), F.asc("character_id")))
+    return top.select(rank.cast("int").alias("rank"), "character_id", "character_name", "episodes")
+
+
+def status_by_dimension(character_location_view: DataFrame) -> DataFrame:
+    """Residents per location dimension and character status."""
+    return character_location_view.groupBy("location_dimension", "status").agg(
+        F.count(F.lit(1)).alias("residents"))
+
+
+def gender_recode_audit(current_characters: DataFrame) -> DataFrame:
+    """Every raw gender spelling among current characters and its recoded value."""
+    return current_characters.groupBy("gender").agg(F.count(F.lit(1)).alias("characters")).select(
+        "gender", recode("gender", GENDER_CODES, GENDER_FALLBACK).alias("recoded"), "characters")
+
+
 def season_rows(current_episodes: DataFrame) -> DataFrame:
     """Per current episode with a season code: id, season, air_date and its checked character ids.
 
@@ -97,31 +145,6 @@ def dangling_references(dim_character: DataFrame, bridge_ec: DataFrame, bridge_l
     return counted.join(known, "character_id", "left_anti").select("source", "character_id", "reference_rows")
 
 
-def top_characters_by_episodes(character_episode_view: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` characters in most episodes (ties by smaller id), ranked 1..k.
-
-    ``orderBy(...).limit(k)`` runs as a top-k in every task, merging at most k
-    rows per task; the rank is numbered over those k rows only.
-    """
-    counts = character_episode_view.groupBy("character_id", "character_name").agg(
-        F.count(F.lit(1)).alias("episodes"))
-    top = counts.orderBy(F.desc("episodes"), F.asc("character_id")).limit(k)
-    rank = F.row_number().over(Window.orderBy(F.desc("episodes"), F.asc("character_id")))
-    return top.select(rank.cast("int").alias("rank"), "character_id", "character_name", "episodes")
-
-
-def status_by_dimension(character_location_view: DataFrame) -> DataFrame:
-    """Residents per location dimension and character status."""
-    return character_location_view.groupBy("location_dimension", "status").agg(
-        F.count(F.lit(1)).alias("residents"))
-
-
-def gender_recode_audit(current_characters: DataFrame) -> DataFrame:
-    """Every raw gender spelling among current characters and its recoded value."""
-    return current_characters.groupBy("gender").agg(F.count(F.lit(1)).alias("characters")).select(
-        "gender", recode("gender", GENDER_CODES, GENDER_FALLBACK).alias("recoded"), "characters")
-
-
 def repeated_record_report(records: DataFrame, table_name: str) -> DataFrame:
     """Exact repeated rows, refetched ids and ids whose content changed, for one record table."""
     content = [c for c in records.columns if c != "fetched_at"]
