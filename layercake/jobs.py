@@ -184,7 +184,8 @@ def top_characters_by_episodes(spark: SparkSession, source_dir: str) -> DataFram
 
 def status_by_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """Residents per location dimension and character status, from the residency view."""
-    return reports.status_by_dimension(character_location_view(spark, source_dir))
+    s = Silver(spark, source_dir)
+    return reports.status_by_dimension(s.dim_character(), s.bridge_location_character(), s.dim_location())
 
 
 def gender_recode_audit(spark: SparkSession, source_dir: str) -> DataFrame:

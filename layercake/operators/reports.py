@@ -73,10 +73,19 @@ def top_characters_by_episodes(current_episodes: DataFrame, dim_character: DataF
     return top.select(rank.cast("int").alias("rank"), "character_id", "character_name", "episodes")
 
 
-def status_by_dimension(character_location_view: DataFrame) -> DataFrame:
-    """Residents per location dimension and character status."""
-    return character_location_view.groupBy("location_dimension", "status").agg(
-        F.count(F.lit(1)).alias("residents"))
+def status_by_dimension(dim_character: DataFrame, bridge_lc: DataFrame, dim_location: DataFrame) -> DataFrame:
+    """Residents per location dimension and character status (rows of the residency view).
+
+    Residents are counted per (dimension, character) before the characters are
+    joined, so the join sees one row per pair and a character residing in many
+    places of one dimension collapses first.
+    """
+    dims = dim_location.select(F.col("id").alias("location_id"), F.col("dimension").alias("location_dimension"))
+    per_pair = bridge_lc.join(dims, "location_id").groupBy("location_dimension", "character_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    status = dim_character.select(F.col("id").alias("character_id"), "status")
+    return per_pair.join(status, "character_id").groupBy("location_dimension", "status").agg(
+        F.sum("n").cast("bigint").alias("residents"))
 
 
 def gender_recode_audit(current_characters: DataFrame) -> DataFrame:
