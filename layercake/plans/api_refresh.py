@@ -52,10 +52,13 @@ def api_refresh(spark: SparkSession, requests: DataFrame, transport: Transport,
     """
     area = LandingArea(spark, f"{root}/landing")
     fetched = rest_fetch(area.pending(requests), transport, timeout=timeout, fail_on_error=False)
-    attempts = fetched.select(
+    # A response is identified by its slot and fetch time, so ids stay unique across runs
+    # of the same landing area.
+    stamped = fetched.withColumn("fetched_at", F.current_timestamp())
+    attempts = stamped.select(
         "endpoint", F.regexp_extract("request_url", r"[?&]page=([0-9]+)", 1).try_cast("int").alias("page"),
-        "request_url", F.monotonically_increasing_id().alias("response_id"),
-        F.current_timestamp().alias("fetched_at"), "status_code", "body")
+        "request_url", F.xxhash64("request_url", "fetched_at").alias("response_id"),
+        "fetched_at", "status_code", "body")
     landed = area.refresh(attempts)
 
     wh = Warehouse(f"{root}/warehouse")
