@@ -58,3 +58,5 @@ def test_failed_fetch_is_fetched_again_next_run(spark, tmp_path):
     again = {r.table_name: r.status
              for r in api_refresh(spark, _requests(spark, bodies), ReplayTransport(), str(tmp_path)).collect()}
     assert all(s == "published" for s in again.values()), again
+    ids = [r.response_id for r in LandingArea(spark, str(tmp_path / "landing")).landed().collect()]
+    assert len(ids) == 3 and len(set(ids)) == 3
