@@ -247,6 +247,11 @@ def response_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return pages.response_status_summary(read_responses(spark, source_dir))
 
 
+def landing_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per endpoint: slots, usable slots, last fetch, newest usable page and slots due for a refetch."""
+    return pages.landing_freshness(read_responses(spark, source_dir))
+
+
 def repeated_landing_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pages fetched more than once and whether their bodies changed."""
     return pages.repeated_landing_report(read_responses(spark, source_dir))

@@ -229,6 +229,26 @@ def response_status_summary(responses: DataFrame) -> DataFrame:
         F.min("fetched_at").alias("first_fetched_at"), F.max("fetched_at").alias("last_fetched_at"))
 
 
+def landing_freshness(responses: DataFrame, stale_after_days: int = 7) -> DataFrame:
+    """Per endpoint: slots, slots with a usable page, the endpoint's last fetch, its newest
+    usable page, and usable slots whose newest usable page is older than
+    ``stale_after_days`` before the endpoint's last fetch (due for a refetch).
+
+    Two aggregations: per slot (partial in every task), then per endpoint.
+    """
+    usable = (F.col("status_code") == 200) & is_usable_json("body")
+    per_slot = responses.groupBy("endpoint", "request_url").agg(
+        F.max("fetched_at").alias("last_fetch"), F.max(F.when(usable, F.col("fetched_at"))).alias("usable_at"))
+    per_endpoint = per_slot.groupBy("endpoint").agg(
+        F.count(F.lit(1)).alias("slots"), F.count("usable_at").alias("usable_slots"),
+        F.max("last_fetch").alias("last_fetched_at"), F.max("usable_at").alias("newest_usable_at"))
+    stale = per_slot.join(per_endpoint.select("endpoint", "last_fetched_at"), "endpoint").groupBy("endpoint").agg(
+        F.count_if(F.col("usable_at") < F.col("last_fetched_at") - F.make_dt_interval(F.lit(stale_after_days)))
+        .alias("stale_slots"))
+    return per_endpoint.join(stale, "endpoint").select(
+        "endpoint", "slots", "usable_slots", "last_fetched_at", "newest_usable_at", "stale_slots")
+
+
 def repeated_landing_report(responses: DataFrame) -> DataFrame:
     """Pages fetched more than once and whether their 200 bodies differ.
 
@@ -355,3 +375,16 @@ FROM (SELECT id AS episode_id,
 GROUP BY episode_id, character_id
 HAVING count(*) > 1 OR episode_id IS NULL OR character_id IS NULL
 """
+
+LANDING_FRESHNESS_SQL = """
+WITH s AS (SELECT endpoint, request_url, max(fetched_at) AS last_fetch,
+                  max(fetched_at) FILTER (WHERE status_code = 200 AND body IS NOT NULL AND {usable}) AS usable_at
+           FROM api_responses GROUP BY endpoint, request_url),
+e AS (SELECT endpoint, count(*) AS slots, count(usable_at) AS usable_slots, max(last_fetch) AS last_fetched_at,
+             max(usable_at) AS newest_usable_at FROM s GROUP BY endpoint)
+SELECT e.endpoint, CAST(e.slots AS BIGINT) AS slots, CAST(e.usable_slots AS BIGINT) AS usable_slots,
+       e.last_fetched_at, e.newest_usable_at,
+       CAST(count(*) FILTER (WHERE s.usable_at < e.last_fetched_at - INTERVAL 7 DAY) AS BIGINT) AS stale_slots
+FROM e JOIN s ON e.endpoint = s.endpoint
+GROUP BY e.endpoint, e.slots, e.usable_slots, e.last_fetched_at, e.newest_usable_at
+""".replace("{usable}", _usable_sql())

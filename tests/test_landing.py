@@ -12,6 +12,7 @@ from tests.conftest import assert_same
 CASES = [
     (jobs.response_status_summary, pages.RESPONSE_STATUS_SUMMARY_SQL),
     (jobs.repeated_landing_report, pages.REPEATED_LANDING_REPORT_SQL),
+    (jobs.landing_freshness, pages.LANDING_FRESHNESS_SQL),
     (jobs.landing_audit, landing.LANDING_AUDIT_SQL),
     (jobs.landing_refresh, landing.LANDING_REFRESH_SQL),
     (jobs.json_envelope_scan, landing.JSON_ENVELOPE_SCAN_SQL),
