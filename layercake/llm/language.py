@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from layercake.llm.tables import documents
+from layercake.llm.tables import documents, sample
 
 # The tasks' functions travel with the job, so that workers need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -181,14 +181,13 @@ def train(docs: DataFrame, max_docs: int = 4000, window: int = 50, seed: int = 4
     The sample is drawn by a seeded hash from all rows that have a language and a text;
     None if there are none. Each document's words start at a place that depends on the seed.
     """
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
     words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    # Texts are split only after the draw, so that the sort carries no words.
-    drawn = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")) \
-        .select("lang", "text", draw.alias("draw")).orderBy("draw", "lang").limit(max_docs)
-    rows = drawn.select("lang", "draw", words.alias("words")).select("lang", F.slice(
-        "words", (F.pmod("draw", F.greatest(F.size("words") - window, F.lit(0)) + 1) + 1).cast("int"), window).alias("words"))
-    samples = [(r["lang"], r["words"]) for r in rows.collect() if r["words"]]
+    known = docs.select("doc_id", "text", "lang").filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    first = F.pmod("draw", F.greatest(F.size("words") - window, F.lit(0)) + 1) + 1
+    drawn = sample(known, max_docs, seed).select("lang", "draw", words.alias("words")) \
+        .select("lang", "draw", F.slice("words", first.cast("int"), window).alias("words"))
+    rows = sorted(drawn.collect(), key=lambda r: (r["draw"], r["lang"]))  # the fit depends on their order
+    samples = [(r["lang"], r["words"]) for r in rows if r["words"]]
     return fit(samples) if samples else None
 
 

@@ -20,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layercake.llm.tables import documents
+from layercake.llm.tables import documents, sample
 
 # The tasks' functions travel with the job, so that workers need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -193,11 +193,10 @@ def scan(docs: DataFrame, max_sample: int = 4000, least: float = 0.5, overlap: f
     most ``max_sample`` documents, drawn by a seeded hash. Null and empty texts have no
     notices, repeated rows repeat theirs, null ids are kept, other columns are ignored.
     """
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
     lines = F.split("text", "\n")
-    sample = docs.filter(F.col("text").isNotNull()).select("text", draw.alias("draw")).orderBy("draw").limit(max_sample) \
-        .select(F.get(lines, F.pmod("draw", F.size(lines)).cast("int")).alias("line"))
-    model = fit([r["line"] for r in sample.collect()], seed)
+    drawn = sample(docs.select("doc_id", "text").filter(F.col("text").isNotNull()), max_sample, seed) \
+        .select("draw", F.get(lines, F.pmod("draw", F.size(lines)).cast("int")).alias("line"))
+    model = fit([r["line"] for r in sorted(drawn.collect())], seed)
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         _notices_of(model, least, overlap), "doc_id long, paragraph int, family string, probability double, shared double")
 

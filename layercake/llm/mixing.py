@@ -49,9 +49,9 @@ def block_quotas(targets: DataFrame, blocks_per_source: int, max_block: int) ->
     slack = F.when(F.col("total") > 0, F.col("target") / F.col("total")).otherwise(0.0) * (F.col("n") / 2 + 1) + 1
     share = F.col("target") / F.col("block")
     sized = sized.withColumn("sure", F.greatest(F.floor(share - slack), F.lit(0)).cast("long")) \
-        .withColumn("last", F.ceil(share + slack).cast("long"))
-    ranked = sized.select("source", "target", "seats", F.sum("sure").over(everything).alias("given"),
-                          F.explode(F.sequence(F.col("sure") + 1, F.col("last") + 1)).alias("seat")) \
+        .withColumn("last", F.ceil(share + slack).cast("long")) \
+        .withColumn("given", F.sum("sure").over(everything))
+    ranked = sized.select("source", "target", "seats", "given", F.explode(F.sequence(F.col("sure") + 1, F.col("last") + 1)).alias("seat")) \
         .withColumn("rank", F.row_number().over(Window.orderBy(
             (F.col("target") / (2 * F.col("seat") - 1)).desc(), "source", "seat")))
     won = ranked.filter((F.col("rank") <= F.col("seats") - F.col("given")) & (F.col("target") > 0)) \

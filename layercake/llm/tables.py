@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +23,8 @@ def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "documents")
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to a new table in the shared folder and return it as read back.
-
-    Cuts lineage, so that later steps survive lost executors without repeating
-    this one, and gives Spark the true size of the table for its next join. The
-    step's own shuffle files are freed as soon as the table is written.
-    """
+def _write(df: DataFrame, job: str) -> str:
+    """Write ``df`` to a new folder in the shared one; the step's shuffle files are freed right after."""
     spark = df.sparkSession
     path = new_run_root(spark, job)
     before = spark.conf.get(_FREE_SHUFFLES, "false")
@@ -35,7 +33,38 @@ def stored(df: DataFrame, job: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+    return path
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new table in the shared folder and return it as read back.
+
+    Cuts lineage, so that later steps survive lost executors without repeating
+    this one, and gives Spark the true size of the table for its next join.
+    """
+    return df.sparkSession.read.schema(df.schema).parquet(_write(df, job))
+
+
+@contextmanager
+def held(df: DataFrame, job: str) -> Iterator[DataFrame]:
+    """Like ``stored``, for a large table that is deleted when the block ends."""
+    spark = df.sparkSession
+    path = _write(df, job)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def sample(docs: DataFrame, rows: int, seed: int) -> DataFrame:
+    """At most ``rows`` rows of ``docs`` with ``draw``, the seeded hash of doc_id and text that chose them.
+
+    Only hashes are sorted; the rows themselves stay where they are until they are used.
+    """
+    drawn = docs.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
+    last = drawn.select("draw").orderBy("draw").limit(rows).agg(F.max("draw")).first()[0]
+    return drawn.filter(F.col("draw") <= F.lit(last)).limit(rows)  # equal rows have equal hashes
 
 
 def fresh(df: DataFrame, name: str) -> str:
