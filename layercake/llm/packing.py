@@ -36,33 +36,40 @@ def _worker_vocabulary(path: str) -> types.ModuleType:
 
         kept = types.ModuleType(name)
         kept.tokenizer, kept.ids = Tokenizer.from_file(path), {}
+        kept.mark = kept.tokenizer.encode("\x01", add_special_tokens=False).ids
         sys.modules[name] = kept
     return sys.modules[name]
 
 
-def _tokenise(path: str, end_id: int, max_words: int, batch_bytes: int):
+def _tokenise(path: str, end_id: int, max_words: int, batch_chars: int):
     """Texts to token ids. Words are looked up; the tokenizer sees each new word once.
 
     The vocabulary must treat blanks only as separators, as those with word ends do.
     """
     import numpy as np
 
-    end = np.array([end_id], dtype="<u4").tobytes()
+    end, mark = np.array([end_id], dtype="<u4").tobytes(), b"\x01"
 
     def learn(vocabulary, words: list[bytes]) -> None:
-        for i in range(0, len(words), 4096):
-            some = words[i:i + 4096]
-            found = vocabulary.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-            vocabulary.ids.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(some, found))
-
-    def ids_of(vocabulary, text: str) -> bytes:
-        data = text.encode()
+        """Ids of new words. Many are encoded as one text, with a mark between them to cut it at."""
+        joined = [w for w in words if mark not in w] if len(vocabulary.mark) == 1 else []
+        groups = [joined[i:i + 256] for i in range(0, len(joined), 256)] + [[w] for w in words if mark in w or not joined]
+        texts = [(b" %b " % mark).join(g).decode() for g in groups]
+        for group, found in zip(groups, vocabulary.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(found.ids, dtype="<u4")
+            cuts = np.flatnonzero(ids == vocabulary.mark[0]).tolist() if len(group) > 1 else []
+            data = ids.tobytes()
+            for word, start, stop in zip(group, [0, *(c + 1 for c in cuts)], [*cuts, len(ids)]):
+                vocabulary.ids[word] = data[4 * start:4 * stop]
+
+    def ids_of(vocabulary, texts: list[str]) -> Iterator[bytes]:
         # The tokenizer folds A-Z itself, but tells its special tokens apart by case.
-        words = (data if b"<|" in data else data.lower()).split()
+        split = [(data if b"<|" in data else data.lower()).split() for data in map(str.encode, texts)]
         if len(vocabulary.ids) > max_words:
             vocabulary.ids.clear()
-        learn(vocabulary, [w for w in set(words) if w not in vocabulary.ids])
-        return b"".join([vocabulary.ids[w] for w in words])
+        learn(vocabulary, [w for w in set().union(*split) if w not in vocabulary.ids])
+        for words in split:
+            yield b"".join([vocabulary.ids[w] for w in words])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, at = TaskContext.get().partitionId(), 0
@@ -73,23 +80,26 @@ def _tokenise(path: str, end_id: int, max_words: int, batch_bytes: int):
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-        rows, held = [], 0
+        ids_held, texts, held = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids = ids_of(vocabulary, text.as_py() or "") + end
-                rows.append((doc_id.as_py(), part, at, len(ids) // 4, ids))
-                at, held = at + len(ids) // 4, held + len(ids)
-                if held > batch_bytes:
+            for i, (doc_id, text) in enumerate(zip(batch.column(0), batch.column(1)), 1):
+                ids_held.append(doc_id.as_py())
+                texts.append(text.as_py() or "")
+                held += len(texts[-1])
+                if held > batch_chars or i == batch.num_rows:
+                    rows = []
+                    for own, ids in zip(ids_held, ids_of(vocabulary, texts)):
+                        n = len(ids) // 4 + 1
+                        rows.append((own, part, at, n, ids + end))
+                        at += n
                     yield batch_of(rows)
-                    rows, held = [], 0
-        if rows:
-            yield batch_of(rows)
+                    ids_held, texts, held = [], [], 0
 
     return run
 
 
 def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 1,
-         max_words: int = 600_000, batch_bytes: int = 8 << 20) -> DataFrame:
+         max_words: int = 800_000, batch_chars: int = 4 << 20) -> DataFrame:
     """Token pieces of ``docs`` (doc_id, text) that fill sequences of ``length`` tokens without gaps.
 
     Each document's ids, followed by ``end_id``, are cut only where a sequence ends;
@@ -104,7 +114,7 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int =
     the ids of up to ``max_words`` words.
     """
     tokens = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        _tokenise(tokenizer_path, end_id, max_words, batch_bytes), TOKENS_SCHEMA), "tokens")
+        _tokenise(tokenizer_path, end_id, max_words, batch_chars), TOKENS_SCHEMA), "tokens")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = tokens.groupBy("part").agg(F.sum("n_tokens").alias("total")).select(
         "part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("part_start"))
