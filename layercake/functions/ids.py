@@ -69,4 +69,4 @@ def id_list_decode(text: Column | str) -> Column:
 
 def digits_only(c: Column | str) -> Column:
     """True when the text is one or more ASCII digits."""
-    return col_of(c).rlike("^[0-9]+$")
+    return col_of(c).rlike(r"^[0-9]+\z")

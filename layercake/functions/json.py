@@ -13,12 +13,22 @@ FALSY_JSON = r'^\s*(\{\s*\}|\[\s*\]|null|""|false|-?0+(\.0*)?([eE][+-]?[0-9]+)?)
 
 
 def json_value(body: Column | str) -> Column:
-    """The body as a VARIANT, or NULL when it is not one valid JSON value."""
+    """The first JSON value of the body as a VARIANT, or NULL; ``is_valid_json`` judges the whole body."""
     return F.try_parse_json(col_of(body))
 
 
+_END = "#end#"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_valid_json(body: Column | str) -> Column:
-    return json_value(body).isNotNull()
+    """True when the whole body is one JSON value; an object may name a key twice.
+
+    The reader stops after the first value, so the body is read as the first element
+    of an array, which text after the value would break or lengthen.
+    """
+    wrapped = F.concat(F.lit("["), col_of(body), F.lit(f',"{_END}"]'))
+    return F.coalesce(F.get(F.from_json(wrapped, "array<string>", _STRICT), F.lit(1)) == _END, F.lit(False))
 
 
 def is_falsy_json(body: Column | str) -> Column:
@@ -60,11 +70,10 @@ def compact_json(body: Column | str) -> Column:
     order); scalars take their canonical text. NULL for invalid JSON.
     """
     body = col_of(body)
-    v = json_value(body)
-    kind = F.schema_of_variant(v)
-    nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
+    nested = body.rlike(r"^\s*[\[{]")
     wrapped = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), "v string").getField("v")
-    return F.when(v.isNull(), F.lit(None).cast("string")).when(nested, wrapped).otherwise(F.to_json(v))
+    return F.when(~is_valid_json(body), F.lit(None).cast("string")).when(nested, wrapped) \
+        .otherwise(F.to_json(json_value(body)))
 
 
 def has_key(record: Column | str, key: str) -> Column:

@@ -512,7 +512,7 @@ def landing_refresh_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fetch_outcome_windows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Hourly fetch outcomes per endpoint from the response stream, rows up to ten days late included."""
+    """Hourly fetch outcomes per endpoint from the response stream, however late a response arrives."""
     return streaming_jobs.FetchOutcomeWindows(spark, new_run_root(spark, "fetch_outcome_windows")).run(source_dir)
 
 
@@ -559,8 +559,12 @@ def primary_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Silver(spark, source_dir)
     tables = [("dim_character", s.dim_character(), ["id"]), ("dim_episode", s.dim_episode(), ["id"]),
               ("dim_location", s.dim_location(), ["id"]),
-              ("bridge_episode_character", s.bridge_episode_character(), ["episode_id", "character_id"]),
-              ("bridge_location_character", s.bridge_location_character(), ["location_id", "character_id"])]
+              ("bridge_episode_character", bridges.listed_links(
+                  current.current_rows(read_records(spark, source_dir, "episode")), "id",
+                  bridges.url_list_ids("characters", "episode characters"), "episode_id"), ["episode_id", "character_id"]),
+              ("bridge_location_character", bridges.listed_links(
+                  current.current_rows(read_records(spark, source_dir, "location")), "id",
+                  bridges.url_list_ids("residents", "location residents"), "location_id"), ["location_id", "character_id"])]
     parts = [quality.key_report(df.select(*keys), name, keys) for name, df, keys in tables]
     out = parts[0]
     for p in parts[1:]:

@@ -35,6 +35,11 @@ def bridge(rows: DataFrame, id_col: str, ids: Column, entity_key: str, what: str
     )
 
 
+def listed_links(rows: DataFrame, id_col: str, ids: Column, entity_key: str) -> DataFrame:
+    """All (entity_key, character_id) pairs as listed, repeats included: what a key check looks at."""
+    return rows.select(F.col(id_col).alias(entity_key), F.explode(ids).alias("character_id"))
+
+
 def url_list_ids(urls: str, what: str) -> Column:
     return F.transform(F.col(urls), lambda u: strict_url_segment(u, what))
 

@@ -5,8 +5,8 @@ request_url equals its ``info.next``). Chains are resolved by pointer jumping:
 each round joins the page table with itself so every page's pointer skips
 twice as far, adding up the pages passed. A chain of n pages needs about
 log2(n) rounds, each one equi-join shuffle of the page table; no chain is ever
-collected into one task or onto the driver. Each round's result is
-checkpointed to the shared checkpoint folder to keep the plan short.
+collected into one task or onto the driver. Each round's result is stored and
+read back, which keeps the plan short and its size estimates true.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layercake.storage import shared_root
+from layercake.storage import Warehouse
 
 INFO_SCHEMA = "info struct<next: string, prev: string>"
 
@@ -28,42 +28,53 @@ def page_links(pages: DataFrame) -> DataFrame:
                 F.col("info.prev").alias("prev_url"))
 
 
-def page_chain_walk(pages: DataFrame, max_rounds: int = 40) -> DataFrame:
+def page_chain_walk(pages: DataFrame) -> DataFrame:
     """Per chain start (a landed page with a null prev link): pages reached, last page, outcome.
 
-    outcome is 'end' when the last visited page has no next link and 'gap' when
-    its next link names a page that was not landed. Pages caught in a loop never
-    reach either; they are reported with outcome 'loop'.
+    outcome is 'end' when the last visited page has no next link, 'gap' when its next
+    link names a page that was not landed, and 'loop' when the links lead back to a page
+    of the chain; pages_reached then counts each page once and last_page is null.
     """
-    shared_root(pages.sparkSession)
-    links = page_links(pages)
-    nodes = links.select("request_url", "page", "next_url").checkpoint()
-    known = nodes.select(F.col("request_url").alias("nxt"), F.lit(True).alias("landed_next"))
+    wh = Warehouse.for_run(pages.sparkSession, "page_chain_walk")
+    links = wh.write(page_links(pages), "walk", "links")
+    known = links.select(F.col("request_url").alias("nxt"), F.lit(True).alias("landed_next"))
     # ptr: the page this node currently points at (NULL once it reaches its chain's last page);
     # dist: pages from the node up to, but not including, ptr; last: url of the last page seen.
-    state = nodes.join(known, nodes.next_url == known.nxt, "left").select(
+    state = wh.write(links.join(known, links.next_url == known.nxt, "left").select(
         "request_url",
         F.when(F.col("landed_next"), F.col("next_url")).alias("ptr"),
         F.lit(1).cast("bigint").alias("dist"),
         F.col("request_url").alias("last"),
-    ).checkpoint()
-    rounds = 0
-    while rounds < max_rounds and not state.filter(F.col("ptr").isNotNull()).isEmpty():
+    ), "walk", "jumps_0")
+    jumps = [state]
+    # A pointer that has skipped more pages than were landed can only be in a loop.
+    while 2 ** (len(jumps) - 1) <= links.count() and not state.filter(F.col("ptr").isNotNull()).isEmpty():
+        done, going = state.filter(F.col("ptr").isNull()), state.filter(F.col("ptr").isNotNull())
         succ = state.select(F.col("request_url").alias("s_url"), F.col("ptr").alias("s_ptr"),
                             F.col("dist").alias("s_dist"), F.col("last").alias("s_last"))
-        state = state.join(succ, state.ptr == succ.s_url, "left").select(
-            "request_url",
-            F.when(F.col("ptr").isNotNull(), F.col("s_ptr")).alias("ptr"),
-            (F.col("dist") + F.coalesce(F.col("s_dist"), F.lit(0))).alias("dist"),
-            F.when(F.col("ptr").isNotNull(), F.col("s_last")).otherwise(F.col("last")).alias("last"),
-        ).checkpoint()
-        rounds += 1
-    ends = nodes.select(F.col("request_url").alias("last"), F.col("page").alias("last_page"),
+        moved = going.join(succ, going.ptr == succ.s_url).select(
+            "request_url", F.col("s_ptr").alias("ptr"), (F.col("dist") + F.col("s_dist")).alias("dist"),
+            F.col("s_last").alias("last"))
+        state = wh.write(done.unionByName(moved), "walk", f"jumps_{len(jumps)}")
+        jumps.append(state)
+    ends = links.select(F.col("request_url").alias("last"), F.col("page").alias("last_page"),
                         F.col("next_url").alias("last_next"))
     starts = links.filter(F.col("prev_url").isNull()).select(
         "endpoint", "request_url", F.col("page").alias("start_page"))
-    walked = starts.join(state, "request_url").join(ends, "last")
-    outcome = (F.when(F.col("ptr").isNotNull(), F.lit("loop"))
-               .when(F.col("last_next").isNull(), F.lit("end")).otherwise(F.lit("gap")))
-    return walked.select("endpoint", "start_page", F.col("dist").cast("int").alias("pages_reached"),
-                         F.col("last_page").cast("int").alias("last_page"), outcome.alias("outcome"))
+    walked = starts.join(state, "request_url")
+    finished = walked.filter(F.col("ptr").isNull()).join(ends, "last").select(
+        "endpoint", "start_page", F.col("dist").cast("int").alias("pages_reached"),
+        F.col("last_page").cast("int").alias("last_page"),
+        F.when(F.col("last_next").isNull(), F.lit("end")).otherwise(F.lit("gap")).alias("outcome"))
+    looped = walked.filter(F.col("ptr").isNotNull()).select("endpoint", "start_page", "request_url")
+    if looped.isEmpty():
+        return finished
+    reached = looped.withColumn("at", F.col("request_url"))
+    for i, jump in enumerate(jumps):  # each round doubles how far the pages reached lie from the start
+        further = reached.join(jump.select(F.col("request_url").alias("at"), "ptr"), "at").filter("ptr IS NOT NULL") \
+            .select("endpoint", "start_page", "request_url", F.col("ptr").alias("at"))
+        reached = wh.write(reached.unionByName(further).distinct(), "walk", f"reached_{i}")
+    return finished.unionByName(reached.groupBy("endpoint", "start_page", "request_url").agg(
+        F.count("*").cast("int").alias("pages_reached")).select(
+            "endpoint", "start_page", "pages_reached", F.lit(None).cast("int").alias("last_page"),
+            F.lit("loop").alias("outcome")))

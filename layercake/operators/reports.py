@@ -19,7 +19,7 @@ from layercake.model import CHARACTER_TEXT, GENDER_CODES, GENDER_FALLBACK
 from layercake.operators.bridges import checked_id_array, url_list_ids
 from layercake.operators.views import SILVER_CTE
 
-SEASON_CODE = "^S[0-9]{2}E[0-9]{2}$"
+SEASON_CODE = r"^S[0-9]{2}E[0-9]{2}\z"
 
 
 def season_of(code: Column | str) -> Column:
@@ -240,7 +240,7 @@ def character_changes_between(
 
 def approx_distinct_characters_per_season(current_episodes: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct characters per season (relative std. error ``rsd``)."""
-    rows = season_rows(current_episodes).select("season", F.explode("character_ids").alias("character_id"))
+    rows = season_rows(current_episodes).select("season", F.explode_outer("character_ids").alias("character_id"))
     return rows.groupBy("season").agg(
         F.approx_count_distinct("character_id", rsd).cast("double").alias("approx_characters"))
 

@@ -71,16 +71,20 @@ def character_episode_location_view(
     dim_episode: DataFrame,
     bridge_lc: DataFrame,
     dim_location: DataFrame,
+    spread: int = 16,
 ) -> DataFrame:
     """Per character, every episode it appears in paired with every location it resides at.
 
-    The residency side (few rows per character) is joined to its dimensions
-    first, so the per-character pairing is the last join.
+    The residency side (few rows per character) is joined to its dimensions first
+    and repeated ``spread`` times, so that the episodes of a character that appears
+    almost everywhere are paired in that many tasks, not in one.
     """
     chars = _characters(dim_character)
     residency = bridge_lc.join(_locations(dim_location), "location_id")
     appearances = bridge_ec.join(_episodes(dim_episode), "episode_id")
-    joined = appearances.join(chars, "character_id").join(residency, "character_id")
+    residents = residency.join(chars, "character_id").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    appearances = appearances.withColumn("part", F.pmod(F.hash("episode_id"), F.lit(spread)))
+    joined = appearances.join(residents, ["character_id", "part"])
     return joined.select(
         "character_id", "episode_id", "location_id", "character_name", "episode_name", "location_name",
         F.col("status").alias("character_status"), "character_type", "gender", "air_date", "episode",

@@ -72,7 +72,7 @@ class GateFailed(ValueError):
 
 def _check(report: DataFrame) -> tuple[str | None, int | None]:
     """(the first failing gate or length row as text or None, the row count the report saw)."""
-    rows = report.limit(100).collect()
+    rows = report.collect()  # one row per table or checked column
     count = next((r["row_count"] for r in rows if "row_count" in r.asDict()), None)
     for row in rows:
         d = row.asDict()

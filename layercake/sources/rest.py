@@ -81,14 +81,16 @@ def _fetch_batches(transport: Transport, timeout: float, fail_on_error: bool):
 
 
 def rest_fetch(requests: DataFrame, transport: Transport | None = None, timeout: float = 120.0,
-               fail_on_error: bool = True) -> DataFrame:
+               fail_on_error: bool = True, tasks: int = 16) -> DataFrame:
     """Fetch every request (columns endpoint, request_url, and any the transport needs) once.
 
+    Requests are dealt out evenly to ``tasks`` tasks, which is how many calls run at a time.
+
     Returns endpoint, request_url, status_code, body and error per request. The
     result is lazy: land it before reading it twice, or every action fetches again.
     """
     fn = _fetch_batches(transport or HttpTransport(), timeout, fail_on_error)
-    return requests.mapInPandas(fn, RESPONSE_SCHEMA)
+    return requests.repartition(tasks).mapInPandas(fn, RESPONSE_SCHEMA)
 
 
 def page_requests(endpoints: DataFrame, base_url: str) -> DataFrame:

@@ -26,7 +26,7 @@ class CharacterCurrentStream:
                                       CHARACTER_COLUMNS, newest_wins=True)
         self.checkpoint = f"{root}/_checkpoints/current_characters"
 
-    def run(self, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+    def run(self, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
         stream = table_stream(self.table.spark, source_dir, "character_records", max_files_per_trigger)
         run_to_end(stream.select(*CHARACTER_COLUMNS), self.table.write_batch, self.checkpoint)
         return self.table.read()
@@ -40,7 +40,7 @@ class EpisodeLinksStream:
                                       ["id", "fetched_at", "characters"], newest_wins=True)
         self.checkpoint = f"{root}/_checkpoints/episode_lists"
 
-    def run(self, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+    def run(self, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
         stream = table_stream(self.table.spark, source_dir, "episode_records", max_files_per_trigger)
         run_to_end(stream.select("id", "fetched_at", "characters"), self.table.write_batch, self.checkpoint)
         return bridge_episode_character(self.table.read())
@@ -56,7 +56,7 @@ class LandingRefreshStream:
                                       self.COLUMNS, newest_wins=False)
         self.checkpoint = f"{root}/_checkpoints/landing"
 
-    def run(self, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+    def run(self, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
         stream = table_stream(self.table.spark, source_dir, "api_responses", max_files_per_trigger)
         usable = stream.filter((F.col("status_code") == 200) & is_usable_json("body")).select(*self.COLUMNS)
         run_to_end(usable, self.table.write_batch, self.checkpoint)
@@ -66,43 +66,37 @@ class LandingRefreshStream:
 class FetchOutcomeWindows:
     """Hourly fetch outcomes per endpoint from the response stream.
 
-    A stateful windowed count with a 10-day watermark: rows up to ten days
-    late still count, and state of older windows is dropped. Each micro-batch
-    emits the windows it updated (update mode) with their running totals; the
-    table keeps the total of the latest micro-batch per window. ``finalized``
-    limits the table to windows the watermark has closed.
+    Counts add up, so each micro-batch stores its own counts per window and reading
+    the table sums them. No state is kept and no response is too late to count.
     """
 
-    LATENESS = "10 days"
-
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.table = MergeOnReadTable(
-            spark, f"{root}/fetch_outcome_windows", ["window_start", "endpoint"], ["batch"],
-            ["window_start", "endpoint", "batch", "window_end", "responses", "ok", "usable", "failed"],
-            newest_wins=True)
+        self.spark, self.path = spark, f"{root}/fetch_outcome_windows"
         self.checkpoint = f"{root}/_checkpoints/fetch_outcome_windows"
 
     def _sink(self, batch: DataFrame, epoch_id: int) -> None:
-        self.table.write_batch(batch.withColumn("batch", F.lit(epoch_id).cast("bigint")), epoch_id)
-
-    def run(self, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-        stream = table_stream(self.spark, source_dir, "api_responses", max_files_per_trigger)
         ok = F.col("status_code") == 200
-        counts = (stream.withWatermark("fetched_at", self.LATENESS)
-                  .groupBy(F.window("fetched_at", "1 hour"), "endpoint")
-                  .agg(F.count(F.lit(1)).alias("responses"), F.count_if(ok).alias("ok"),
-                       F.count_if(ok & is_usable_json("body")).alias("usable")))
-        rows = counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                             "endpoint", "responses", "ok", "usable",
-                             (F.col("responses") - F.col("usable")).alias("failed"))
-        run_to_end(rows, self._sink, self.checkpoint, output_mode="update")
+        counts = batch.groupBy(F.window("fetched_at", "1 hour").alias("window"), "endpoint").agg(
+            F.count(F.lit(1)).alias("responses"), F.count_if(ok).alias("ok"),
+            F.count_if(ok & is_usable_json("body")).alias("usable"))
+        counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                      "endpoint", "responses", "ok", "usable") \
+            .write.mode("overwrite").parquet(f"{self.path}/epoch={epoch_id}")
+
+    def run(self, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+        stream = table_stream(self.spark, source_dir, "api_responses", max_files_per_trigger)
+        run_to_end(stream.select("fetched_at", "endpoint", "status_code", "body"), self._sink, self.checkpoint)
         return self.windows()
 
     def windows(self) -> DataFrame:
-        return self.table.read().select("window_start", "endpoint", "responses", "ok", "usable", "failed")
+        return self._summed(self.spark.read.parquet(self.path))
+
+    def ended(self, by: F.Column) -> DataFrame:
+        """Windows that ended by the time ``by``."""
+        return self._summed(self.spark.read.parquet(self.path).filter(F.col("window_end") <= by))
 
-    def finalized(self, watermark: F.Column) -> DataFrame:
-        """Windows that ended before ``watermark`` (no late row can change them any more)."""
-        return self.table.read().filter(F.col("window_end") <= watermark).select(
-            "window_start", "endpoint", "responses", "ok", "usable", "failed")
+    @staticmethod
+    def _summed(counts: DataFrame) -> DataFrame:
+        sums = counts.groupBy("window_start", "endpoint").agg(
+            *(F.sum(c).alias(c) for c in ("responses", "ok", "usable")))
+        return sums.withColumn("failed", F.col("responses") - F.col("usable"))

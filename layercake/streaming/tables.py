@@ -14,7 +14,6 @@ its input, not to the table; ``compact`` folds the epochs into one snapshot.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,14 +52,22 @@ class MergeOnReadTable:
         return self.spark.read.parquet(snapshot_path)
 
 
-def table_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Asked of the file system that Spark reads ``path`` from, which need not be a local one."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
+def table_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream table ``name`` from ``source_dir``: a single ``<name>.parquet`` file next to other
     tables, or a ``<name>.parquet/`` folder that new part files keep arriving in."""
     base = source_dir.rstrip("/")
     path = f"{base}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 

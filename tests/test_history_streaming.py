@@ -68,24 +68,11 @@ def test_landing_stream_in_shuffled_batches(spark, odd, tmp_path):
     assert rows_of(got) == sql_rows(odd, landing.LANDING_REFRESH_SQL)
 
 
-def _arrivals(spark, source, name, target, parts, max_delay_days=10):
-    """Copy a table as ``parts`` files in arrival order, each row arriving up to
-    ``max_delay_days`` after it was fetched (arrival times are made up for the test)."""
-    df = spark.read.parquet(f"{source}/{name}.parquet")
-    delay = (F.rand(11) * F.lit(max_delay_days * 86400)).cast("long")
-    arrived = df.withColumn("_arrival", F.col("fetched_at").cast("long") + delay)
-    arrived = arrived.withColumn("_part", F.ntile(parts).over(Window.orderBy("_arrival")))
-    for i in range(1, parts + 1):
-        arrived.filter(F.col("_part") == i).drop("_arrival", "_part").coalesce(1) \
-            .write.mode("append").parquet(f"{target}/{name}.parquet")
-        time.sleep(0.05)
-
-
 def test_fetch_windows_match_batch_counts(spark, sf001, tmp_path):
     from layercake.functions.json import is_usable_json
 
     src = str(tmp_path / "src")
-    _arrivals(spark, sf001, "api_responses", src, 5)
+    _split_table(spark, sf001, "api_responses", src, 4)  # in no order of time
     got = streaming.FetchOutcomeWindows(spark, str(tmp_path / "out")).run(src, max_files_per_trigger=1)
     responses = read_responses(spark, sf001)
     ok = F.col("status_code") == 200
@@ -97,11 +84,18 @@ def test_fetch_windows_match_batch_counts(spark, sf001, tmp_path):
     assert os.path.isdir(str(tmp_path / "out" / "_checkpoints"))
 
 
-def test_finalized_windows_are_closed_ones(spark, sf001, tmp_path):
+def test_ended_windows(spark, sf001, tmp_path):
     job = streaming.FetchOutcomeWindows(spark, str(tmp_path / "out"))
     everything = job.run(sf001)
     cutoff = F.timestamp_micros(F.lit(1_772_323_200_000_000))  # 2026-03-01 00:00 UTC
-    closed = job.finalized(cutoff)
+    closed = job.ended(cutoff)
     n_closed = closed.count()
     assert 0 < n_closed < everything.count()
     assert closed.filter(F.col("window_start") >= F.lit("2026-03-01").cast("timestamp")).count() == 0
+
+
+def test_folder_table_given_as_uri(spark, odd, tmp_path):
+    src = str(tmp_path / "src")
+    _split_table(spark, odd, "character_records", src, 2)
+    got = streaming.CharacterCurrentStream(spark, str(tmp_path / "out")).run(f"file://{src}")
+    assert rows_of(got) == sql_rows(odd, current.CURRENT_CHARACTERS_SQL)

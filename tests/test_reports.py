@@ -35,7 +35,7 @@ def test_matches_reference_sql(spark, job, sql, folder, sf001, odd):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_approx_distinct_within_five_percent(spark, folder, sf001, odd):
     source = sf001 if folder == "sf0.01" else odd
-    exact = {r[0]: r[3] for r in sql_rows(source, reports.SEASON_SUMMARY_SQL) if r[2] > 0}
+    exact = {r[0]: r[3] for r in sql_rows(source, reports.SEASON_SUMMARY_SQL)}
     got = {r.season: r.approx_characters for r in jobs.approx_distinct_characters_per_season(spark, source).collect()}
     assert set(got) == set(exact)
     for season, n in exact.items():
