@@ -15,20 +15,20 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layercake.llm.tables import documents, let, stored
+from layercake.llm.tables import BLANKS, documents, held, let, stored
 
 
 def _word_hashes(text: Column) -> Column:
     """A hash for each word of the text, in order."""
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    text = F.btrim(text, F.lit(BLANKS))
+    words = F.when(text != "", F.split(text, r"[\x20\x09-\x0D]+")).otherwise(F.array().cast("array<string>"))
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _pairs(text: Column) -> Column:
-    """Hashes (first, second) of neighbouring words."""
-    return let(_word_hashes(text), lambda h: F.zip_with(
-        F.slice(h, 1, F.greatest(F.size(h) - 1, F.lit(0))), F.slice(h, 2, F.greatest(F.size(h), F.lit(0))),
-        lambda a, b: F.struct(a.alias("first"), b.alias("second"))))
+def _pairs(text: Column, make) -> Column:
+    """``make(first, second)`` for the hashes of all neighbouring words."""
+    return let(_word_hashes(text), lambda h: F.transform(
+        F.slice(h, 2, F.size(h)), lambda second, i: make(F.get(h, i), second)))
 
 
 def word_model(docs: DataFrame) -> DataFrame:
@@ -39,12 +39,14 @@ def word_model(docs: DataFrame) -> DataFrame:
 
 def pair_model(docs: DataFrame, words: DataFrame, total: int, backoff: float, min_count: int) -> DataFrame:
     """What each pair in the model adds to a score beyond that of its second word: (pair, gain)."""
-    pairs = stored(docs.select(F.explode(_pairs(F.col("text"))).alias("p")).groupBy("p.first", "p.second")
-                   .agg(F.count("*").alias("n")).filter(F.col("n") >= min_count), "pair_counts")
+    both = _pairs(F.col("text"), lambda a, b: F.struct(a.alias("first"), b.alias("second")))
+    counts = docs.select(F.explode(both).alias("p")).groupBy("p.first", "p.second").agg(
+        F.count("*").alias("n")).filter(F.col("n") >= min_count)
     first, second = words.toDF("first", "n_first"), words.toDF("second", "n_second")
     gain = F.ln("n") - F.ln("n_first") - (math.log(backoff) + F.ln("n_second") - math.log(max(total, 1)))
-    return stored(pairs.join(first, "first").join(second, "second").select(
-        F.xxhash64("first", "second").alias("pair"), gain.cast("float").alias("gain")), "pair_gains")
+    with held(counts, "pair_counts") as pairs:
+        return stored(pairs.join(first, "first").join(second, "second").select(
+            F.xxhash64("first", "second").alias("pair"), gain.cast("float").alias("gain")), "pair_gains")
 
 
 def score(docs: DataFrame, backoff: float = 0.4, min_count: int = 2) -> DataFrame:
@@ -63,8 +65,7 @@ def score(docs: DataFrame, backoff: float = 0.4, min_count: int = 2) -> DataFram
     base = math.log(backoff) - math.log(max(total, 1))
     by_word = stored(each.join(words, "word").groupBy("doc_id").agg(
         F.count("*").alias("n_words"), F.sum(F.ln("n") + base).alias("log_words")), "word_scores")
-    each = docs.select("doc_id", F.explode(_pairs(F.col("text"))).alias("p")) \
-        .select("doc_id", F.xxhash64("p.first", "p.second").alias("pair"))
+    each = docs.select("doc_id", F.explode(_pairs(F.col("text"), F.xxhash64)).alias("pair"))
     by_pair = stored(each.join(gains, "pair").groupBy("doc_id").agg(
         F.count("*").alias("n_pairs"), F.sum("gain").alias("log_pairs")), "pair_scores")
 
