@@ -162,6 +162,11 @@ def season_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.season_summary(_current(spark, source_dir, "episode", _SEASON_COLS))
 
 
+def season_cast_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per season: characters that are new, stay on, come back or have left since the season before."""
+    return reports.season_cast_turnover(_current(spark, source_dir, "episode", _SEASON_COLS))
+
+
 def location_population(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per location: listed residents, those that are known characters, and the alive ones."""
     s = Silver(spark, source_dir)
@@ -341,6 +346,11 @@ def landing_to_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     return status
 
 
+def crawl_frontier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pages still to be fetched: requested without success, or linked to and never requested."""
+    return chains.crawl_frontier(read_responses(spark, source_dir), _landed_pages(spark, source_dir))
+
+
 def page_chain_walk(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far each crawl chain reaches when following next-page links through landed pages."""
     return chains.page_chain_walk(_landed_pages(spark, source_dir))

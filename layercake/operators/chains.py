@@ -33,7 +33,7 @@ def page_chain_walk(pages: DataFrame) -> DataFrame:
 
     outcome is 'end' when the last visited page has no next link, 'gap' when its next
     link names a page that was not landed, and 'loop' when the links lead back to a page
-    of the chain; pages_reached then counts each page once and last_page is null.
+    of the chain; pages_reached then counts each page once, and last_page is the last new one.
     """
     wh = Warehouse.for_run(pages.sparkSession, "page_chain_walk")
     links = wh.write(page_links(pages), "walk", "links")
@@ -74,7 +74,30 @@ def page_chain_walk(pages: DataFrame) -> DataFrame:
         further = reached.join(jump.select(F.col("request_url").alias("at"), "ptr"), "at").filter("ptr IS NOT NULL") \
             .select("endpoint", "start_page", "request_url", F.col("ptr").alias("at"))
         reached = wh.write(reached.unionByName(further).distinct(), "walk", f"reached_{i}")
-    return finished.unionByName(reached.groupBy("endpoint", "start_page", "request_url").agg(
-        F.count("*").cast("int").alias("pages_reached")).select(
-            "endpoint", "start_page", "pages_reached", F.lit(None).cast("int").alias("last_page"),
-            F.lit("loop").alias("outcome")))
+    stopped = reached.groupBy("endpoint", "start_page", "request_url").agg(F.count("*").cast("int").alias("pages_reached")) \
+        .select("endpoint", "start_page", "pages_reached", F.col("request_url").alias("at"))
+    for i, jump in enumerate(jumps):  # go pages_reached - 1 steps, one power of two at a time
+        step = jump.select(F.col("request_url").alias("at"), "ptr")
+        go = F.shiftright(F.col("pages_reached") - 1, i).bitwiseAND(F.lit(1)) == 1
+        stopped = wh.write(stopped.join(step, "at").select(
+            "endpoint", "start_page", "pages_reached", F.when(go, F.col("ptr")).otherwise(F.col("at")).alias("at")),
+            "walk", f"stopped_{i}")
+    last = links.select(F.col("request_url").alias("at"), F.col("page").cast("int").alias("last_page"))
+    return finished.unionByName(stopped.join(last, "at").select(
+        "endpoint", "start_page", "pages_reached", "last_page", F.lit("loop").alias("outcome")))
+
+
+def crawl_frontier(responses: DataFrame, landed: DataFrame) -> DataFrame:
+    """Every URL that was requested or is linked to, but has no landed page.
+
+    With it come how often it was requested, the status of the latest request, and how
+    many landed pages link to it.
+    """
+    info = F.from_json("body", INFO_SCHEMA).getField("info")
+    urls = F.filter(F.array_distinct(F.array(info["next"], info["prev"])), lambda u: u.isNotNull() & (u != ""))
+    linked = landed.select(F.explode(urls).alias("request_url")).groupBy("request_url").agg(F.count("*").alias("linked_by"))
+    asked = responses.groupBy("request_url").agg(
+        F.count("*").alias("attempts"), F.max_by("status_code", F.struct("fetched_at", "response_id")).alias("last_status"))
+    return asked.join(linked, "request_url", "full").join(landed.select("request_url"), "request_url", "left_anti").select(
+        "request_url", F.coalesce("attempts", F.lit(0)).alias("attempts"), F.col("last_status").cast("int").alias("last_status"),
+        F.coalesce("linked_by", F.lit(0)).alias("linked_by"))

@@ -108,6 +108,23 @@ def season_rows(current_episodes: DataFrame) -> DataFrame:
     ).filter(F.col("season").isNotNull())
 
 
+def season_cast_turnover(current_episodes: DataFrame) -> DataFrame:
+    """Per season: its characters, and how many of them are new, stay on or come back, and how many have left.
+
+    A character has one row per season at most, so even one in every episode is a few rows.
+    """
+    rows = season_rows(current_episodes)
+    seasons = rows.select("season").distinct().withColumn("nth", F.row_number().over(Window.orderBy("season")))
+    casts = rows.select("season", F.explode("character_ids").alias("character_id")).distinct().join(seasons, "season")
+    before = F.col("nth") - F.lag("nth").over(Window.partitionBy("character_id").orderBy("nth"))
+    counts = casts.withColumn("gap", before).groupBy("nth").agg(
+        F.count("*").alias("characters"), F.count_if(F.col("gap").isNull()).alias("debuts"),
+        F.count_if(F.col("gap") == 1).alias("staying"), F.count_if(F.col("gap") > 1).alias("comebacks"))
+    every = seasons.join(counts, "nth", "left").fillna(0)
+    left = F.lag("characters", 1, 0).over(Window.orderBy("nth")) - F.col("staying")
+    return every.select("season", "characters", "debuts", "staying", "comebacks", left.alias("departures"))
+
+
 def season_summary(current_episodes: DataFrame) -> DataFrame:
     """Per season: episodes, character links, distinct characters, air date range.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from layercake import jobs
 from layercake.functions.ids import digits_only
 from layercake.functions.json import body_class
+from layercake.operators import reports
 from layercake.operators.chains import page_chain_walk
 from layercake.operators.reports import approx_distinct_characters_per_season
 from layercake.sources.rest import rest_fetch
@@ -38,7 +39,7 @@ def _pages(spark, links):
 
 def test_loop_of_pages_counts_each_page_once(spark):
     rows = page_chain_walk(_pages(spark, [(1, 2, False), (2, 3, True), (3, 2, True)])).collect()
-    assert [(r.start_page, r.pages_reached, r.last_page, r.outcome) for r in rows] == [(1, 3, None, "loop")]
+    assert [(r.start_page, r.pages_reached, r.last_page, r.outcome) for r in rows] == [(1, 3, 3, "loop")]
 
 
 def test_chain_ends_and_gaps(spark):
@@ -81,3 +82,35 @@ def test_fetch_is_spread_over_tasks(spark):
                                                   F.concat(F.lit(URL), F.col("id")).alias("request_url"))
     rows = rest_fetch(requests, TaskNamingTransport(), tasks=4).collect()
     assert len({r.request_url for r in rows}) == len(rows) == 40 and len({r.body for r in rows}) == 4
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_season_cast_turnover(spark, folder, sf001, odd):
+    source = sf001 if folder == "sf0.01" else odd
+    episodes = reports.season_rows(jobs._current(spark, source, "episode", jobs._SEASON_COLS)).collect()
+    casts: dict[str, set] = {}
+    for r in episodes:
+        casts.setdefault(r.season, set()).update(r.character_ids or [])
+    want, seen, last = set(), set(), set()
+    for season in sorted(casts):
+        cast = casts[season]
+        want.add((season, len(cast), len(cast - seen), len(cast & last), len(cast & seen - last), len(last - cast)))
+        seen, last = seen | cast, cast
+    assert {tuple(r) for r in jobs.season_cast_turnover(spark, source).collect()} == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_crawl_frontier(spark, folder, sf001, odd):
+    source = sf001 if folder == "sf0.01" else odd
+    asked: dict[str, list] = {}
+    for r in spark.read.parquet(f"{source}/api_responses.parquet").collect():
+        asked.setdefault(r.request_url, []).append((r.fetched_at, r.response_id, r.status_code))
+    landed = {r.request_url: json.loads(r.body) for r in jobs._landed_pages(spark, source).collect()}
+    linked: dict[str, int] = {}
+    for page in landed.values():
+        info = (page.get("info") if isinstance(page, dict) else None) or {}
+        for url in {info.get("next"), info.get("prev")} - {None, ""}:
+            linked[url] = linked.get(url, 0) + 1
+    want = {(u, len(asked.get(u, [])), max(asked[u])[2] if u in asked else None, linked.get(u, 0))
+            for u in (asked.keys() | linked.keys()) - landed.keys()}
+    assert {tuple(r) for r in jobs.crawl_frontier(spark, source).collect()} == want
