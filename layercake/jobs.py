@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from layercake.errors import is_value_error
 from layercake.functions import dates as dates_fn
 from layercake.functions import ids as ids_fn
 from layercake.functions import text as text_fn
@@ -408,7 +409,9 @@ def load_bronze_csv(spark: SparkSession, csv_root: str, wh: Warehouse) -> dict[s
         try:
             loaded = csv_io.bronze_from_csv(csv_io.read_csv(spark, f"{csv_root}/{entity}", entity), entity)
             return wh.write(loaded, "bronze", entity)
-        except Exception as exc:  # the failed table is reported, the others still load
+        except Exception as exc:  # a table with an unfit value is reported, the others still load
+            if not is_value_error(exc):
+                raise
             return exc
 
     return dict(zip(ENTITIES, run_concurrently(load, list(ENTITIES))))

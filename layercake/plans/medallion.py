@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from layercake.errors import is_value_error
 from layercake.model import ENTITIES, SILVER_LIMITS
 from layercake.operators import bridges, dimensions, quality, views
 from layercake.operators.current import current_rows
@@ -94,6 +95,8 @@ class MedallionRefresh:
         try:
             stored = self.wh.write(build(), layer, name)
         except Exception as exc:  # a value the table cannot hold fails this table only
+            if not is_value_error(exc):
+                raise
             return self._set(TableResult(layer, name, FAILED, reason=_short(exc)))
         return self._assess(layer, name, stored, checks)
 
@@ -116,6 +119,10 @@ class MedallionRefresh:
             return held
         return self._assess(layer, name, stored, checks)
 
+    def adopt_failure(self, layer: str, name: str, reason: str, needs: list[str]) -> TableResult:
+        """Report a table that could not be written elsewhere because of a value in it."""
+        return self._withhold(layer, name, needs) or self._set(TableResult(layer, name, FAILED, reason=reason))
+
     def adopt_bronze(self, entity: str, stored: DataFrame) -> TableResult:
         """Gate a bronze table that was written elsewhere (for instance by an incremental merge)."""
         name = f"bronze_{entity}"

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from layercake import jobs
 from layercake.functions.dates import utc_day
 from layercake.operators import bridges, dimensions
-from layercake.plans.incremental import IncrementalEntity
+from layercake.plans.incremental import IncrementalEntity, medallion_incremental
+from layercake.plans.medallion import MedallionRefresh
 from layercake.sources.records import read_records
+from layercake.storage import Warehouse
 from tests.conftest import rows_of, sql_rows
 
 LAST_FETCH = {
@@ -56,3 +58,25 @@ def test_incremental_status_equals_full_refresh(spark, sf001):
     inc = rows_of(jobs.medallion_incremental(spark, sf001))
     assert full == inc
     assert len(full) == 11
+
+
+def _one_bad(records, entity, **values):
+    """The records with one more, made up for the test, whose ``values`` a table can't hold."""
+    bad = records[entity].orderBy("id", "fetched_at").limit(1).withColumn("id", F.lit(999_999).cast("long"))
+    return records | {entity: records[entity].unionByName(bad.withColumns({k: F.lit(v) for k, v in values.items()}))}
+
+
+@pytest.mark.parametrize("case", ["long name", "bad date", "repeated resident", "no locations"])
+def test_incremental_reports_what_a_rebuild_reports(spark, odd, tmp_path, case):
+    records = {e: read_records(spark, odd, e) for e in ("character", "episode", "location")}
+    url = "https://api.example.test/api/character/7"
+    records = {
+        "long name": lambda: _one_bad(records, "character", name="x" * 41),
+        "bad date": lambda: _one_bad(records, "episode", air_date="February 30, 2019"),
+        "repeated resident": lambda: _one_bad(records, "location", residents=[url, url]),
+        "no locations": lambda: records | {"location": records["location"].limit(0)},
+    }[case]()
+    full = MedallionRefresh(spark, records, Warehouse(str(tmp_path / "full"))).run()
+    merged = medallion_incremental(spark, records, str(tmp_path / "merged"))
+    assert rows_of(merged) == rows_of(full)
+    assert {r.status for r in full.collect()} >= {"failed", "withheld"}
