@@ -4,10 +4,8 @@
 from __future__ import annotations
 
 import os
-import time
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from layercake import jobs
