@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,3 +36,9 @@ def utc_day(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp, independent of the session time zone."""
     micros_per_day = 86_400_000_000
     return F.date_from_unix_date(F.floor(F.unix_micros(col_of(ts)) / F.lit(micros_per_day)).cast("int"))
+
+
+def utc_instant(t: dt.datetime) -> Column:
+    """A time with a zone as a constant, which filters on ``fetched_at`` can push to the scan."""
+    since = t - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit(since // dt.timedelta(microseconds=1)))

@@ -2,11 +2,14 @@
 
 ``source_dir`` is the folder holding the raw tables as ``<name>.parquet``. Jobs
 that keep tables write them to a fresh folder under the session's shared
-``spark.checkpoint.dir`` (see ``layercake.storage``) and return what they built.
+``spark.checkpoint.dir`` (see ``layercake.storage``) and return what they built. Those
+that take a ``root`` keep them there instead, and go on from what an earlier run left.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +25,11 @@ from layercake.model import (
     GENDER_FALLBACK,
     RECORD_TABLES,
 )
-from layercake.operators import bridges, chains, current, dimensions, history, pages, quality, reports, views
+from layercake.operators import (
+    bridges, chains, current, dimensions, feed, history, pages, quality, repair, reports, separation, views)
 from layercake.parallel import run_concurrently
 from layercake.plans import incremental, medallion
+from layercake.plans.lasting import LastingWarehouse, backfill
 from layercake.sources import csv as csv_io
 from layercake.sources import landing
 from layercake.sources.records import read_records, read_responses
@@ -221,6 +226,31 @@ def character_changes_between(spark: SparkSession, source_dir: str) -> DataFrame
     return reports.character_changes_between(read_records(spark, source_dir, "character"))
 
 
+def degrees_of_separation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per listed character, the steps through shared episodes that link it to character 1."""
+    return separation.degrees_of_separation(Silver(spark, source_dir).bridge_episode_character())
+
+
+def silver_change_feed(spark: SparkSession, source_dir: str, t1: dt.datetime = reports.DEFAULT_T1,
+                       t2: dt.datetime = reports.DEFAULT_T2) -> DataFrame:
+    """Every row inserted, updated or deleted in the five silver tables between two points in time."""
+    wh = Warehouse.for_run(spark, "silver_change_feed")
+
+    def changed(entity: str) -> DataFrame:
+        columns = [c for c in _RAW_COLS[entity] if c != "image"]
+        records = read_records(spark, source_dir, entity).select(*columns)
+        return wh.write(feed.changed_records(records, t1, t2), "changes", entity)
+
+    character, episode, location = run_concurrently(changed, list(ENTITIES))
+    return feed.dimension_changes(character, dimensions.dim_character, "dim_character") \
+        .unionByName(feed.dimension_changes(episode, dimensions.dim_episode, "dim_episode")) \
+        .unionByName(feed.dimension_changes(location, dimensions.dim_location, "dim_location")) \
+        .unionByName(feed.bridge_changes(episode, bridges.bridge_episode_character, "episode_id",
+                                         "bridge_episode_character")) \
+        .unionByName(feed.bridge_changes(location, bridges.bridge_location_character, "location_id",
+                                         "bridge_location_character"))
+
+
 def approx_distinct_characters_per_season(spark: SparkSession, source_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct characters per season."""
     return reports.approx_distinct_characters_per_season(_current(spark, source_dir, "episode", _SEASON_COLS))
@@ -276,9 +306,9 @@ def raw_landing_sink(spark: SparkSession, source_dir: str) -> DataFrame:
         "endpoint", "request_url", "response_id", "fetched_at", "document")
 
 
-def landing_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fill a fresh landing area from the recorded fetch attempts; return the landed pages."""
-    area = landing.LandingArea(spark, f"{new_run_root(spark, 'landing_refresh')}/landing")
+def landing_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Fill the landing area from the recorded fetch attempts; return the landed pages."""
+    area = landing.LandingArea(spark, f"{root or new_run_root(spark, 'landing_refresh')}/landing")
     return area.refresh(read_responses(spark, source_dir))
 
 
@@ -352,6 +382,27 @@ def crawl_frontier(spark: SparkSession, source_dir: str) -> DataFrame:
     return chains.crawl_frontier(read_responses(spark, source_dir), _landed_pages(spark, source_dir))
 
 
+def quarantine_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recover quarantined character and episode records from other fetches of the same page.
+
+    Good copies are written as repaired records in bronze form, the others as the rest of
+    the quarantine. Returns every quarantined record with the response that repairs it.
+    """
+    wh = Warehouse.for_run(spark, "quarantine_repair")
+    responses, landed = read_responses(spark, source_dir), wh.write(_landed_pages(spark, source_dir), "landing", "pages")
+
+    def run(entity: str) -> DataFrame:
+        found = wh.write(repair.repair(responses, landed, entity), "landing", f"{entity}_quarantine")
+        repaired = found.filter(F.col("copy").isNotNull()).select("copy.*")
+        wh.write(pages.bronze_from_pages(repaired, entity), "bronze", f"{entity}_repaired")
+        wh.write(found.filter(F.col("copy").isNull()).drop("copy"), "landing", f"{entity}_unrepaired")
+        return found.select("endpoint", "response_id", "position", "reason",
+                            F.col("copy.response_id").alias("repaired_from"))
+
+    characters, episodes = run_concurrently(run, ["character", "episode"])
+    return characters.unionByName(episodes)
+
+
 def page_chain_walk(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far each crawl chain reaches when following next-page links through landed pages."""
     return chains.page_chain_walk(_landed_pages(spark, source_dir))
@@ -447,12 +498,25 @@ def _all_records(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return {e: read_records(spark, source_dir, e) for e in ENTITIES}
 
 
-def medallion_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild bronze, silver and gold in a fresh warehouse; return the per-table status."""
+def medallion_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild bronze, silver and gold; return the per-table status.
+
+    In a lasting warehouse at ``root``, a table that fails keeps what it held before.
+    """
+    if root:
+        lasting = LastingWarehouse(spark, root)
+        status = lasting.refresh(_all_records(spark, source_dir)).publish_views()
+        lasting.open()
+        return status
     wh = Warehouse.for_run(spark, "medallion_refresh")
     return medallion.MedallionRefresh(spark, _all_records(spark, source_dir), wh).run()
 
 
+def warehouse_backfill(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Replay the refresh month by month into one lasting warehouse; what each table holds at the end."""
+    return backfill(spark, _all_records(spark, source_dir), root or new_run_root(spark, "warehouse_backfill"))
+
+
 def character_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Character chain: gated bronze, then the gated silver dimension, which is returned."""
     wh = Warehouse.for_run(spark, "character_refresh")
@@ -479,54 +543,54 @@ def gold_views_publish(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- incremental merges ----------------------------------------------------------------------
 
-def _upsert(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
-    root = new_run_root(spark, f"dim_{entity}_upsert")
+def _upsert(spark: SparkSession, source_dir: str, entity: str, root: str | None) -> DataFrame:
+    root = root or new_run_root(spark, f"dim_{entity}_upsert")
     return incremental.upsert_dimension(spark, read_records(spark, source_dir, entity), entity, root)
 
 
-def dim_character_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_character_upsert(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Merge daily batches of character records into the dimension, newest fetch winning."""
-    return _upsert(spark, source_dir, "character")
+    return _upsert(spark, source_dir, "character", root)
 
 
-def dim_episode_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_episode_upsert(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Merge daily batches of episode records into the dimension and bridge, newest fetch winning."""
-    return _upsert(spark, source_dir, "episode")
+    return _upsert(spark, source_dir, "episode", root)
 
 
-def dim_location_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_location_upsert(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Merge daily batches of location records into the dimension and bridge, newest fetch winning."""
-    return _upsert(spark, source_dir, "location")
+    return _upsert(spark, source_dir, "location", root)
 
 
-def medallion_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+def medallion_incremental(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Merge pending daily batches of all three entities, gate every table, publish the views."""
-    root = new_run_root(spark, "medallion_incremental")
+    root = root or new_run_root(spark, "medallion_incremental")
     return incremental.medallion_incremental(spark, _all_records(spark, source_dir), root)
 
 
 # --- streaming -------------------------------------------------------------------------------
 
-def character_current_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def character_current_stream(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Stream character records into a table of each character's newest record."""
-    return streaming_jobs.CharacterCurrentStream(spark, new_run_root(spark, "character_current_stream")) \
+    return streaming_jobs.CharacterCurrentStream(spark, root or new_run_root(spark, "character_current_stream")) \
         .run(source_dir)
 
 
-def episode_links_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def episode_links_stream(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Stream episode records and keep the bridge of each episode's newest character list."""
-    return streaming_jobs.EpisodeLinksStream(spark, new_run_root(spark, "episode_links_stream")).run(source_dir)
+    return streaming_jobs.EpisodeLinksStream(spark, root or new_run_root(spark, "episode_links_stream")).run(source_dir)
 
 
-def landing_refresh_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def landing_refresh_stream(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Stream responses and keep the first usable page of each slot."""
-    return streaming_jobs.LandingRefreshStream(spark, new_run_root(spark, "landing_refresh_stream")) \
+    return streaming_jobs.LandingRefreshStream(spark, root or new_run_root(spark, "landing_refresh_stream")) \
         .run(source_dir)
 
 
-def fetch_outcome_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+def fetch_outcome_windows(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Hourly fetch outcomes per endpoint from the response stream, however late a response arrives."""
-    return streaming_jobs.FetchOutcomeWindows(spark, new_run_root(spark, "fetch_outcome_windows")).run(source_dir)
+    return streaming_jobs.FetchOutcomeWindows(spark, root or new_run_root(spark, "fetch_outcome_windows")).run(source_dir)
 
 
 # --- history ---------------------------------------------------------------------------------

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from layercake.functions.dates import parse_long_date
+from layercake.functions.dates import parse_long_date, utc_instant
 from layercake.functions.text import clean_text, empty_to_null, recode
 from layercake.model import CHARACTER_TEXT, GENDER_CODES, GENDER_FALLBACK
 from layercake.operators.bridges import checked_id_array, url_list_ids
@@ -224,10 +224,6 @@ DEFAULT_T2 = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
 COMPARED_COLUMNS = ("character_name", "status", "type", "gender")
 
 
-def _micros(t: dt.datetime) -> int:
-    return int((t - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)).total_seconds() * 1_000_000)
-
-
 def character_changes_between(
     character_records: DataFrame, t1: dt.datetime = DEFAULT_T1, t2: dt.datetime = DEFAULT_T2
 ) -> DataFrame:
@@ -237,7 +233,7 @@ def character_changes_between(
     time is a conditional ``max`` over the same scan; only those two rows per id
     are cleaned.
     """
-    ts1, ts2 = F.timestamp_micros(F.lit(_micros(t1))), F.timestamp_micros(F.lit(_micros(t2)))
+    ts1, ts2 = utc_instant(t1), utc_instant(t2)
     state = F.struct("fetched_at", "name", "status", "type", "gender")
     per_id = character_records.filter(F.col("fetched_at") <= ts2).groupBy("id").agg(
         F.max(F.when(F.col("fetched_at") <= ts1, state)).alias("s1"),

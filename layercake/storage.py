@@ -12,6 +12,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -35,6 +36,16 @@ def new_run_root(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/layercake/{job}/{uuid.uuid4().hex}"
 
 
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or an empty one if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Parquet tables at ``<root>/<layer>/<name>``.
