@@ -1,11 +1,12 @@
 """Scoring documents with a word-pair language model of the whole corpus (stupid backoff).
 
-A word scores count(previous, word) / count(previous) if the model has the pair, else
-``backoff`` times count(word) / all words. The model keeps pairs that occur at least
-``min_count`` times, as rarer ones say nothing about other documents. In logarithms, a
-document's score is a sum over its words plus a correction for each pair in the model.
-So words and pairs are joined to their tables one after the other, each in a single
-join on a 64-bit hash, and only sums per document are kept in between.
+A word scores count(previous, word) / count(previous), as the model has every pair of the
+corpus; only the first word of a text has none and scores ``backoff`` times count(word) /
+all words. In logarithms, a document's score is the sum over its pairs less the sum over
+the words that they start with. The logarithm of a pair that occurs once is zero, so such
+pairs count in full without being stored. Words and pairs are joined to their tables one
+after the other, each in a single join on a 64-bit hash, and only sums per document are
+kept in between.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layercake.llm.tables import BLANKS, documents, held, let, stored
+from layercake.llm.tables import BLANKS, documents, let, stored, word_count
 
 
 def _word_hashes(text: Column) -> Column:
@@ -25,10 +26,16 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _pairs(text: Column, make) -> Column:
-    """``make(first, second)`` for the hashes of all neighbouring words."""
+def _pair_hashes(text: Column) -> Column:
+    """A hash for each two neighbouring words of the text."""
     return let(_word_hashes(text), lambda h: F.transform(
-        F.slice(h, 2, F.size(h)), lambda second, i: make(F.get(h, i), second)))
+        F.slice(h, 2, F.size(h)), lambda second, i: F.xxhash64(F.get(h, i), second)))
+
+
+def _inner_hashes(text: Column) -> Column:
+    """The words whose counts don't cancel out: all but the first and the last, or the only one."""
+    return let(_word_hashes(text), lambda h: F.when(F.size(h) == 1, h).otherwise(
+        F.slice(h, 2, F.greatest(F.size(h) - 2, F.lit(0)))))
 
 
 def word_model(docs: DataFrame) -> DataFrame:
@@ -37,19 +44,13 @@ def word_model(docs: DataFrame) -> DataFrame:
                   .groupBy("word").agg(F.count("*").alias("n")), "word_counts")
 
 
-def pair_model(docs: DataFrame, words: DataFrame, total: int, backoff: float, min_count: int) -> DataFrame:
-    """What each pair in the model adds to a score beyond that of its second word: (pair, gain)."""
-    both = _pairs(F.col("text"), lambda a, b: F.struct(a.alias("first"), b.alias("second")))
-    counts = docs.select(F.explode(both).alias("p")).groupBy("p.first", "p.second").agg(
-        F.count("*").alias("n")).filter(F.col("n") >= min_count)
-    first, second = words.toDF("first", "n_first"), words.toDF("second", "n_second")
-    gain = F.ln("n") - F.ln("n_first") - (math.log(backoff) + F.ln("n_second") - math.log(max(total, 1)))
-    with held(counts, "pair_counts") as pairs:
-        return stored(pairs.join(first, "first").join(second, "second").select(
-            F.xxhash64("first", "second").alias("pair"), gain.cast("float").alias("gain")), "pair_gains")
+def pair_model(docs: DataFrame) -> DataFrame:
+    """How often each pair occurs in ``docs``: (pair, n), pairs as hashes. One that is missing occurs once."""
+    return stored(docs.select(F.explode(_pair_hashes(F.col("text"))).alias("pair"))
+                  .groupBy("pair").agg(F.count("*").alias("n")).filter("n > 1"), "pair_counts")
 
 
-def score(docs: DataFrame, backoff: float = 0.4, min_count: int = 2) -> DataFrame:
+def score(docs: DataFrame, backoff: float = 0.4) -> DataFrame:
     """Mean log probability per word of every document of ``docs`` (doc_id, text) under their own model.
 
     Returns doc_id, n_words, n_known_pairs (pairs that the model has) and score, the mean
@@ -57,25 +58,26 @@ def score(docs: DataFrame, backoff: float = 0.4, min_count: int = 2) -> DataFram
     a doc_id, null too, are one document whose parts do not touch. A text without words
     has a null score; other columns are ignored; an empty table gives an empty result.
     """
-    words = word_model(docs)
+    words, pairs = word_model(docs), pair_model(docs)
     total = words.agg(F.sum("n")).first()[0] or 0
-    gains = pair_model(docs, words, total, backoff, min_count)
 
-    each = docs.select("doc_id", F.explode(_word_hashes(F.col("text"))).alias("word"))
-    base = math.log(backoff) - math.log(max(total, 1))
+    # The first word's own count is a factor of its score and a divisor of the next word's.
+    sign = F.when(F.col("n_words") == 1, 1).otherwise(-1)
+    sized = docs.withColumn("n_words", word_count(F.col("text")))
+    each = sized.select("doc_id", sign.alias("sign"), F.explode(_inner_hashes(F.col("text"))).alias("word"))
     by_word = stored(each.join(words, "word").groupBy("doc_id").agg(
-        F.count("*").alias("n_words"), F.sum(F.ln("n") + base).alias("log_words")), "word_scores")
-    each = docs.select("doc_id", F.explode(_pairs(F.col("text"), F.xxhash64)).alias("pair"))
-    by_pair = stored(each.join(gains, "pair").groupBy("doc_id").agg(
-        F.count("*").alias("n_pairs"), F.sum("gain").alias("log_pairs")), "pair_scores")
+        F.sum(F.col("sign") * F.ln("n")).alias("log_words")), "word_scores")
+    each = docs.select("doc_id", F.explode(_pair_hashes(F.col("text"))).alias("pair"))
+    by_pair = stored(each.join(pairs, "pair").groupBy("doc_id").agg(F.sum(F.ln("n")).alias("log_pairs")), "pair_scores")
 
-    ids = docs.select("doc_id").distinct()
+    ids = sized.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.count_if(F.col("n_words") > 0).alias("n_first"))
     word_id, pair_id = by_word.withColumnRenamed("doc_id", "w"), by_pair.withColumnRenamed("doc_id", "p")
+    logs = F.col("n_first") * (math.log(backoff) - math.log(max(total, 1))) \
+        + F.coalesce("log_words", F.lit(0.0)) + F.coalesce("log_pairs", F.lit(0.0))
     return ids.join(word_id, F.col("doc_id").eqNullSafe(F.col("w")), "left") \
         .join(pair_id, F.col("doc_id").eqNullSafe(F.col("p")), "left").select(
-            "doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"),
-            F.coalesce("n_pairs", F.lit(0)).alias("n_known_pairs"),
-            ((F.col("log_words") + F.coalesce("log_pairs", F.lit(0.0))) / F.col("n_words")).alias("score"))
+            "doc_id", "n_words", (F.col("n_words") - F.col("n_first")).alias("n_known_pairs"),
+            F.when(F.col("n_words") > 0, logs / F.col("n_words")).alias("score"))
 
 
 def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,18 +42,6 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(_write(df, job))
 
 
-@contextmanager
-def held(df: DataFrame, job: str) -> Iterator[DataFrame]:
-    """Like ``stored``, for a large table that is deleted when the block ends."""
-    spark = df.sparkSession
-    path = _write(df, job)
-    try:
-        yield spark.read.schema(df.schema).parquet(path)
-    finally:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-
-
 def sample(docs: DataFrame, rows: int, seed: int) -> DataFrame:
     """At most ``rows`` rows of ``docs`` with ``draw``, the seeded hash of doc_id and text that chose them.
 
