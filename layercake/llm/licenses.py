@@ -1,16 +1,19 @@
 """Finding licence notices, paragraph by paragraph.
 
 A logistic regression on hashed words and word pairs tells licence families apart, and
-all of them from other text. It learns from the notices in ``NOTICES`` and from a
+all of them from other text. It learns from the sentences in ``NOTICES`` and from a
 bounded sample of the corpus as the unknown class, whose probability is calibrated on
-paragraphs held out of the fit. A prediction counts only if the paragraph also shares
-enough word triples with a notice of that family.
+paragraphs held out of the fit. It judges whole paragraphs and, as a notice may stand
+inside a longer one, every stretch that has enough of a notice's sentence. A prediction
+counts only if the words confirm it: either most of the paragraph comes from notices of
+that family, as in a licence broken into lines, or most of a sentence is in the stretch.
 """
 
 from __future__ import annotations
 
 import re
 import sys
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,43 +28,76 @@ from layercake.llm.tables import documents, sample
 # The tasks' functions travel with the job, so that workers need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Standard notices by which projects declare a licence, by family.
+#: Standard notices by which projects declare a licence, sentence by sentence, by family.
 NOTICES = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-        "compliance with the License. You may obtain a copy of the License at "
-        "http://www.apache.org/licenses/LICENSE-2.0",
-        "Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: Apache-2.0",
+        "compliance with the License.",
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
         "Unless required by applicable law or agreed to in writing, software distributed under the License is "
-        "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."),
+        "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
+        "See the License for the specific language governing permissions and limitations under the License.",
+        "Licensed under the Apache License, Version 2.0.", "Released under the Apache License 2.0.",
+        "SPDX-License-Identifier: Apache-2.0"),
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction",
+        "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
+        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+        "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions "
+        "of the Software.",
+        "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED "
+        "TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.",
+        "IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER "
+        "IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE "
+        "OR OTHER DEALINGS IN THE SOFTWARE.",
         "Released under the MIT License.", "Licensed under the MIT License.", "SPDX-License-Identifier: MIT"),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met:",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer.",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+        "following disclaimer in the documentation and/or other materials provided with the distribution.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.",
+        "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED "
+        "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
+        "PARTICULAR PURPOSE ARE DISCLAIMED.",
+        "IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, "
+        "EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; "
+        "LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER "
+        "IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF "
+        "THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
-        "Released under the BSD License.", "SPDX-License-Identifier: BSD-3-Clause"),
+        "Released under the BSD License.", "Licensed under the BSD 3-Clause License.",
+        "SPDX-License-Identifier: BSD-3-Clause", "SPDX-License-Identifier: BSD-2-Clause"),
     "GPL": (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
         "option) any later version.",
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+        "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
+        "See the GNU General Public License for more details.",
+        "You should have received a copy of the GNU General Public License along with this program.",
         "This work is licensed under the GNU General Public License, version 3.",
-        "Licensed under the GNU General Public License, version 2.", "SPDX-License-Identifier: GPL-3.0-or-later"),
+        "Licensed under the GNU General Public License, version 2.", "Released under the GNU GPL.",
+        *(f"SPDX-License-Identifier: GPL-{v}" for v in (
+            "2.0", "2.0-only", "2.0-or-later", "3.0", "3.0-only", "3.0-or-later"))),
     "MPL-2.0": (
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
-        "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
         "Licensed under the Mozilla Public License, version 2.0.", "SPDX-License-Identifier: MPL-2.0"),
     "CC-BY": (
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Licensed under CC BY 4.0.", "Available under the Creative Commons Attribution-ShareAlike License.",
-        "Licensed under CC BY-SA 4.0."),
+        "Licensed under CC BY-SA 4.0.", "SPDX-License-Identifier: CC-BY-4.0", "SPDX-License-Identifier: CC-BY-SA-4.0"),
     "CC-BY-NC": (
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-        "Licensed under CC BY-NC 4.0.", "Licensed under CC BY-NC-SA 4.0."),
+        "Licensed under CC BY-NC 4.0.", "Licensed under CC BY-NC-SA 4.0.", "SPDX-License-Identifier: CC-BY-NC-4.0"),
 }
 UNKNOWN = "unknown"
+TAG = "spdx-license-identifier"
 SLOTS = 1 << 16
 WORDS = re.compile(r"[^\W_]+(?:[.\-][^\W_]+)*")
 
@@ -115,6 +151,57 @@ def triples(words: list[str]) -> set[tuple[str, ...]]:
     return set(zip(words, words[1:], words[2:]))
 
 
+def _grams(words: list[str]) -> Iterator[tuple[int, tuple[str, ...]]]:
+    """All word triples with their places, and the pairs that begin with a licence tag, which has no third word."""
+    yield from enumerate(zip(words, words[1:], words[2:]))
+    yield from ((i, pair) for i, pair in enumerate(zip(words, words[1:])) if pair[0] == TAG)
+
+
+class Notices:
+    """The sentences of ``NOTICES``, to be found in paragraphs."""
+
+    def __init__(self, overlap: float):
+        self.overlap = overlap
+        self.families = {f: set().union(*(triples(words_of(n)) for n in ns)) for f, ns in NOTICES.items()}
+        self.sentences, self.having = [], {}
+        for family, notices in NOTICES.items():
+            for words in map(words_of, notices):
+                grams = triples(words) or {tuple(words)}
+                for gram in grams:
+                    self.having.setdefault(gram, []).append(len(self.sentences))
+                self.sentences.append((family, len(grams), len(words) * 3 // 2 + 2))
+
+    def stretches(self, words: list[str]) -> Iterator[tuple[str, int, int, float]]:
+        """(family, start, stop, share) of what the words confirm: the whole paragraph, or where a sentence stands."""
+        if self.having.keys().isdisjoint(zip(words, words[1:], words[2:])) and TAG not in words:
+            return
+        own = triples(words)
+        for family, known in self.families.items():
+            share = len(own & known) / max(len(own), 1)
+            if share >= self.overlap:
+                yield family, 0, len(words), share
+        places: dict[int, list] = {}
+        for place, gram in _grams(words):
+            for sentence in self.having.get(gram, ()):
+                places.setdefault(sentence, []).append((place, gram))
+        for sentence, found in places.items():
+            family, size, width = self.sentences[sentence]
+            if len(found) < self.overlap * size:
+                continue
+            near, first, best = Counter(), 0, (0, 0, 0)
+            for place, gram in found:
+                near[gram] += 1
+                while place - found[first][0] > width:
+                    gone = found[first][1]
+                    near[gone] -= 1
+                    if not near[gone]:
+                        del near[gone]
+                    first += 1
+                best = max(best, (len(near), -found[first][0], place + len(gram)))
+            if best[0] >= self.overlap * size:
+                yield family, -best[1], best[2], best[0] / size
+
+
 def _examples(seed: int, copies: int = 40) -> tuple[list[list[str]], list[str]]:
     """Notices whole and with some words lost, as they are found in the wild."""
     draw = np.random.default_rng(seed)
@@ -164,20 +251,23 @@ def fit(others: list[str], seed: int = 42, rounds: int = 200, rate: float = 1.0)
 
 def _notices_of(model: Model, least: float, overlap: float):
     """Texts to findings (doc_id, paragraph, family, probability, shared)."""
-    templates = {f: set().union(*(triples(words_of(n)) for n in ns)) for f, ns in NOTICES.items()}
+    notices = Notices(overlap)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                paragraphs = [words_of(p) for p in (text.as_py() or "").split("\n")]
-                chances = model.probabilities(paragraphs)
-                for i in np.flatnonzero(1 - chances[:, -1] >= least):
-                    best = int(chances[i, :-1].argmax())
-                    own = triples(paragraphs[i])
-                    shared = len(own & templates[model.families[best]]) / max(len(own), 1)
-                    if chances[i, best] >= least and shared >= overlap:
-                        rows.append((doc_id.as_py(), int(i), model.families[best], float(chances[i, best]), shared))
+            places, stretches = [], []
+            for row, text in enumerate(batch.column(1)):
+                for i, words in enumerate(map(words_of, (text.as_py() or "").split("\n"))):
+                    for family, start, stop, share in notices.stretches(words):
+                        places.append((row, i, family, share))
+                        stretches.append(words[start:stop])
+            best: dict[tuple, tuple[float, float]] = {}
+            for (row, i, family, share), chances in zip(places, model.probabilities(stretches) if stretches else ()):
+                chance = float(chances[model.families.index(family)])
+                if chance >= least and chance == chances[:-1].max():
+                    best[row, i, family] = max(best.get((row, i, family), (0.0, 0.0)), (share, chance))
+            rows = [(batch.column(0)[row].as_py(), i, family, chance, share)
+                    for (row, i, family), (share, chance) in best.items()]
             columns = list(zip(*rows)) or [[]] * 5
             kinds = (pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.float64())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
@@ -188,8 +278,9 @@ def _notices_of(model: Model, least: float, overlap: float):
 def scan(docs: DataFrame, max_sample: int = 4000, least: float = 0.5, overlap: float = 0.5, seed: int = 42) -> DataFrame:
     """Licence notices in ``docs`` (doc_id, text): doc_id, paragraph (line number), family, probability, shared.
 
-    ``shared`` is the share of the paragraph's word triples that notices of the family
-    have, at least ``overlap``. The unknown class is fitted on one paragraph of each of at
+    A paragraph has a row for each family it names. ``shared``, at least ``overlap``, is the
+    share of a notice's sentence (in word triples) that stands together in the paragraph, or
+    the share of the paragraph that notices of the family have, whichever is larger. The unknown class is fitted on one paragraph of each of at
     most ``max_sample`` documents, drawn by a seeded hash. Null and empty texts have no
     notices, repeated rows repeat theirs, null ids are kept, other columns are ignored.
     """
