@@ -20,6 +20,8 @@ KEY = r"(?<![A-Za-z0-9_+/=\-])(?=[A-Za-z_+/=\-]*[0-9])[A-Za-z0-9_+/=\-]{16,}"
 #: Words that name a secret, and words that name harmless values of the same looks.
 SECRET_NAMES = r"(?i)token|secret|passw|api.?key|access.?key|private.?key|auth|bearer|credential"
 HARMLESS_NAMES = r"(?i)sha\d*|md5|commit|checksum|digest|uuid|version|example|sample|isbn|phone|card"
+#: A word of nothing but letters, in lower case, between blanks; signs may stand around it.
+WHOLE_WORD = r"(?<!\S)[^\p{L}\p{N}\s]*+([a-z]{3,}+)[^\p{L}\p{N}\s]*+(?!\S)"
 
 FEATURES = ("length", "digits", "capitals", "digit_letter", "letter_digit", "case_changes", "repeats", "vowel_turns",
             "covered", "in_path", "after_secret_name", "after_harmless_name", "assigned", "quoted")
@@ -39,21 +41,29 @@ def candidates(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", F.inline(near)).withColumn("key", F.regexp_extract("word", KEY, 0))
 
 
-def _coverage(found: DataFrame, docs: DataFrame, min_count: int) -> DataFrame:
-    """For each key, the share of its characters in runs of letters that are words of the corpus."""
-    parts = found.select("key").distinct().select(
-        "key", F.explode(F.regexp_extract_all(F.lower("key"), F.lit("([a-z]{3,})"))).alias("part"))
-    words = docs.select(F.explode(F.split(F.lower("text"), r"[^a-z]+")).alias("part")) \
-        .filter(F.char_length("part") >= 3).groupBy("part").agg(F.count("*").alias("n")) \
-        .filter(F.col("n") >= min_count)
+def _coverage(found: DataFrame, docs: DataFrame, min_count: int, min_share: float) -> DataFrame:
+    """For each key, the share of its characters in runs of letters that are words of the corpus.
+
+    Only whole words count, and equal texts count once: else a key in many copies would be its own word.
+    """
+    parts = stored(found.select("key").distinct().select(
+        "key", F.explode(F.regexp_extract_all(F.lower("key"), F.lit("([a-z]{3,})"))).alias("part")), "key_parts")
+    texts = docs.filter(F.col("text").isNotNull()).withColumn("of", F.xxhash64("text"))
+    least = max(min_count, min_share * texts.select("of").distinct().count())
+    whole = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WHOLE_WORD), F.lit(1)))
+    words = texts.select("of", F.explode(whole).alias("part")).join(parts.select("part").distinct(), "part") \
+        .distinct().groupBy("part").agg(F.count("*").alias("n")).filter(F.col("n") >= least)
     return parts.join(words, "part").groupBy("key").agg(
         (F.sum(F.char_length("part")) / F.first(F.char_length("key"))).alias("covered"))
 
 
-def describe(docs: DataFrame, min_count: int = 5) -> DataFrame:
-    """``candidates`` with their ``FEATURES``; a word of the corpus occurs at least ``min_count`` times."""
+def describe(docs: DataFrame, min_count: int = 5, min_share: float = 1e-4) -> DataFrame:
+    """``candidates`` with their ``FEATURES``.
+
+    A word of the corpus is in at least ``min_count`` different texts, and in ``min_share`` of them.
+    """
     found = stored(candidates(docs), "secret_candidates")
-    covered = stored(_coverage(found, docs, min_count), "key_coverage")
+    covered = stored(_coverage(found, docs, min_count, min_share), "key_coverage")
 
     def rate(pattern: str) -> Column:
         return F.regexp_count("key", F.lit(pattern)) / F.col("length")
