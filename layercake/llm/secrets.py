@@ -1,6 +1,6 @@
 """Finding secrets in texts, with a random forest that removes false alarms.
 
-A candidate is a word with a long run of key characters, digits among them. The forest
+A candidate is a long run of key characters, digits among them; a word may have many. The forest
 looks at its length, at how its characters follow one another, at how much of it is
 made of the corpus's own words, at whether it is part of a path, and at the words next
 to it. It learns from labelled findings. Everything runs in Spark's own expressions.
@@ -22,23 +22,42 @@ SECRET_NAMES = r"(?i)token|secret|passw|api.?key|access.?key|private.?key|auth|b
 HARMLESS_NAMES = r"(?i)sha\d*|md5|commit|checksum|digest|uuid|version|example|sample|isbn|phone|card"
 #: A word of nothing but letters, in lower case, between blanks; signs may stand around it.
 WHOLE_WORD = r"(?<!\S)[^\p{L}\p{N}\s]*+([a-z]{3,}+)[^\p{L}\p{N}\s]*+(?!\S)"
+NEAR = 40  # characters of a word on each side of a key that tell what it is
 
 FEATURES = ("length", "digits", "capitals", "digit_letter", "letter_digit", "case_changes", "repeats", "vowel_turns",
             "covered", "in_path", "after_secret_name", "after_harmless_name", "assigned", "quoted")
 
 
+def _keys(word: Column, before: Column) -> Column:
+    """All keys in ``word``, in order: (nth, key, before, word), each with its own surroundings."""
+    def each(gaps: Column) -> Column:
+        def ahead(i: Column) -> Column:
+            return F.right(F.get(gaps, i), F.lit(NEAR))
+
+        def lead(i: Column) -> Column:
+            return F.when(i == 0, F.concat(before, F.lit(" "), ahead(i))).otherwise(ahead(i))
+
+        # In id:secret only a sign parts the second key from the first, so both go by the same name.
+        return F.transform(F.regexp_extract_all(word, F.lit(KEY), F.lit(0)), lambda key, i: F.struct(
+            (i + 1).alias("nth"), key.alias("key"),
+            F.when((i == 0) | ahead(i).rlike("[A-Za-z]"), lead(i)).otherwise(F.concat(lead(i - 1), ahead(i))).alias("before"),
+            F.concat(ahead(i), key, F.left(F.get(gaps, i + 1), F.lit(NEAR))).alias("word")))
+
+    return let(F.split(word, KEY, -1), each)
+
+
 def candidates(docs: DataFrame) -> DataFrame:
-    """Every word of ``docs`` with a candidate: doc_id, position (word number), word, key, before, after.
+    """Every candidate in ``docs``: doc_id, position (word number), nth (in its word), key, before, word.
 
-    ``before`` has the two words ahead, ``after`` the next one.
+    ``before`` is the text ahead of the key: for the first one in a word with the two words
+    ahead, for later ones from the last key on. ``word`` is the key with what adjoins it.
     """
     found = docs.filter(F.col("text").rlike(KEY))  # most texts have none and end here
     words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
     near = let(words, lambda ws: F.filter(F.transform(ws, lambda w, i: F.when(w.rlike(KEY), F.struct(
-        i.alias("position"), w.alias("word"),
-        F.concat_ws(" ", F.get(ws, i - 2), F.get(ws, i - 1)).alias("before"),
-        F.coalesce(F.get(ws, i + 1), F.lit("")).alias("after")))), lambda f: f.isNotNull()))
-    return found.select("doc_id", F.inline(near)).withColumn("key", F.regexp_extract("word", KEY, 0))
+        i.alias("position"), w.alias("whole"),
+        F.concat_ws(" ", F.get(ws, i - 2), F.get(ws, i - 1)).alias("ahead")))), lambda f: f.isNotNull()))
+    return found.select("doc_id", F.inline(near)).select("doc_id", "position", F.inline(_keys(F.col("whole"), F.col("ahead"))))
 
 
 def _coverage(found: DataFrame, docs: DataFrame, min_count: int, min_share: float) -> DataFrame:
@@ -75,9 +94,9 @@ def describe(docs: DataFrame, min_count: int = 5, min_share: float = 1e-4) -> Da
         "case_changes": rate("[a-z](?=[A-Z])|[A-Z](?=[a-z])"), "repeats": rate(r"(.)(?=\1)"),
         "vowel_turns": rate("(?i)[aeiou](?=[b-df-hj-np-tv-z])"),
         "in_path": F.col("word").rlike(r"://|/[^/]+/|\.\w{2,4}$").cast("double"),
-        "after_secret_name": F.concat_ws(" ", "before", "word").rlike(SECRET_NAMES).cast("double"),
-        "after_harmless_name": F.concat_ws(" ", "before", "word").rlike(HARMLESS_NAMES).cast("double"),
-        "assigned": F.concat_ws(" ", "before", "word").rlike(r"[=:]\s*\W*\w[^=:]*$").cast("double"),
+        "after_secret_name": F.concat("before", "key").rlike(SECRET_NAMES).cast("double"),
+        "after_harmless_name": F.concat("before", "key").rlike(HARMLESS_NAMES).cast("double"),
+        "assigned": F.concat("before", "key").rlike(r"[=:]\s*\W*\w[^=:]*$").cast("double"),
         "quoted": F.col("word").rlike("[\"'`]").cast("double"),
     })
 
@@ -99,17 +118,17 @@ def scan(docs: DataFrame, labelled=weak_labels, max_rows: int = 20_000, trees: i
 
     ``labelled`` turns described candidates into labelled findings with the same features;
     the forest is fitted on at most ``max_rows`` of each label, drawn by a seeded hash.
-    Returns doc_id, position, length, masked (the first four characters), probability and
+    Returns doc_id, position (word number), nth (key of that word), length, masked (the first four characters), probability and
     is_secret. Without findings of both labels nothing is removed: probability is null and
     is_secret true. Null and empty texts have no candidates, repeated rows repeat theirs,
     null ids are kept, and other columns are ignored.
     """
     described = stored(describe(docs.select("doc_id", "text")), "described_candidates")
     findings = labelled(described)
-    draw = F.xxhash64(F.lit(seed), "key", "doc_id", "position")
+    draw = F.xxhash64(F.lit(seed), "key", "doc_id", "position", "nth")
     drawn = [findings.filter(F.col("label") == i).orderBy(draw).limit(max_rows) for i in (0, 1)]
     sample = stored(drawn[0].unionByName(drawn[1]).select("label", *FEATURES), "labelled_findings")
-    about = ["doc_id", "position", F.col("length").cast("int").alias("length"),
+    about = ["doc_id", "position", "nth", F.col("length").cast("int").alias("length"),
              F.concat(F.substring("key", 1, 4), F.lit("...")).alias("masked")]
     if sample.select("label").distinct().count() < 2:
         return described.select(*about, F.lit(None).cast("double").alias("probability"), F.lit(True).alias("is_secret"))
