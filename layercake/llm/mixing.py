@@ -2,9 +2,9 @@
 
 Blocks are apportioned to sources by highest quotients (Sainte-Laguë): a source's
 k-th block has priority target / (2k - 1). Only the few blocks near the cut are
-ranked; all earlier ones are certain. A source's quota is shared out to its shards
-by the same rule, in the form of rounding with the source's own divisor. Within a
-shard, documents lie end to end in a seeded order, blocks are taken from a seeded
+ranked; all earlier ones are certain. A source's blocks are spread evenly over its
+shards, laid end to end, so that the shards together take exactly the source's quota. A
+source that is due less than one block gets a part of one. Within a shard, documents lie end to end in a seeded order, blocks are taken from a seeded
 start on, and after the last block the first follows again. So no shard is larger
 than one task handles, and no block is ever listed.
 """
@@ -60,6 +60,34 @@ def block_quotas(targets: DataFrame, blocks_per_source: int, max_block: int) ->
         *targets.columns, "block", (F.col("sure") + F.coalesce("won", F.lit(0))).alias("quota"))
 
 
+def shard_quotas(shards: DataFrame, max_repeats: int) -> DataFrame:
+    """Adds ``take`` (tokens) to one row per shard (source, shard, all, source_size, target, block, quota).
+
+    The shards of a source add up to its quota, or to its target if that is below one
+    block, but never to more than ``max_repeats`` times its size; nor does any shard.
+    """
+    source = Window.partitionBy("source")
+    so_far = source.orderBy("shard").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    due = F.when(F.col("target") < F.col("block"), F.round("target")).otherwise(F.col("quota") * F.col("block"))
+
+    def up_to(place):
+        blocks = F.round(F.ceil(F.col("due") / F.col("block")) * (place / F.col("source_size")))
+        return F.least(blocks * F.col("block"), F.col("due"))
+
+    placed = shards.filter(F.col("all") > 0).withColumn("due", F.least(due, F.col("source_size") * max_repeats).cast("long")) \
+        .withColumn("end", F.sum("all").over(so_far)).withColumn("most", F.col("all") * max_repeats) \
+        .withColumn("blocks", F.least(up_to(F.col("end")) - up_to(F.col("end") - F.col("all")), F.col("most")).cast("long"))
+    # What a small shard can't take goes to the room that is left in all shards of the source.
+    placed = placed.withColumn("room", F.col("most") - F.col("blocks")).withColumn("rooms", F.sum("room").over(so_far)) \
+        .withColumn("lack", F.col("due") - F.sum("blocks").over(source)).withColumn("all_rooms", F.sum("room").over(source))
+
+    def filled(room):
+        return F.when(F.col("lack") > 0, F.round(F.col("lack") * (room / F.col("all_rooms")))).otherwise(0)
+
+    more = filled(F.col("rooms")) - filled(F.col("rooms") - F.col("room"))
+    return placed.select(*shards.columns, (F.col("blocks") + more).cast("long").alias("take"))
+
+
 def mix(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, seed: int = 42, blocks_per_source: int = 10_000,
         max_block: int = 256, shard_words: int = 100_000) -> DataFrame:
     """How much of each document of ``docs`` (doc_id, text, source) a mix by ``weights`` takes.
@@ -82,18 +110,24 @@ def mix(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, seed: int = 4
 
     of_source = quotas.select(F.col("source").alias("quota_of"), "source_size", "target", "block", "quota")
     shards = F.greatest(F.ceil(F.col("source_size") / shard_words), F.lit(1))
+
+    def dealt(df):
+        return df.join(of_source, F.col("source").eqNullSafe(F.col("quota_of"))).drop("quota_of") \
+            .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id")).withColumn("shard", F.pmod("draw", shards))
+
+    about = ["source", "shard", "source_size", "target", "block", "quota"]
+    takes = stored(shard_quotas(dealt(sized.select("doc_id", "source", "size")).groupBy(*about).agg(
+        F.sum("size").alias("all")), max_repeats), "shard_quotas") \
+        .select(F.col("source").alias("take_of"), F.col("shard").alias("take_at"), "all", "take")
     shard = Window.partitionBy("source", "shard")
     before = shard.orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    placed = sized.join(of_source, F.col("source").eqNullSafe(F.col("quota_of"))).drop("quota_of") \
-        .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id")).withColumn("shard", F.pmod("draw", shards)) \
-        .withColumn("at", F.coalesce(F.sum("size").over(before), F.lit(0))) \
-        .withColumn("all", F.sum("size").over(shard))
+    placed = dealt(sized).withColumn("at", F.coalesce(F.sum("size").over(before), F.lit(0))) \
+        .join(takes, F.col("source").eqNullSafe(F.col("take_of")) & (F.col("shard") == F.col("take_at")), "left") \
+        .withColumns({"all": F.coalesce("all", F.lit(0)), "take": F.coalesce("take", F.lit(0))})
 
     size, at, total, block = (F.col(c) for c in ("size", "at", "all", "block"))
-    blocks = F.least(F.round(F.col("quota") * total / F.col("source_size")), F.floor(total * max_repeats / block))
     first = F.pmod(F.xxhash64(F.lit(seed), "source", "shard"), F.ceil(total / block)) * block
-    placed = placed.withColumn("take", F.when(total > 0, blocks * block).otherwise(0).cast("long")) \
-        .withColumn("copies", F.when(size > 0, F.floor(F.col("take") / total)).otherwise(0).cast("int")) \
+    placed = placed.withColumn("copies", F.when(size > 0, F.floor(F.col("take") / total)).otherwise(0).cast("int")) \
         .withColumn("more", F.when(total > 0, F.col("take") % total).otherwise(0)) \
         .withColumn("start", F.when(total > 0, first).otherwise(0))
 
