@@ -18,11 +18,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from layercake.llm.tables import documents, sample
+from layercake.llm.tables import documents, stored
 
 # The tasks' functions travel with the job, so that workers need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -175,17 +175,27 @@ def _labelled(model: Model, chain: int, group: int, text_at: int, kept: list[int
     return run
 
 
-def train(docs: DataFrame, max_docs: int = 4000, window: int = 50, seed: int = 42) -> Model | None:
-    """A model from a sample of ``docs`` (doc_id, text, lang): ``window`` words each of at most ``max_docs``.
+def train(docs: DataFrame, max_docs: int = 4000, window: int = 50, seed: int = 42, least: int = 50) -> Model | None:
+    """A model from a sample of ``docs`` (doc_id, text, lang): ``window`` words of each sampled document.
 
-    The sample is drawn by a seeded hash from all rows that have a language and a text;
-    None if there are none. Each document's words start at a place that depends on the seed.
+    Every language in ``docs`` is learned, however rare: ``max_docs`` are shared out evenly, and
+    each language gets ``least`` documents at least, or all that it has. They are drawn by a
+    seeded hash from all rows that have a language and a text; None if there are none. Each
+    document's words start at a place that depends on the seed.
     """
     words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    known = docs.select("doc_id", "text", "lang").filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    known = docs.select("doc_id", "text", "lang").filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")) \
+        .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
+    draws = stored(known.select("lang", "draw"), "language_draws")
+    # Up to 1000 rows of a group are picked out before the shuffle, so a common language is no burden.
+    each = min(max(max_docs // max(draws.select("lang").distinct().count(), 1), least), 1000)
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    last = stored(draws.withColumn("nth", nth).filter(F.col("nth") <= each).groupBy("lang").agg(
+        F.max("draw").alias("last")), "last_draws")
     first = F.pmod("draw", F.greatest(F.size("words") - window, F.lit(0)) + 1) + 1
-    drawn = sample(known, max_docs, seed).select("lang", "draw", words.alias("words")) \
-        .select("lang", "draw", F.slice("words", first.cast("int"), window).alias("words"))
+    drawn = known.join(last, "lang").filter(F.col("draw") <= F.col("last")).select("lang", "draw", words.alias("words")) \
+        .select("lang", "draw", F.slice("words", first.cast("int"), window).alias("words")) \
+        .dropDuplicates(["lang", "draw"])  # equal rows have equal hashes
     rows = sorted(drawn.collect(), key=lambda r: (r["draw"], r["lang"]))  # the fit depends on their order
     samples = [(r["lang"], r["words"]) for r in rows if r["words"]]
     return fit(samples) if samples else None
