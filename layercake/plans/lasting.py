@@ -22,6 +22,7 @@ from layercake.plans.medallion import PUBLISHED, RAW_COLUMNS, VIEW_INPUTS, WITHH
 from layercake.storage import Warehouse, read_log
 
 LOG_SCHEMA = "run int, month string, layer string, table_name string, status string, path string"
+MONTH_SCHEMA = "run int, month string, entity string, row_count bigint, content string, path string"
 REPORT_SCHEMA = "layer string, table_name string, status string, published_month string, row_count bigint"
 
 
@@ -79,30 +80,49 @@ def backfill(spark: SparkSession, records: dict[str, DataFrame], root: str) -> D
     """Replay the refresh month by month (UTC, by ``fetched_at``) into the warehouse at ``root``.
 
     Each month's run starts from the current rows that the month before left, so every
-    record is read once. A later call goes on with the last month in the log, whose rows
-    may have grown, or with the one that stopped half way. Rows that turn up for months
-    before that one are not looked at again. Without any rows there is one run.
+    record is read into the tables once. A later call compares each month's rows with those
+    that its last run had, by number and checksum, and goes on from the earliest month that
+    is new, has changed or was not finished. Without any rows there is one run.
     """
     wh = LastingWarehouse(spark, root)
     month_of = F.date_format(utc_day("fetched_at"), "yyyy-MM").alias("month")
-    found = run_concurrently(lambda df: df.select(month_of).distinct().collect(), list(records.values()))
-    months = sorted({r.month for rows in found for r in rows})
-    done = sorted(r.month for r in wh.log().filter(F.col("month").isNotNull()).select("month").distinct().collect())
+
+    def content(entity: str) -> dict[tuple[str, str], tuple[int, str]]:
+        checksum = F.sum(F.xxhash64(*RAW_COLUMNS[entity]).cast("decimal(38,0)")).cast("string")
+        return {(r.month, entity): (r.row_count, r.content) for r in records[entity].groupBy(month_of).agg(
+            F.count("*").alias("row_count"), checksum.alias("content")).collect()}
+
+    found = {k: v for part in run_concurrently(content, list(records)) for k, v in part.items()}
+    months = sorted({month for month, _ in found})
+    log = read_log(spark, f"{wh.root}/_months", MONTH_SCHEMA).orderBy("run").collect()  # a row per run and entity
+    done = {(r.month, r.entity): r for r in log}
     if not months:
         wh.refresh(records)
+    settled, last = 0, 0
     for month in months:
-        if done and month < done[-1]:
-            continue
-        earlier = [m for m in done if m < month]
+        past = [done.get((month, e)) for e in records]
+        # A run that is older than that of an earlier month lacks what came in late for that month.
+        if any(r is None or r.run <= last or (r.row_count, r.content) != found.get((month, e), (0, None))
+               for e, r in zip(records, past)):
+            break
+        settled, last = settled + 1, past[0].run
+    paths = {k: r.path for k, r in done.items()}
+    for i, month in enumerate(months[settled:], settled):
         start, end = _month_span(month)
+        # The month before, and a later one whose own records are no longer there.
+        earlier = {*months[max(i - 1, 0):i], *sorted({m for m, _ in paths if m < month})[-1:]}
+        state = Warehouse(f"{wh.root}/current/{month}-{uuid.uuid4().hex}")
 
         def current(entity: str) -> DataFrame:
             rows = records[entity].select(*RAW_COLUMNS[entity]).filter(
                 (F.col("fetched_at") >= utc_instant(start)) & (F.col("fetched_at") < utc_instant(end)))
-            if earlier:
-                rows = rows.unionByName(Warehouse(f"{wh.root}/current/{earlier[-1]}").read(spark, "raw", entity))
-            return Warehouse(f"{wh.root}/current/{month}").write(current_rows(rows), "raw", entity)
+            for m in earlier:
+                rows = rows.unionByName(spark.read.parquet(paths[m, entity]))
+            return state.write(current_rows(rows), "raw", entity)
 
         wh.refresh(dict(zip(records, run_concurrently(current, list(records)))), month)
-        done.append(month)
+        number = wh.log().agg(F.max("run")).first()[0]
+        paths |= {(month, e): state.path("raw", e) for e in records}
+        spark.createDataFrame([(number, month, e, *found.get((month, e), (0, None)), paths[month, e]) for e in records],
+                              MONTH_SCHEMA).coalesce(1).write.mode("append").parquet(f"{wh.root}/_months")
     return wh.report()

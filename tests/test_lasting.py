@@ -34,6 +34,20 @@ def test_backfill_ends_where_a_full_refresh_does(spark, odd, tmp_path):
     assert rows_of(backfill(spark, records, str(tmp_path))) == rows_of(spark.createDataFrame(last))
 
 
+def test_backfill_takes_in_rows_that_arrive_late(spark, odd, tmp_path):
+    records = {e: df.filter(F.col("fetched_at") < utc_instant(dt.datetime(2026, 3, 1, tzinfo=UTC)))
+               for e, df in _records(spark, odd).items()}
+    months = records["location"].select(F.date_format("fetched_at", "yyyy-MM")).distinct().count()
+    before = {r.table_name: r.row_count for r in backfill(spark, records, str(tmp_path)).collect()}
+    # A location made up for the test, fetched in the first month but seen only now.
+    late = records["location"].orderBy("fetched_at").limit(1) \
+        .withColumn("id", F.lit(987654).cast(records["location"].schema["id"].dataType))
+    after = {r.table_name: r.row_count for r in backfill(
+        spark, records | {"location": records["location"].unionByName(late)}, str(tmp_path)).collect()}
+    assert months > 1 and after["dim_location"] == before["dim_location"] + 1
+    assert LastingWarehouse(spark, str(tmp_path)).open()["dim_location"].filter("id = 987654").count() == 1
+
+
 def test_failed_table_keeps_its_content(spark, odd, tmp_path):
     records = {e: df.filter(F.col("fetched_at") < utc_instant(dt.datetime(2026, 3, 1, tzinfo=UTC)))
                for e, df in _records(spark, odd).items()}
