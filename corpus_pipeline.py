@@ -44,11 +44,14 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: that with the smallest doc_id.
 
-    Equal rows count as one. Documents without a doc_id stay.
+    Equal rows count as one. Documents without a doc_id stay, and so does a text that is no
+    copy, if another row with its doc_id is one.
     """
     found = simhash.near_duplicates(docs)
-    copies = found.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    copies = found.filter(F.col("doc_id") != F.col("component_id")).select(
+        F.col("doc_id").alias("copy_id"), F.col("text_hash").alias("copy_hash")).distinct()
+    is_copy = (F.col("doc_id") == F.col("copy_id")) & (simhash.text_hash(F.col("text")) == F.col("copy_hash"))
+    return docs.join(copies, is_copy, "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layercake.llm.components import components
@@ -51,7 +51,7 @@ def _simhashes(shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = pa.array([simhash(t.as_py(), shingle) for t in batch.column(1)], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), prints], names=["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), prints, batch.column(2)], names=["doc_id", "print", "text_hash"])
     return run
 
 
@@ -142,20 +142,25 @@ def _meetings(prints: DataFrame, radius: int, tile_rows: int) -> DataFrame:
     return whole.unionByName(split)
 
 
+def text_hash(text: Column) -> Column:
+    return F.xxhash64(text.cast("string"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, tile_rows: int = 1024) -> DataFrame:
     """SimHash and group of every document of ``docs`` (doc_id, text).
 
     Words are split at blanks, with A-Z in lower case; a shingle is ``shingle`` words, or
     all words of a shorter text. Documents are linked if their 64 bits differ in at most
     ``radius``; a group is all that links reach. Returns doc_id, fingerprint (16
-    hexadecimal digits) and component_id, the smallest doc_id of the group.
+    hexadecimal digits), component_id, the smallest doc_id of the group, and ``text_hash``,
+    which tells apart rows that share a doc_id.
 
     Null, empty and blank texts have fingerprint zero and are linked like others. Every
     row is a document, also if rows share a doc_id. Null ids are never a group's smallest,
     unless it has no others. Other columns are ignored; an empty table gives an empty result.
     """
-    prints = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-                    .mapInArrow(_simhashes(shingle), "doc_id long, print long"), "simhashes")
+    prints = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), text_hash(F.col("text")).alias("text_hash"))
+                    .mapInArrow(_simhashes(shingle), "doc_id long, print long, text_hash long"), "simhashes")
     distinct = stored(prints.groupBy("print").agg(F.min("doc_id").alias("smallest")), "distinct_simhashes")
     links = _meetings(distinct, radius, tile_rows).repartition("task").sortWithinPartitions("task") \
         .mapInArrow(_stars_of_tasks(radius), "a long, b long")
@@ -165,9 +170,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, tile_row
     of_print = stored(distinct.join(groups, distinct["print"] == groups["id"], "left").join(first, "component", "left")
                       .select("print", F.coalesce("component_id", "smallest").alias("component_id")), "simhash_groups")
     return prints.join(of_print, "print").select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id", "text_hash")
 
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """SimHash over three-word shingles, and the group linked at two differing bits, of every document."""
-    return near_duplicates(documents(spark, source_dir))
+    return near_duplicates(documents(spark, source_dir)).drop("text_hash")
