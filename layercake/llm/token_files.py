@@ -117,7 +117,7 @@ def _write_part(tokenizer_path: str, folder_path: str, end_id: int, max_words: i
     return run
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 2, max_words: int = 300_000,
+def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 2, max_words: int = 800_000,
                  batch_chars: int = 1 << 20) -> DataFrame:
     """Write the token ids of ``docs`` (doc_id, text), in ascending doc_id order, to files in ``folder``.
 

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from layercake.llm import token_files, vocabulary
+from layercake.llm import alignment, token_files, vocabulary
 
 TEXTS = ["", None, " ", "one", "  a  b\n\nc ", "é́ 漢字 \x1c a \x85 b", "'s it's 's", "a<|endoftext|> b <|endoftext|>", "a ▁ b",
          "over the green hills " * 40, "nospaces" * 50, "a   b\tc  \n d", "ab\x00 z", "over the green hills " * 40]
@@ -59,3 +59,42 @@ def test_words_give_the_ids_of_whole_texts(byte_path):
         for text, ids in zip(texts, whole):
             split = [w for part in vocabulary.parts(text, 40) for w in vocabulary.CUT.split(part)]
             assert b"".join(words(split)) == ids.tobytes()
+
+
+def _ranges(tokens: list[bytes]):
+    ends = np.cumsum([len(t) for t in tokens]).tolist()
+    return [(e - len(t), e) for t, e in zip(tokens, ends)]
+
+
+@pytest.mark.parametrize("common, batch_chars", [(1 << 16, 1 << 19), (3, 25)])
+def test_alignment_matches_all_pairs_of_ranges(spark, byte_path, common, batch_chars):
+    from sentencepiece import SentencePieceProcessor
+
+    piece_path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    a, b = vocabulary.ByteVocabulary(byte_path, plain_specials=True), SentencePieceProcessor(model_file=piece_path)
+    pieces = vocabulary.PieceVocabulary(piece_path).bytes
+    rows = [(i, t, "own") for i, t in enumerate(TEXTS)] + [(None, "no id", None), (3, "one", None)]
+    want, total, linked = [], Counter(), []
+    for i, text, _ in rows:
+        left = a.texts([" " + text])[0].tolist() if text else []
+        right = b.encode(text) if text else []
+        if b"".join(a.bytes[x] for x in left) != b"".join(pieces[x] for x in right):
+            left = right = []
+        one, two = _ranges([a.bytes[x] for x in left]), _ranges([pieces[x] for x in right])
+        links = [(x, y) for x, (s, e) in zip(left, one) for y, (t, f) in zip(right, two) if s < f and t < e]
+        ends = sorted({e for _, e in one} & {e for _, e in two})
+        groups = [(",".join(str(x) for x, (s, e) in zip(left, one) if lo <= s and e <= hi) + "|"
+                   + ",".join(str(x) for x, (s, e) in zip(right, two) if lo <= s and e <= hi)) for lo, hi in zip([0, *ends], ends)]
+        total.update(links)
+        linked.append(links)
+        want.append((i, len(left), len(right), len(groups), ";".join(groups), len(links)))
+    most = {}
+    for (_, y), n in total.items():
+        most[y] = max(n, most.get(y, 0))
+    want = [(*w, sum(total[p] == most[p[1]] for p in links), sum(total[p] for p in links)) for w, links in zip(want, linked)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, links string")
+    aligned = alignment.align(docs, byte_path, piece_path, batch_chars=batch_chars).checkpoint()
+    got = alignment.with_pair_counts(aligned, common).select(
+        "doc_id", "n_a", "n_b", "n_groups", "groups", "n_links", "n_best", "count_sum").collect()
+    assert Counter(map(tuple, got)) == Counter(want)
+    assert alignment.with_pair_counts(alignment.align(docs.limit(0), byte_path, piece_path)).count() == 0
