@@ -9,6 +9,7 @@ that take a ``root`` keep them there instead, and go on from what an earlier run
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from layercake.operators import (
     bridges, chains, current, dimensions, feed, history, pages, quality, repair, reports, separation, views)
 from layercake.parallel import run_concurrently
 from layercake.plans import incremental, medallion
+from layercake.plans.buckets import CharacterBuckets
 from layercake.plans.lasting import LastingWarehouse, backfill
 from layercake.sources import csv as csv_io
 from layercake.sources import landing
@@ -611,42 +613,48 @@ def character_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- the gate's checks one by one, and primary keys -------------------------------------------
 
-def _gates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality_gate(spark, source_dir)
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _count_per_table(spark: SparkSession, source_dir: str, name: str, rows: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    return _union([rows(read_records(spark, source_dir, e)).agg(F.count(F.lit(1)).alias(name)).select(
+        F.lit(RECORD_TABLES[e]).alias("table_name"), name) for e in ENTITIES])
 
 
 def qc_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per raw record table; a table passes when it has any."""
-    return _gates(spark, source_dir).select("table_name", "row_count", (F.col("row_count") > 0).alias("passed"))
+    return _count_per_table(spark, source_dir, "row_count", lambda t: t).withColumn("passed", F.col("row_count") > 0)
 
 
 def qc_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Id values seen more than once per raw record table (NULL ids are one group)."""
-    return _gates(spark, source_dir).select("table_name", "duplicate_keys",
-                                            (F.col("duplicate_keys") == 0).alias("passed"))
+    return quality_gate(spark, source_dir).select("table_name", "duplicate_keys", (F.col("duplicate_keys") == 0).alias("passed"))
 
 
 def qc_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows with a NULL id per raw record table."""
-    return _gates(spark, source_dir).select("table_name", "null_keys", (F.col("null_keys") == 0).alias("passed"))
+    """Rows with a NULL id per raw record table; the scan skips files and row groups without any."""
+    return _count_per_table(spark, source_dir, "null_keys", lambda t: t.filter(F.col("id").isNull())) \
+        .withColumn("passed", F.col("null_keys") == 0)
 
 
 def primary_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key groups that break the primary key of each silver table (repeated or NULL)."""
-    s = Silver(spark, source_dir)
-    tables = [("dim_character", s.dim_character(), ["id"]), ("dim_episode", s.dim_episode(), ["id"]),
-              ("dim_location", s.dim_location(), ["id"]),
-              ("bridge_episode_character", bridges.listed_links(
-                  current.current_rows(read_records(spark, source_dir, "episode")), "id",
-                  bridges.url_list_ids("characters", "episode characters"), "episode_id"), ["episode_id", "character_id"]),
-              ("bridge_location_character", bridges.listed_links(
-                  current.current_rows(read_records(spark, source_dir, "location")), "id",
-                  bridges.url_list_ids("residents", "location residents"), "location_id"), ["location_id", "character_id"])]
-    parts = [quality.key_report(df.select(*keys), name, keys) for name, df, keys in tables]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    def ids(entity: str) -> DataFrame:
+        rows = _current(spark, source_dir, entity, ["id", "fetched_at"])
+        return rows.select(ids_fn.strict_int("id", f"dim_{entity}.id").alias("id"))
+
+    def links(entity: str, urls: str, key: str) -> DataFrame:
+        rows = _current(spark, source_dir, entity, ["id", urls, "fetched_at"])
+        return bridges.listed_links(rows, "id", bridges.url_list_ids(urls, f"{entity} {urls}"), key)
+
+    return _union([
+        *(quality.key_report(ids(e), f"dim_{e}", ["id"]) for e in ENTITIES),
+        quality.key_report(links("episode", "characters", "episode_id"), "bridge_episode_character", ["episode_id", "character_id"]),
+        quality.key_report(links("location", "residents", "location_id"), "bridge_location_character", ["location_id", "character_id"])])
 
 
 # --- CSV hop from landed pages, table refresh and view publishing -----------------------------
@@ -681,14 +689,38 @@ def bronze_csv_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint, status string")
 
 
-def table_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replace the three bronze tables and five silver tables; status per table."""
-    wh = Warehouse.for_run(spark, "table_full_refresh")
-    run = medallion.MedallionRefresh(spark, _all_records(spark, source_dir), wh)
-    run.run_silver()
+def table_full_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the three bronze tables and five silver tables of the warehouse at ``root``; status per table.
+
+    A table that fails its checks keeps what it held before, and any later session can open all of them.
+    """
+    lasting = LastingWarehouse(spark, root or new_run_root(spark, "table_full_refresh"))
+    run = lasting.refresh(_all_records(spark, source_dir))
+    lasting.open()
     return run.status()
 
 
+def view_publish(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the gold views over the silver tables kept at ``root``; status per view.
+
+    The tables are built from the records first if there are none yet.
+    """
+    lasting = LastingWarehouse(spark, root or new_run_root(spark, "view_publish"))
+    if lasting.log().isEmpty():
+        lasting.refresh(_all_records(spark, source_dir))
+    return lasting.publish_views()
+
+
+def appearances_by_bucket(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Lay the silver tables out by character id in the session's catalog; the appearances view over them."""
+    s = Silver(spark, source_dir)
+    tables = CharacterBuckets(spark, root or new_run_root(spark, "appearances_by_bucket"))
+    tables.save({"dim_character": s.dim_character(), "bridge_episode_character": s.bridge_episode_character(),
+                 "bridge_location_character": s.bridge_location_character()})
+    found = tables.open()
+    return views.character_episode_view(found["dim_character"], found["bridge_episode_character"], s.dim_episode())
+
+
 # --- the scalar rules applied to the tables ---------------------------------------------------
 
 def _lists(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,13 +8,15 @@ a schema read cannot tell from a JSON null, comes from ``json_object_keys``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layercake.functions.dates import try_parse_long_date
-from layercake.functions.ids import INT_MAX, INT_MIN, digits_only, id_list_encode, url_ids
+from layercake.functions.ids import INT_MAX, INT_MIN, digits_only, id_list_encode, strict_int, url_ids, url_segment
 from layercake.functions.json import is_usable_json, json_field_kind, results_array
-from layercake.functions.text import empty_to_null, over_limit
+from layercake.functions.text import empty_to_null, fit_varchar, over_limit
 from layercake.model import BRONZE_LIMITS, ENTITIES, KEPT_FIELDS, LIST_FIELD
 
 TEXT_FIELDS = {
@@ -56,37 +58,40 @@ def flatten(scan: DataFrame, entity: str) -> DataFrame:
                        url_ids(F.col(f"r.{LIST_FIELD[entity]}")).alias("char_ids"))
 
 
-def required_missing(record: Column, field: Column) -> Column:
-    """True when ``field`` is absent from the record; a list field that is JSON null also counts."""
-    absent = ~F.coalesce(F.array_contains(F.json_object_keys(record), field), F.lit(False))
-    null_list = F.lit(False)
-    for list_field in sorted(set(LIST_FIELD.values())):
-        null_list = F.when(field == F.lit(list_field),
-                           F.get_json_object(record, f"$.{list_field}").isNull()).otherwise(null_list)
-    return absent | null_list
+def _missing_fields(record: Column, entity: str) -> Column:
+    """The required fields that a record lacks; a list that is JSON null counts as lacking."""
+    required = F.array(*(F.lit(f) for f in KEPT_FIELDS[entity]))
+    absent = F.coalesce(F.array_except(required, F.json_object_keys(record)), required)
+    if entity not in LIST_FIELD:
+        return absent
+    name = LIST_FIELD[entity]
+    null_list = F.when(F.get_json_object(record, f"$.{name}").isNull(), F.array(F.lit(name))).otherwise(F.array())
+    return F.array_union(absent, null_list)
 
 
-def _required_grid(spark: SparkSession) -> DataFrame:
-    rows = [(e, f) for e in ENTITIES for f in KEPT_FIELDS[e]]
-    return spark.createDataFrame(rows, "endpoint string, field string")
+def _per_endpoint(of_entity: Callable[[str], Column]) -> Column:
+    """``of_entity(e)`` for the endpoint of each row."""
+    out = None
+    for e in ENTITIES:
+        at = F.col("endpoint") == F.lit(e)
+        out = F.when(at, of_entity(e)) if out is None else out.when(at, of_entity(e))
+    return out
 
 
 def required_fields_check(scan: DataFrame) -> DataFrame:
     """Per endpoint and required field: records missing it, and all records of the endpoint.
 
-    Each record is checked against its endpoint's fields (a join with the
-    16-row field list), then counted per (endpoint, field); fields of an
-    endpoint without records still get a row with zeros.
+    Each record's keys are read once; all counts come from one aggregation that combines in
+    every task, so no record is shuffled. Fields of an endpoint without records get zeros.
     """
-    grid = _required_grid(scan.sparkSession)
-    checked = scan.join(grid, "endpoint").select(
-        "endpoint", "field",
-        required_missing(F.col("record"), F.col("field")).alias("miss"))
-    counts = checked.groupBy("endpoint", "field").agg(
-        F.count_if("miss").alias("missing"), F.count(F.lit(1)).alias("records"))
-    return grid.join(counts, ["endpoint", "field"], "left").select(
-        "endpoint", "field", F.coalesce("missing", F.lit(0)).cast("bigint").alias("missing"),
-        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"))
+    fields = [(e, f) for e in ENTITIES for f in KEPT_FIELDS[e]]
+    checked = scan.select("endpoint", _per_endpoint(lambda e: _missing_fields(F.col("record"), e)).alias("missing"))
+    counts = checked.agg(
+        *(F.count_if(F.col("endpoint") == e).alias(e) for e in ENTITIES),
+        *(F.count_if((F.col("endpoint") == e) & F.array_contains("missing", f)).alias(f"{e}.{f}") for e, f in fields))
+    return counts.select(F.inline(F.array(*(F.struct(
+        F.lit(e).alias("endpoint"), F.lit(f).alias("field"), F.col(f"`{e}.{f}`").alias("missing"), F.col(e).alias("records"))
+        for e, f in fields))))
 
 
 def landing_schema_drift(scan: DataFrame) -> DataFrame:
@@ -172,15 +177,33 @@ def character_quarantine(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_tagged(tag_characters(scan), ["response_id", "position"])
 
 
+def _unfit(record: Column, entity: str) -> Column:
+    """True if a record lacks a required key or the bronze table can't hold it."""
+    is_text = {**dict.fromkeys(TEXT_FIELDS[entity], "string"), "id": "variant"}
+    if entity in LIST_FIELD:
+        is_text[LIST_FIELD[entity]] = "array<variant>"
+    fields = F.from_json(record, ", ".join(f"`{n}` {t}" for n, t in is_text.items()))
+    failures = [F.size(_missing_fields(record, entity)) > 0]
+    failures += [over_limit(fields[name], n) for name, n in BRONZE_LIMITS[entity].items()]
+    if entity in LIST_FIELD:
+        # Characters keep their id as text; the others need a 32-bit integer, which may be written as text.
+        kind, as_text = F.schema_of_variant(fields["id"]), F.try_variant_get(fields["id"], "$", "string")
+        integer = kind.isin("BIGINT", "STRING") & as_text.rlike(r"^-?[0-9]+\z") & as_text.try_cast("int").isNotNull()
+        failures.append((kind != "VOID") & ~F.coalesce(integer, F.lit(False)))
+        urls = fields[LIST_FIELD[entity]]
+        failures.append(urls.isNull() | F.exists(urls, lambda u: F.coalesce(
+            (F.schema_of_variant(u) != "STRING") | url_segment(F.try_variant_get(u, "$", "string")).isNull(), F.lit(True))))
+    out = F.lit(False)
+    for failed in failures:
+        out = out | F.coalesce(failed, F.lit(False))
+    return out
+
+
 def record_failures(scan: DataFrame) -> DataFrame:
-    """Per endpoint: records and records lacking a required key (or with a NULL list)."""
-    grid = _required_grid(scan.sparkSession)
-    checked = scan.join(grid, "endpoint").select(
-        "endpoint", "response_id", "position",
-        required_missing(F.col("record"), F.col("field")).alias("miss"))
-    per_record = checked.groupBy("endpoint", "response_id", "position").agg(F.max("miss").alias("failing"))
-    return per_record.groupBy("endpoint").agg(
-        F.count(F.lit(1)).alias("records"), F.count_if("failing").alias("failing_records"))
+    """Per endpoint: records, and those that the endpoint's bronze table must refuse."""
+    return scan.groupBy("endpoint").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(_per_endpoint(lambda e: _unfit(F.col("record"), e))).alias("failing_records"))
 
 
 def landing_load_status(scan: DataFrame) -> DataFrame:
@@ -197,12 +220,13 @@ def landing_load_status(scan: DataFrame) -> DataFrame:
 
 
 def bronze_from_pages(flat: DataFrame, entity: str) -> DataFrame:
-    """Bronze rows from flattened page records: '' as NULL, id lists as list text."""
-    text = [empty_to_null(c).alias(c) for c in TEXT_FIELDS[entity]]
+    """Bronze rows from flattened page records that fit: '' as NULL, text limits enforced, id lists as list text."""
+    limits = BRONZE_LIMITS[entity]
+    text = [(fit_varchar(empty_to_null(c), limits[c], f"bronze {entity}.{c}") if c in limits else empty_to_null(c)).alias(c)
+            for c in TEXT_FIELDS[entity]]
     if entity == "character":
         return flat.select(F.col("id"), *text)
-    lists = id_list_encode(F.transform("char_ids", lambda x: F.coalesce(x, F.lit("None"))))
-    return flat.select(F.col("id").try_cast("int").alias("id"), *text, lists.alias("char_ids"))
+    return flat.select(strict_int("id", f"bronze {entity}.id").alias("id"), *text, id_list_encode("char_ids").alias("char_ids"))
 
 
 def page_csv_rows(scan: DataFrame, entity: str) -> DataFrame:
@@ -343,9 +367,27 @@ FROM g LEFT JOIN (SELECT endpoint, field, count(*) FILTER (WHERE miss) AS missin
                   FROM m GROUP BY endpoint, field) c ON g.endpoint = c.endpoint AND g.field = c.field
 """
 
-LANDING_TO_BRONZE_SQL = _SCAN + ", " + _GRID + ", " + _MISSES + """
-, r AS (SELECT endpoint, response_id, position, bool_or(miss) AS failing FROM m
-        GROUP BY endpoint, response_id, position),
+_UNFIT_LIST = """json_type(record, '$.{name}') IS DISTINCT FROM 'ARRAY'
+              OR len(list_filter(CAST(json_extract(record, '$.{name}') AS JSON[]), lambda u:
+                     coalesce(json_type(u), 'NULL') <> 'VARCHAR' OR len(string_split(json_extract_string(u, '$'), '/')) < 6)) > 0
+              OR (coalesce(json_type(record, '$.id'), 'NULL') <> 'NULL'
+                  AND NOT coalesce(json_type(record, '$.id') IN ('BIGINT', 'UBIGINT', 'VARCHAR')
+                                   AND regexp_full_match(json_extract_string(record, '$.id'), '-?[0-9]+')
+                                   AND TRY_CAST(json_extract_string(record, '$.id') AS INTEGER) IS NOT NULL, false))"""
+
+
+def _too_long(field: str, limit: int) -> str:
+    return f"coalesce(length(rtrim(json_extract_string(record, '$.{field}'), ' ')) > {limit}, false)"
+
+
+LANDING_TO_BRONZE_SQL = _SCAN + ", " + _GRID + ", " + _MISSES + f"""
+, k AS (SELECT endpoint, response_id, position, bool_or(miss) AS miss FROM m GROUP BY endpoint, response_id, position),
+r AS (SELECT s.endpoint, k.miss OR CASE s.endpoint
+             WHEN 'character' THEN {_too_long("name", 40)} OR {_too_long("gender", 10)} OR {_too_long("image", 100)}
+             WHEN 'episode' THEN {_too_long("name", 50)} OR {_too_long("air_date", 20)} OR {_too_long("episode", 20)}
+              OR {_UNFIT_LIST.format(name="characters")}
+             ELSE {_UNFIT_LIST.format(name="residents")} END AS failing
+      FROM s JOIN k USING (endpoint, response_id, position)),
 e(endpoint) AS (VALUES ('character'), ('episode'), ('location')),
 c AS (SELECT e.endpoint, CAST(count(r.endpoint) AS BIGINT) AS records,
              CAST(count(*) FILTER (WHERE r.failing) AS BIGINT) AS failing_records

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from layercake.functions.text import over_limit
@@ -39,13 +39,29 @@ def gate_report(df: DataFrame, table_name: str, key: str = "id") -> DataFrame:
                          verdict.alias("verdict"))
 
 
-def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Key value groups that break a (composite) primary key: repeated or with a NULL part."""
-    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("occurrences"))
-    any_null = F.lit(False)
-    for k in keys:
-        any_null = any_null | F.col(k).isNull()
-    return counted.filter((F.col("occurrences") > 1) | any_null)
+def observed(df: DataFrame, key: str, limits: Mapping[str, int]) -> tuple[DataFrame, Observation]:
+    """``df``, which counts rows, NULL keys and over-long values while it is written, and the counts."""
+    counts = Observation()
+    over = [F.count_if(over_limit(c, n)).alias(c) for c, n in limits.items()]
+    return df.observe(counts, F.count(F.lit(1)).alias("row_count"), F.count_if(F.col(key).isNull()).alias("null_keys"),
+                      F.struct(*over).alias("over_limit") if over else F.lit(None).alias("over_limit")), counts
+
+
+def repeated_keys(df: DataFrame, key: str) -> int:
+    """Key values seen more than once; NULL is one group."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").count()
+
+
+def first_failure(counts: Mapping, repeated: int) -> str | None:
+    """The first check that a table fails: no rows, then repeated keys, NULL keys and over-long values."""
+    if not counts["row_count"]:
+        return "no rows"
+    if repeated:
+        return "duplicate ids"
+    if counts["null_keys"]:
+        return "null values"
+    too_long = [c for c, n in (counts["over_limit"].asDict() if counts["over_limit"] else {}).items() if n]
+    return f"too long: {', '.join(too_long)}" if too_long else None
 
 
 def key_report(df: DataFrame, table_name: str, keys: Sequence[str]) -> DataFrame:

@@ -59,6 +59,19 @@ class LastingWarehouse:
             df.createOrReplaceTempView(name)
         return found
 
+    def publish_views(self) -> DataFrame:
+        """Replace the gold views over the silver tables as they are now; one row per view."""
+        published = {r.table_name for r in self.log().filter(F.col("status") == PUBLISHED).select("table_name").distinct().collect()}
+        tables = self.open()
+        rows = []
+        for view, needs in VIEW_INPUTS.items():
+            ready = published.issuperset(needs)
+            if ready:
+                tables[view] = getattr(views, view)(*(tables[n] for n in needs))
+                tables[view].createOrReplaceTempView(view)
+            rows.append((view, tables[view].count() if ready else None, PUBLISHED if ready else WITHHELD))
+        return self.spark.createDataFrame(rows, "view_name string, row_count bigint, status string")
+
     def report(self) -> DataFrame:
         """Per table: its status in the last run, the month that published it last, and its rows now."""
         log = self.log()

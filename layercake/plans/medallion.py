@@ -2,8 +2,8 @@
 
 Each table is written to the warehouse and read back, so the next layer starts
 from stored files (lineage is cut at every layer and a lost executor recomputes
-at most one layer). A table is checked after it is written, as the original job
-did; a failed check marks it 'failed' and every table that needs it 'withheld',
+at most one layer). Rows, NULL ids and over-long values are counted while a table is
+written, so only its ids are read again, for repeats; a failed check marks it 'failed' and every table that needs it 'withheld',
 while independent chains go on: bad locations still let the character-episode
 view publish.
 
@@ -19,7 +19,7 @@ Checks per table:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,15 +90,21 @@ class MedallionRefresh:
         self.results: dict[str, TableResult] = {}
 
     # -- steps --------------------------------------------------------------------------------
-    def _write_checked(self, layer: str, name: str, build: Callable[[], DataFrame],
-                       checks: Callable[[DataFrame], list[DataFrame]]) -> TableResult:
+    def _write_checked(self, layer: str, name: str, build: Callable[[], DataFrame], key: str = "id",
+                       limits: Mapping[str, int] | None = None, unique: bool = False) -> TableResult:
+        """Write a table and judge it by what was counted on the way; only repeated keys need a look at the result."""
         try:
-            stored = self.wh.write(build(), layer, name)
+            rows, counts = quality.observed(build(), key, limits or {})
+            stored = self.wh.write(rows, layer, name)
         except Exception as exc:  # a value the table cannot hold fails this table only
             if not is_value_error(exc):
                 raise
             return self._set(TableResult(layer, name, FAILED, reason=_short(exc)))
-        return self._assess(layer, name, stored, checks)
+        found = counts.get
+        reason = None if unique else quality.first_failure(found, quality.repeated_keys(stored, key))
+        if reason:
+            return self._set(TableResult(layer, name, FAILED, reason=reason))
+        return self._set(TableResult(layer, name, PUBLISHED, found["row_count"], stored))
 
     def _assess(self, layer: str, name: str, stored: DataFrame,
                checks: Callable[[DataFrame], list[DataFrame]]) -> TableResult:
@@ -159,8 +165,7 @@ class MedallionRefresh:
     def bronze(self, entity: str) -> TableResult:
         name = f"bronze_{entity}"
         current = current_rows(self.records[entity].select(*RAW_COLUMNS[entity]))
-        return self._write_checked("bronze", name, lambda: BRONZE[entity](current),
-                                   lambda t: [quality.gate_report(t.select("id"), name)])
+        return self._write_checked("bronze", name, lambda: BRONZE[entity](current))
 
     def dimension(self, entity: str) -> TableResult:
         name = f"dim_{entity}"
@@ -168,10 +173,7 @@ class MedallionRefresh:
         if held:
             return held
         bronze = self.results[f"bronze_{entity}"].df
-        limits = SILVER_LIMITS[name]
-        return self._write_checked(
-            "silver", name, lambda: DIMENSION[entity](bronze),
-            lambda t: [quality.gate_report(t.select("id"), name), quality.length_report(t, name, limits)])
+        return self._write_checked("silver", name, lambda: DIMENSION[entity](bronze), limits=SILVER_LIMITS[name])
 
     def bridge(self, entity: str) -> TableResult:
         name, key = BRIDGE[entity]
@@ -179,8 +181,8 @@ class MedallionRefresh:
         if held:
             return held
         bronze = self.results[f"bronze_{entity}"].df
-        return self._write_checked("silver", name, lambda: bridges.bridge_from_bronze(bronze, key, name),
-                                   lambda t: [])
+        # The generator has refused repeated pairs, and an entity without links is no fault.
+        return self._write_checked("silver", name, lambda: bridges.bridge_from_bronze(bronze, key, name), key, unique=True)
 
     def view(self, name: str) -> TableResult:
         needs = list(VIEW_INPUTS[name])

@@ -91,11 +91,3 @@ def rest_fetch(requests: DataFrame, transport: Transport | None = None, timeout:
     """
     fn = _fetch_batches(transport or HttpTransport(), timeout, fail_on_error)
     return requests.repartition(tasks).mapInPandas(fn, RESPONSE_SCHEMA)
-
-
-def page_requests(endpoints: DataFrame, base_url: str) -> DataFrame:
-    """Requests for pages ``1..pages`` of each endpoint (columns endpoint, pages)."""
-    return endpoints.select("endpoint", F.explode(F.sequence(F.lit(1), F.col("pages"))).alias("page")).select(
-        "endpoint", "page",
-        F.concat(F.lit(base_url.rstrip("/") + "/"), F.col("endpoint"), F.lit("?page="), F.col("page")).alias(
-            "request_url"))

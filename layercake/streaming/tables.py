@@ -46,11 +46,6 @@ class MergeOnReadTable:
         """The merged table: one row per key."""
         return self.reduce(self.spark.read.parquet(self.path).drop("epoch"))
 
-    def compact(self, snapshot_path: str) -> DataFrame:
-        """Write the merged table to ``snapshot_path`` and return it read back."""
-        self.read().write.mode("overwrite").parquet(snapshot_path)
-        return self.spark.read.parquet(snapshot_path)
-
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
     """Asked of the file system that Spark reads ``path`` from, which need not be a local one."""
