@@ -27,7 +27,8 @@ from layercake.model import (
     RECORD_TABLES,
 )
 from layercake.operators import (
-    bridges, chains, current, dimensions, feed, history, pages, quality, repair, reports, separation, views)
+    asof, bridges, chains, crawl, current, dimensions, feed, history, pages, quality, repair, reports, separation,
+    similar_names, views)
 from layercake.parallel import run_concurrently
 from layercake.plans import incremental, medallion
 from layercake.plans.buckets import CharacterBuckets
@@ -611,6 +612,65 @@ def character_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
                     "character_status_history")
 
 
+def episode_cast_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each character that an episode record lists, with the status it had when that record was fetched."""
+    records = read_records(spark, source_dir, "episode").groupBy("id", "fetched_at").agg(F.first("characters").alias("characters"))
+    cast = F.transform(bridges.url_list_ids("characters", "episode characters"), lambda c: ids_fn.strict_int(c, "episode character id"))
+    listed = records.select(ids_fn.strict_int("id", "episode id").alias("episode_id"), "fetched_at",
+                            F.explode(F.array_distinct(cast)).alias("character_id"))
+    fetched = read_records(spark, source_dir, "character").select(
+        ids_fn.strict_int("id", "character id").alias("character_id"), "fetched_at", text_fn.clean_text("status", "unknown").alias("status"))
+    return asof.latest_before(listed, fetched, "character_id").select(
+        "episode_id", "fetched_at", "character_id", F.col("fact.fetched_at").alias("status_fetched_at"), "fact.status")
+
+
+# --- the crawl over time ------------------------------------------------------------------------
+
+def crawl_sessions(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Crawl sessions per endpoint from the response stream, and when the session before ended."""
+    return streaming_jobs.CrawlSessions(spark, root or new_run_root(spark, "crawl_sessions")).run(source_dir)
+
+
+def crawl_coverage(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Day by day, how many distinct ids the crawl has reached: that day, in four weeks and in all.
+
+    The ids of each day are kept at ``root``. A later call reads only the records of days whose
+    number of rows has changed.
+    """
+    root = root or new_run_root(spark, "crawl_coverage")
+    return _per_table(lambda e: crawl.coverage(crawl.kept_ids_per_day(
+        read_records(spark, source_dir, e), f"{root}/{e}")))
+
+
+def record_quality_alarms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily size and missing values of each record table, with an alarm for those far from what was usual."""
+    return _per_table(lambda e: crawl.jumps(crawl.daily_figures(read_records(spark, source_dir, e), list(pages.TEXT_FIELDS[e]))))
+
+
+def _per_table(of_entity: Callable[[str], DataFrame]) -> DataFrame:
+    parts = run_concurrently(of_entity, list(ENTITIES))
+    return _union([df.select(F.lit(RECORD_TABLES[e]).alias("table_name"), "*") for e, df in zip(ENTITIES, parts)])
+
+
+def probable_duplicate_characters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Characters probably recorded under two ids: names that are equal or one typing error apart."""
+    return similar_names.probable_duplicates(_current(spark, source_dir, "character", ["id", "name", "fetched_at"]))
+
+
+def episode_documents(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Every episode as one document with its cast, written as JSON lines; return the documents."""
+    s = Silver(spark, source_dir)
+    documents = views.episode_documents(s.dim_episode(), s.bridge_episode_character(), s.dim_character())
+    path = f"{root or new_run_root(spark, 'episode_documents')}/episodes"
+    documents.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    return spark.read.schema(documents.schema).json(path)
+
+
+def appearance_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Appearances, characters and episodes by season, gender and status, with every subtotal."""
+    return reports.appearance_cube(character_episode_view(spark, source_dir))
+
+
 # --- the gate's checks one by one, and primary keys -------------------------------------------
 
 def _union(parts: list[DataFrame]) -> DataFrame:

@@ -128,19 +128,40 @@ def season_cast_turnover(current_episodes: DataFrame) -> DataFrame:
 def season_summary(current_episodes: DataFrame) -> DataFrame:
     """Per season: episodes, character links, distinct characters, air date range.
 
-    One aggregation over the season's exploded links (an episode without links
-    still counts once); distinct counts are planned by Spark as a two-level
-    aggregation, partial in every task.
+    Everything but the distinct characters is counted per episode, before its links are
+    listed; a character listed often in a season collapses in every task.
     """
-    rows = season_rows(current_episodes).select(
-        "season", "id", "air_date", F.explode_outer("character_ids").alias("character_id"))
-    return rows.groupBy("season").agg(
-        F.countDistinct("id").alias("episodes"),
-        F.count("character_id").alias("links"),
-        F.countDistinct("character_id").alias("distinct_characters"),
-        F.min("air_date").alias("first_air_date"),
-        F.max("air_date").alias("last_air_date"),
-    )
+    rows = season_rows(current_episodes).select("season", "air_date", "character_ids")
+    about = rows.groupBy("season").agg(
+        F.count(F.lit(1)).alias("episodes"), F.coalesce(F.sum(F.size("character_ids")), F.lit(0)).alias("links"),
+        F.min("air_date").alias("first_air_date"), F.max("air_date").alias("last_air_date"))
+    casts = rows.select("season", F.explode("character_ids").alias("character_id")).distinct() \
+        .groupBy("season").agg(F.count(F.lit(1)).alias("distinct_characters"))
+    return about.join(casts, "season", "left").select(
+        "season", "episodes", "links", F.coalesce("distinct_characters", F.lit(0)).alias("distinct_characters"),
+        "first_air_date", "last_air_date")
+
+
+def appearance_cube(appearances: DataFrame) -> DataFrame:
+    """Appearances, characters and episodes of each season, gender and status, and of every subtotal.
+
+    A column that is not part of a subtotal is NULL. Appearances are first counted per
+    character and episodes listed once per combination, so the subtotals add up few rows.
+    """
+    by = ["season", "gender", "status"]
+    rows = appearances.withColumn("season", season_of("episode")).filter(F.col("season").isNotNull())
+
+    def subtotals(df: DataFrame, *counts: Column) -> DataFrame:
+        return df.cube(*by).agg(F.grouping_id().alias("level"), *counts)
+
+    people = subtotals(rows.groupBy(*by, "character_id").agg(F.count(F.lit(1)).alias("n")),
+                       F.sum("n").alias("appearances"), F.countDistinct("character_id").alias("characters"))
+    shows = subtotals(rows.select(*by, "episode_id").distinct(), F.countDistinct("episode_id").alias("episodes"))
+    same = people["level"] == shows["level"]
+    for c in by:
+        same = same & people[c].eqNullSafe(shows[c])
+    return people.join(shows, same).filter(F.col("appearances") > 0).select(
+        *(people[c] for c in by), "appearances", "characters", "episodes")
 
 
 def location_population(dim_location: DataFrame, dim_character: DataFrame, bridge_lc: DataFrame) -> DataFrame:
@@ -304,6 +325,15 @@ SELECT a.season, CAST(a.episodes AS BIGINT) AS episodes, CAST(coalesce(b.links,
 FROM a LEFT JOIN b ON a.season = b.season
 """
 
+APPEARANCE_CUBE_SQL = SILVER_CTE + """
+, v AS (SELECT substr(de.episode, 1, 3) AS season, dc.gender, dc.status, dc.id AS character_id, de.id AS episode_id
+        FROM dc JOIN bec ON dc.id = bec.character_id JOIN de ON bec.episode_id = de.id
+        WHERE regexp_full_match(de.episode, 'S[0-9]{2}E[0-9]{2}'))
+SELECT season, gender, status, count(*) AS appearances, count(DISTINCT character_id) AS characters,
+       count(DISTINCT episode_id) AS episodes
+FROM v GROUP BY CUBE (season, gender, status)
+"""
+
 LOCATION_POPULATION_SQL = SILVER_CTE + """
 SELECT dl.id AS location_id, dl.location_name,
        CAST(count(blc.character_id) AS BIGINT) AS residents,

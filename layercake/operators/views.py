@@ -92,6 +92,16 @@ def character_episode_location_view(
     )
 
 
+def episode_documents(dim_episode: DataFrame, bridge_ec: DataFrame, dim_character: DataFrame) -> DataFrame:
+    """One row per episode with its cast as a list in order of character_id; characters without a record stay in it."""
+    known = dim_character.select(F.col("id").alias("character_id"), "character_name", "status")
+    cast = bridge_ec.join(known, "character_id", "left").groupBy("episode_id").agg(
+        F.array_sort(F.collect_list(F.struct("character_id", "character_name", "status"))).alias("characters"))
+    return _episodes(dim_episode).join(cast, "episode_id", "left").select(
+        "episode_id", "episode_name", "air_date", "episode",
+        F.coalesce("characters", F.array().cast(cast.schema["characters"].dataType)).alias("characters"))
+
+
 # SQL (DuckDB dialect) giving the same results for the views, over the raw record tables.
 # The tests compare each query with it.
 def _silver_cte() -> str:

@@ -8,7 +8,7 @@ committed micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layercake.functions.json import is_usable_json
@@ -100,3 +100,43 @@ class FetchOutcomeWindows:
         sums = counts.groupBy("window_start", "endpoint").agg(
             *(F.sum(c).alias(c) for c in ("responses", "ok", "usable")))
         return sums.withColumn("failed", F.col("responses") - F.col("usable"))
+
+
+class CrawlSessions:
+    """Crawl sessions per endpoint from the response stream: a silence of ``silence_micros`` ends one.
+
+    Each micro-batch stores its counts per span of that length. Within a span there can be no
+    such silence, so spans are pieces of sessions, and reading joins those that lie close
+    enough. A late response fills its span, which may join two sessions. No state is kept.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, silence_micros: int = 6 * 3_600_000_000):
+        self.spark, self.path, self.silence = spark, f"{root}/crawl_spans", silence_micros
+        self.checkpoint = f"{root}/_checkpoints/crawl_spans"
+
+    def _sink(self, batch: DataFrame, epoch_id: int) -> None:
+        usable = (F.col("status_code") == 200) & is_usable_json("body")
+        span = F.floor(F.unix_micros("fetched_at") / self.silence).alias("span")
+        batch.groupBy("endpoint", span).agg(
+            F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"),
+            F.count(F.lit(1)).alias("responses"), F.count_if(usable).alias("usable")) \
+            .write.mode("overwrite").parquet(f"{self.path}/epoch={epoch_id}")
+
+    def run(self, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+        stream = table_stream(self.spark, source_dir, "api_responses", max_files_per_trigger)
+        run_to_end(stream.select("fetched_at", "endpoint", "status_code", "body"), self._sink, self.checkpoint)
+        return self.sessions()
+
+    def sessions(self) -> DataFrame:
+        """endpoint, session_start, session_end, responses, usable and previous_end, the end of the session before."""
+        spans = self.spark.read.parquet(self.path).groupBy("endpoint", "span").agg(
+            F.min("first").alias("first"), F.max("last").alias("last"), F.sum("responses").alias("responses"), F.sum("usable").alias("usable"))
+        in_order = Window.partitionBy("endpoint").orderBy("span")  # one row per span with responses
+        quiet = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+        numbered = spans.withColumn("starts", F.coalesce(quiet >= self.silence, F.lit(True)).cast("int")) \
+            .withColumn("session", F.sum("starts").over(in_order))
+        sessions = numbered.groupBy("endpoint", "session").agg(
+            F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+            F.sum("responses").alias("responses"), F.sum("usable").alias("usable"))
+        before = Window.partitionBy("endpoint").orderBy("session")
+        return sessions.withColumn("previous_end", F.lag("session_end").over(before)).drop("session")
