@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from layercake.llm.tables import documents, stored
+from layercake.llm.vocabulary import parts
 
 # The tasks' functions travel with the job, so that workers need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -142,35 +143,39 @@ def fit(samples: list[tuple[str, list[str]]], rounds: int = 60, rate: float = 0.
 
 def _labelled(model: Model, chain: int, group: int, text_at: int, kept: list[int]):
     """Adds language and score to the columns ``kept``. A longer text is several chains of ``chain`` words."""
-    def label(texts: list[str]) -> tuple[list[str], list[float]]:
+    def shares(pieces: list[str], of_piece: list[int], n: int) -> np.ndarray:
+        """How many words of each of ``n`` texts are in each language; ``of_piece`` has the text of each piece."""
         known, words, sizes, of = {}, [], [], []
-        for i, text in enumerate(texts):
-            own = [known.setdefault(w, len(known)) for w in text.encode().split()]
-            cuts = range(0, len(own), chain)
-            sizes += [min(chain, len(own) - c) for c in cuts]
+        for i, piece in zip(of_piece, pieces):
+            own = [known.setdefault(w, len(known)) for w in piece.encode().split()]
+            sizes += [min(chain, len(own) - c) for c in range(0, len(own), chain)]
             of += [i] * len(own)
             words += own
         if not words:
-            return [UNDETERMINED] * len(texts), [0.0] * len(texts)
+            return np.zeros((n, len(model.labels)))
         distinct, words, of = [w.decode() for w in known], np.array(words), np.array(of)
         found, _ = forward_backward(Features(distinct).scores(model.weights)[words], model.transitions, np.array(sizes))
         found *= np.array([any(map(str.isalpha, w)) for w in distinct])[words, None]
-        share = np.stack([np.bincount(of, f, len(texts)) for f in found.T], axis=1)
-        total, best = share.sum(axis=1), share.argmax(axis=1)
-        score = share[np.arange(len(texts)), best] / np.where(total > 0, total, 1)
-        return [model.labels[b] if t > 0 else UNDETERMINED for b, t in zip(best, total)], np.clip(score, 0, 1).tolist()
+        return np.stack([np.bincount(of, f, n) for f in found.T], axis=1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, held, langs, scores = [], 0, [], []
+            share, pieces, of, held = np.zeros((batch.num_rows, len(model.labels))), [], [], 0
             for i, text in enumerate(batch.column(text_at)):
-                texts.append(text.as_py() or "")
-                held += len(texts[-1])
-                if held > group or i == batch.num_rows - 1:
-                    lang, score = label(texts)
-                    langs, scores, texts, held = langs + lang, scores + score, [], 0
+                for piece in parts(text.as_py() or "", group):
+                    pieces.append(piece)
+                    of.append(i)
+                    held += len(piece)
+                    if held > group:
+                        share[of[0]:i + 1] += shares(pieces, [j - of[0] for j in of], i + 1 - of[0])
+                        pieces, of, held = [], [], 0
+            if of:
+                share[of[0]:] += shares(pieces, [j - of[0] for j in of], batch.num_rows - of[0])
+            total, best = share.sum(axis=1), share.argmax(axis=1)
+            score = np.clip(share[np.arange(len(share)), best] / np.where(total > 0, total, 1), 0, 1)
+            langs = [model.labels[b] if t > 0 else UNDETERMINED for b, t in zip(best, total)]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(i) for i in kept), pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
+                [*(batch.column(i) for i in kept), pa.array(langs, pa.string()), pa.array(score, pa.float64())],
                 names=[*(batch.schema.names[i] for i in kept), "lang_pred", "score"])
     return run
 
@@ -202,7 +207,7 @@ def train(docs: DataFrame, max_docs: int = 4000, window: int = 50, seed: int = 4
 
 
 def identify(docs: DataFrame, model: Model | None, keep: tuple[str, ...] | None = None, chain: int = 512,
-             group: int = 4 << 20) -> DataFrame:
+             group: int = 1 << 18) -> DataFrame:
     """Language of every document: lang_pred and score, the share of its words in that language.
 
     Returns the columns ``keep`` of ``docs`` (all by default) and these two, which replace

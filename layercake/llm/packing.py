@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layercake.llm.tables import documents, stored
+from layercake.llm.vocabulary import parts
 
 # The tasks' functions travel with the job, so that workers need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -63,6 +64,12 @@ def _tokenise(path: str, end_id: int, max_words: int, batch_chars: int):
                 vocabulary.ids[word] = data[4 * start:4 * stop]
 
     def ids_of(vocabulary, texts: list[str]) -> Iterator[bytes]:
+        if len(texts) > 1:
+            yield from ids_of_group(vocabulary, texts)
+        else:  # may be long
+            yield b"".join(b"".join(ids_of_group(vocabulary, [p])) for p in parts(texts[0], batch_chars))
+
+    def ids_of_group(vocabulary, texts: list[str]) -> Iterator[bytes]:
         # The tokenizer folds A-Z itself, but tells its special tokens apart by case.
         split = [(data if b"<|" in data else data.lower()).split() for data in map(str.encode, texts)]
         if len(vocabulary.ids) > max_words:
@@ -80,13 +87,14 @@ def _tokenise(path: str, end_id: int, max_words: int, batch_chars: int):
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-        ids_held, texts, held = [], [], 0
         for batch in batches:
+            ids_held, texts, held = [], [], 0
             for i, (doc_id, text) in enumerate(zip(batch.column(0), batch.column(1)), 1):
                 ids_held.append(doc_id.as_py())
                 texts.append(text.as_py() or "")
                 held += len(texts[-1])
-                if held > batch_chars or i == batch.num_rows:
+                ahead = len(batch.column(1)[i].as_py() or "") if i < batch.num_rows else batch_chars
+                if held + ahead > batch_chars:  # so a long text is alone
                     rows = []
                     for own, ids in zip(ids_held, ids_of(vocabulary, texts)):
                         n = len(ids) // 4 + 1
@@ -99,7 +107,7 @@ def _tokenise(path: str, end_id: int, max_words: int, batch_chars: int):
 
 
 def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 1,
-         max_words: int = 800_000, batch_chars: int = 4 << 20) -> DataFrame:
+         max_words: int = 800_000, batch_chars: int = 1 << 20) -> DataFrame:
     """Token pieces of ``docs`` (doc_id, text) that fill sequences of ``length`` tokens without gaps.
 
     Each document's ids, followed by ``end_id``, are cut only where a sequence ends;
@@ -116,8 +124,9 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int =
     tokens = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         _tokenise(tokenizer_path, end_id, max_words, batch_chars), TOKENS_SCHEMA), "tokens")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = tokens.groupBy("part").agg(F.sum("n_tokens").alias("total")).select(
-        "part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("part_start"))
+    # One row per task. Stored first, so that Spark knows how small it is and needs not shuffle the tokens to join it.
+    totals = stored(tokens.groupBy("part").agg(F.sum("n_tokens").alias("total")).select(
+        "part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("part_start")), "task_totals")
 
     at, end = F.col("at"), F.col("at") + F.col("n_tokens")
 
@@ -129,7 +138,7 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int =
             w.alias("sequence_id"), (start - w * length).alias("offset"))
 
     windows = F.sequence(F.floor(at / length), F.floor((end - 1) / length))
-    return tokens.join(parts, "part").withColumn("at", F.col("part_start") + F.col("start_in_part")) \
+    return tokens.join(totals, "part").withColumn("at", F.col("part_start") + F.col("start_in_part")) \
         .select("doc_id", F.col("n_tokens").alias("doc_tokens"), F.explode(F.transform(windows, piece)).alias("p")) \
         .select("doc_id", "p.start", "p.length", "p.ids", "doc_tokens", "p.sequence_id", "p.offset")
 
