@@ -21,9 +21,9 @@ from layercake.llm.tables import BLANKS, documents, let, stored, word_count
 
 def _word_hashes(text: Column) -> Column:
     """A hash for each word of the text, in order."""
-    text = F.btrim(text, F.lit(BLANKS))
-    words = F.when(text != "", F.split(text, r"[\x20\x09-\x0D]+")).otherwise(F.array().cast("array<string>"))
-    return F.transform(words, lambda w: F.xxhash64(w))
+    for blank in BLANKS[1:]:  # a split at one character needs no regular expression
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.transform(F.array_remove(F.split(F.coalesce(text, F.lit("")), " "), ""), lambda w: F.xxhash64(w))
 
 
 def _pair_hashes(text: Column) -> Column:
@@ -44,10 +44,10 @@ def word_model(docs: DataFrame) -> DataFrame:
                   .groupBy("word").agg(F.count("*").alias("n")), "word_counts")
 
 
-def pair_model(docs: DataFrame) -> DataFrame:
-    """How often each pair occurs in ``docs``: (pair, n), pairs as hashes. One that is missing occurs once."""
+def pair_model(docs: DataFrame, least: int = 1) -> DataFrame:
+    """How often each pair that occurs ``least`` times does so in ``docs``: (pair, n), pairs as hashes."""
     return stored(docs.select(F.explode(_pair_hashes(F.col("text"))).alias("pair"))
-                  .groupBy("pair").agg(F.count("*").alias("n")).filter("n > 1"), "pair_counts")
+                  .groupBy("pair").agg(F.count("*").alias("n")).filter(F.col("n") >= least), "pair_counts")
 
 
 def score(docs: DataFrame, backoff: float = 0.4) -> DataFrame:
@@ -58,19 +58,19 @@ def score(docs: DataFrame, backoff: float = 0.4) -> DataFrame:
     a doc_id, null too, are one document whose parts do not touch. A text without words
     has a null score; other columns are ignored; an empty table gives an empty result.
     """
-    words, pairs = word_model(docs), pair_model(docs)
+    words, pairs = word_model(docs), pair_model(docs, least=2)  # the logarithm of one is zero
     total = words.agg(F.sum("n")).first()[0] or 0
 
+    # The counts have one row per word or pair, so a task can hold its share of them and need not sort the texts' words.
     # The first word's own count is a factor of its score and a divisor of the next word's.
-    sign = F.when(F.col("n_words") == 1, 1).otherwise(-1)
-    sized = docs.withColumn("n_words", word_count(F.col("text")))
-    each = sized.select("doc_id", sign.alias("sign"), F.explode(_inner_hashes(F.col("text"))).alias("word"))
-    by_word = stored(each.join(words, "word").groupBy("doc_id").agg(
+    sign = F.when(F.btrim("text", F.lit(BLANKS)).rlike(r"[\x20\x09-\x0D]"), -1).otherwise(1)
+    each = docs.withColumn("sign", sign).select("doc_id", "sign", F.explode(_inner_hashes(F.col("text"))).alias("word"))
+    by_word = stored(each.join(words.hint("shuffle_hash"), "word").groupBy("doc_id").agg(
         F.sum(F.col("sign") * F.ln("n")).alias("log_words")), "word_scores")
     each = docs.select("doc_id", F.explode(_pair_hashes(F.col("text"))).alias("pair"))
-    by_pair = stored(each.join(pairs, "pair").groupBy("doc_id").agg(F.sum(F.ln("n")).alias("log_pairs")), "pair_scores")
+    by_pair = stored(each.join(pairs.hint("shuffle_hash"), "pair").groupBy("doc_id").agg(F.sum(F.ln("n")).alias("log_pairs")), "pair_scores")
 
-    ids = sized.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.count_if(F.col("n_words") > 0).alias("n_first"))
+    ids = docs.withColumn("n_words", word_count(F.col("text"))).groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.count_if(F.col("n_words") > 0).alias("n_first"))
     word_id, pair_id = by_word.withColumnRenamed("doc_id", "w"), by_pair.withColumnRenamed("doc_id", "p")
     logs = F.col("n_first") * (math.log(backoff) - math.log(max(total, 1))) \
         + F.coalesce("log_words", F.lit(0.0)) + F.coalesce("log_pairs", F.lit(0.0))
@@ -80,6 +80,27 @@ def score(docs: DataFrame, backoff: float = 0.4) -> DataFrame:
             F.when(F.col("n_words") > 0, logs / F.col("n_words")).alias("score"))
 
 
+def score_with(docs: DataFrame, words: DataFrame, pairs: DataFrame, backoff: float = 0.4) -> DataFrame:
+    """Scores as ``score`` gives them, under a model counted on other documents (``word_model`` and ``pair_model``).
+
+    A pair that the model lacks scores ``backoff`` times the share of its second word. A word that it
+    lacks counts as one that occurs once.
+    """
+    total = words.agg(F.sum("n")).first()[0] or 1
+    places = docs.select("doc_id", F.posexplode(let(_word_hashes(F.col("text")), lambda h: F.transform(h, lambda w, i: F.struct(
+        w.alias("word"), F.when(i > 0, F.get(h, i - 1)).alias("before"))))).alias("i", "w")).select("doc_id", "w.*")
+    known = places.withColumn("pair", F.when(F.col("before").isNotNull(), F.xxhash64("before", "word"))) \
+        .join(pairs.withColumnRenamed("n", "both"), "pair", "left")
+    # A known pair is divided by the count of its first word; otherwise the word's own count is needed.
+    looked_up = known.select("doc_id", "both", F.when(F.col("both").isNull(), F.col("word")).otherwise(F.col("before")).alias("word")) \
+        .join(words, "word", "left").withColumn("n", F.coalesce("n", F.lit(1)))
+    each = F.when(F.col("both").isNull(), F.ln(F.lit(backoff)) + F.ln("n") - math.log(total)).otherwise(F.ln("both") - F.ln("n"))
+    scored = looked_up.groupBy("doc_id").agg(F.count("*").alias("n_words"), F.count("both").alias("n_known_pairs"), F.avg(each).alias("score"))
+    ids, zero = docs.select(F.col("doc_id").alias("of")).distinct(), F.lit(0)
+    return ids.join(scored, F.col("of").eqNullSafe(F.col("doc_id")), "left").select(
+        F.col("of").alias("doc_id"), F.coalesce("n_words", zero).alias("n_words"), F.coalesce("n_known_pairs", zero).alias("n_known_pairs"), "score")
+
+
 def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Language-model score of every document under a model of all documents."""
     return score(documents(spark, source_dir))
