@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from layercake.llm.tables import documents, let, stored
 
-KEY = r"(?<![A-Za-z0-9_+/=\-])(?=[A-Za-z_+/=\-]*[0-9])[A-Za-z0-9_+/=\-]{16,}"
+#: A run of key characters with a digit, of 16 at least, or 8 right after an equals sign; padding may follow.
+_RUN = r"(?=[A-Za-z_+/\-]*[0-9])[A-Za-z0-9_+/\-]"
+KEY = rf"(?:(?<![A-Za-z0-9_+/\-]){_RUN}{{16,}}|(?<==[\"'`]?){_RUN}{{8,}})={{0,2}}"
 #: Words that name a secret, and words that name harmless values of the same looks.
 SECRET_NAMES = r"(?i)token|secret|passw|api.?key|access.?key|private.?key|auth|bearer|credential"
 HARMLESS_NAMES = r"(?i)sha\d*|md5|commit|checksum|digest|uuid|version|example|sample|isbn|phone|card"
@@ -96,7 +98,7 @@ def describe(docs: DataFrame, min_count: int = 5, min_share: float = 1e-4) -> Da
         "in_path": F.col("word").rlike(r"://|/[^/]+/|\.\w{2,4}$").cast("double"),
         "after_secret_name": F.concat("before", "key").rlike(SECRET_NAMES).cast("double"),
         "after_harmless_name": F.concat("before", "key").rlike(HARMLESS_NAMES).cast("double"),
-        "assigned": F.concat("before", "key").rlike(r"[=:]\s*\W*\w[^=:]*$").cast("double"),
+        "assigned": F.concat("before", "key").rlike(r"[=:]\s*\W*\w[^=:]*=*$").cast("double"),
         "quoted": F.col("word").rlike("[\"'`]").cast("double"),
     })
 
