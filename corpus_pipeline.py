@@ -13,14 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layercake.llm import language, line_dedup, mixing, packing, simhash
-from layercake.llm.tables import documents, stored
+from layercake.llm.tables import documents, put_back, set_aside, stored
+
+
+USED = ("doc_id", "text", "lang", "source")
+
+
+def _own(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but the ``USED`` ones out of the way, whatever their names."""
+    return set_aside(docs, *USED)
 
 
 def _as_documents(changed: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of ``docs``, with n_chars (if there) counted anew."""
+    """What a stage made of ``_own(docs)``, as columns of ``docs``, with n_chars (if there) counted anew."""
+    changed = changed.select(*(f"`{c}`" for c in changed.columns if c in USED or c.startswith("aside:")))
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(docs.columns)
+        changed = changed.withColumn("aside:n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return put_back(changed, docs)
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, source_dir: str, least: float = 0.4) -> DataFrame:
@@ -31,14 +40,14 @@ def keep_identified(spark: SparkSession, docs: DataFrame, source_dir: str, least
     model = language.train(docs.filter(~language.held_out(F.col("doc_id"))))
     if model is None:
         return docs
-    found = language.identify(docs, model)
-    return found.filter((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= least)) \
-        .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = language.identify(_own(docs), model)
+    return _as_documents(found.filter((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= least))
+                         .withColumn("lang", F.coalesce("lang", "lang_pred")), docs)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """All documents, without the lines that an earlier document has too."""
-    return _as_documents(line_dedup.drop_shared_lines(docs), docs)
+    return _as_documents(line_dedup.drop_shared_lines(_own(docs)), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -51,12 +60,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir
     copies = found.filter(F.col("doc_id") != F.col("component_id")).select(
         F.col("doc_id").alias("copy_id"), F.col("text_hash").alias("copy_hash")).distinct()
     is_copy = (F.col("doc_id") == F.col("copy_id")) & (simhash.text_hash(F.col("text")) == F.col("copy_hash"))
-    return docs.join(copies, is_copy, "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    return _as_documents(_own(docs).join(copies, is_copy, "left_anti").dropDuplicates(["doc_id", "text"]), docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them, those at the edge of a block in part."""
-    return _as_documents(mixing.mixed_texts(mixing.mix(docs, mixing.cycled_weights(docs))), docs)
+    return _as_documents(mixing.mixed_texts(mixing.mix(_own(docs), mixing.cycled_weights(docs))), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
