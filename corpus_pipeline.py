@@ -21,7 +21,7 @@ USED = ("doc_id", "text", "lang", "source")
 
 def _own(docs: DataFrame) -> DataFrame:
     """``docs`` with all columns but the ``USED`` ones out of the way, whatever their names."""
-    return set_aside(docs, *USED)
+    return set_aside(docs, *(c for c in USED if c in docs.columns))
 
 
 def _as_documents(changed: DataFrame, docs: DataFrame) -> DataFrame:
