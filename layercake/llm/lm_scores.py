@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layercake.llm.tables import BLANKS, documents, let, stored, word_count
+from layercake.llm.tables import BLANKS, documents, let, stored
 
 
 def _word_hashes(text: Column) -> Column:
@@ -63,19 +63,23 @@ def score(docs: DataFrame, backoff: float = 0.4) -> DataFrame:
 
     # The counts have one row per word or pair, so a task can hold its share of them and need not sort the texts' words.
     # The first word's own count is a factor of its score and a divisor of the next word's.
-    sign = F.when(F.btrim("text", F.lit(BLANKS)).rlike(r"[\x20\x09-\x0D]"), -1).otherwise(1)
+    trimmed = F.btrim("text", F.lit(BLANKS))
+    several = trimmed.rlike(r"[\x20\x09-\x0D]")
+    sign = F.when(several, -1).otherwise(1)
     each = docs.withColumn("sign", sign).select("doc_id", "sign", F.explode(_inner_hashes(F.col("text"))).alias("word"))
     by_word = stored(each.join(words.hint("shuffle_hash"), "word").groupBy("doc_id").agg(
-        F.sum(F.col("sign") * F.ln("n")).alias("log_words")), "word_scores")
+        F.sum(F.col("sign") * F.ln("n")).alias("log_words"), F.count("*").alias("n_inner")), "word_scores")
     each = docs.select("doc_id", F.explode(_pair_hashes(F.col("text"))).alias("pair"))
     by_pair = stored(each.join(pairs.hint("shuffle_hash"), "pair").groupBy("doc_id").agg(F.sum(F.ln("n")).alias("log_pairs")), "pair_scores")
 
-    ids = docs.withColumn("n_words", word_count(F.col("text"))).groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.count_if(F.col("n_words") > 0).alias("n_first"))
+    # The first and the last word of a text of several are not among its inner ones.
+    ids = docs.groupBy("doc_id").agg(F.count_if(several).alias("n_several"), F.count_if(trimmed != "").alias("n_first"))
     word_id, pair_id = by_word.withColumnRenamed("doc_id", "w"), by_pair.withColumnRenamed("doc_id", "p")
     logs = F.col("n_first") * (math.log(backoff) - math.log(max(total, 1))) \
         + F.coalesce("log_words", F.lit(0.0)) + F.coalesce("log_pairs", F.lit(0.0))
     return ids.join(word_id, F.col("doc_id").eqNullSafe(F.col("w")), "left") \
-        .join(pair_id, F.col("doc_id").eqNullSafe(F.col("p")), "left").select(
+        .join(pair_id, F.col("doc_id").eqNullSafe(F.col("p")), "left") \
+        .withColumn("n_words", F.coalesce("n_inner", F.lit(0)) + 2 * F.col("n_several")).select(
             "doc_id", "n_words", (F.col("n_words") - F.col("n_first")).alias("n_known_pairs"),
             F.when(F.col("n_words") > 0, logs / F.col("n_words")).alias("score"))
 
