@@ -27,7 +27,7 @@ from layercake.model import (
     RECORD_TABLES,
 )
 from layercake.operators import (
-    asof, bridges, chains, crawl, current, dimensions, feed, history, pages, quality, repair, reports, separation,
+    asof, bridges, chains, crawl, current, dimensions, feed, feeds, history, pages, quality, repair, reports, separation,
     similar_names, views)
 from layercake.parallel import run_concurrently
 from layercake.plans import incremental, medallion
@@ -612,6 +612,29 @@ def character_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
                     "character_status_history")
 
 
+def character_location_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which character lived where with which status, and from when to when."""
+    return history.residence_history(read_records(spark, source_dir, "character"), read_records(spark, source_dir, "location"))
+
+
+def record_history_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write a copy of each record table with one row per version of a record; return the versions of all."""
+    wh = Warehouse.for_run(spark, "record_history_compaction")
+    compacted = [wh.write(history.compact(read_records(spark, source_dir, e)), "compacted", RECORD_TABLES[e])
+                 .select(F.lit(RECORD_TABLES[e]).alias("table_name"), "id", "first_fetched_at", "last_fetched_at", "fetches")
+                 for e in ENTITIES]
+    return compacted[0].unionByName(compacted[1]).unionByName(compacted[2])
+
+
+def merged_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write one current table per entity from its record table and the API pages; return where each record is from."""
+    wh = Warehouse.for_run(spark, "merged_feeds")
+    responses = read_responses(spark, source_dir)
+    merged = [wh.write(feeds.merge_feeds(read_records(spark, source_dir, e), feeds.page_records(responses, e), e), "merged", e)
+              .select(F.lit(e).alias("entity"), "id", "source", "fetched_at", "name", "in_both") for e in ENTITIES]
+    return merged[0].unionByName(merged[1]).unionByName(merged[2])
+
+
 def episode_cast_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each character that an episode record lists, with the status it had when that record was fetched."""
     records = read_records(spark, source_dir, "episode").groupBy("id", "fetched_at").agg(F.first("characters").alias("characters"))

@@ -177,7 +177,13 @@ def character_quarantine(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_tagged(tag_characters(scan), ["response_id", "position"])
 
 
-def _unfit(record: Column, entity: str) -> Column:
+def integer_id(value: Column) -> Column:
+    """A record's id (a VARIANT) as a 32-bit integer, which may be written as text; NULL if it is none."""
+    as_text = F.try_variant_get(value, "$", "string")
+    return F.when(F.schema_of_variant(value).isin("BIGINT", "STRING") & as_text.rlike(r"^-?[0-9]+\z"), as_text.try_cast("int"))
+
+
+def unfit(record: Column, entity: str) -> Column:
     """True if a record lacks a required key or the bronze table can't hold it."""
     is_text = {**dict.fromkeys(TEXT_FIELDS[entity], "string"), "id": "variant"}
     if entity in LIST_FIELD:
@@ -186,10 +192,8 @@ def _unfit(record: Column, entity: str) -> Column:
     failures = [F.size(_missing_fields(record, entity)) > 0]
     failures += [over_limit(fields[name], n) for name, n in BRONZE_LIMITS[entity].items()]
     if entity in LIST_FIELD:
-        # Characters keep their id as text; the others need a 32-bit integer, which may be written as text.
-        kind, as_text = F.schema_of_variant(fields["id"]), F.try_variant_get(fields["id"], "$", "string")
-        integer = kind.isin("BIGINT", "STRING") & as_text.rlike(r"^-?[0-9]+\z") & as_text.try_cast("int").isNotNull()
-        failures.append((kind != "VOID") & ~F.coalesce(integer, F.lit(False)))
+        # Characters keep their id as text; the others need a 32-bit integer.
+        failures.append((F.schema_of_variant(fields["id"]) != "VOID") & integer_id(fields["id"]).isNull())
         urls = fields[LIST_FIELD[entity]]
         failures.append(urls.isNull() | F.exists(urls, lambda u: F.coalesce(
             (F.schema_of_variant(u) != "STRING") | url_segment(F.try_variant_get(u, "$", "string")).isNull(), F.lit(True))))
@@ -203,7 +207,7 @@ def record_failures(scan: DataFrame) -> DataFrame:
     """Per endpoint: records, and those that the endpoint's bronze table must refuse."""
     return scan.groupBy("endpoint").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count_if(_per_endpoint(lambda e: _unfit(F.col("record"), e))).alias("failing_records"))
+        F.count_if(_per_endpoint(lambda e: unfit(F.col("record"), e))).alias("failing_records"))
 
 
 def landing_load_status(scan: DataFrame) -> DataFrame:
@@ -380,14 +384,17 @@ def _too_long(field: str, limit: int) -> str:
     return f"coalesce(length(rtrim(json_extract_string(record, '$.{field}'), ' ')) > {limit}, false)"
 
 
-LANDING_TO_BRONZE_SQL = _SCAN + ", " + _GRID + ", " + _MISSES + f"""
+#: The records of ``s`` with ``failing``: true if the bronze table must refuse them.
+FAILING_SQL = ", " + _GRID + ", " + _MISSES + f"""
 , k AS (SELECT endpoint, response_id, position, bool_or(miss) AS miss FROM m GROUP BY endpoint, response_id, position),
-r AS (SELECT s.endpoint, k.miss OR CASE s.endpoint
+r AS (SELECT s.*, k.miss OR CASE s.endpoint
              WHEN 'character' THEN {_too_long("name", 40)} OR {_too_long("gender", 10)} OR {_too_long("image", 100)}
              WHEN 'episode' THEN {_too_long("name", 50)} OR {_too_long("air_date", 20)} OR {_too_long("episode", 20)}
               OR {_UNFIT_LIST.format(name="characters")}
              ELSE {_UNFIT_LIST.format(name="residents")} END AS failing
-      FROM s JOIN k USING (endpoint, response_id, position)),
+      FROM s JOIN k USING (endpoint, response_id, position))"""
+
+LANDING_TO_BRONZE_SQL = _SCAN + FAILING_SQL + """,
 e(endpoint) AS (VALUES ('character'), ('episode'), ('location')),
 c AS (SELECT e.endpoint, CAST(count(r.endpoint) AS BIGINT) AS records,
              CAST(count(*) FILTER (WHERE r.failing) AS BIGINT) AS failing_records
