@@ -49,6 +49,20 @@ def test_upsert_in_shuffled_day_groups_with_late_rows(spark, odd, tmp_path, enti
     assert again.number == final.number
 
 
+def test_one_changed_id_rewrites_one_bucket(spark, odd, tmp_path):
+    records = read_records(spark, odd, "location")
+    inc = IncrementalEntity(spark, str(tmp_path), "location", buckets=8)
+    inc.run(records)
+    # A later fetch made up for the test: one location lost all its residents.
+    changed = records.limit(1).withColumns({"fetched_at": F.lit("2099-01-01").cast("timestamp"), "residents": F.array().cast("array<string>")})
+    merged = IncrementalEntity(spark, str(tmp_path), "location").run(records.unionByName(changed))
+    assert {len(list((tmp_path / "location/v000001" / n).glob("bucket=*"))) for n in ("current", "dim")} == {8}
+    assert [len(list((tmp_path / "location/v000002" / n).glob("bucket=*"))) for n in ("current", "dim")] == [1, 1]
+    rebuilt = IncrementalEntity(spark, str(tmp_path / "rebuilt"), "location").run(records.unionByName(changed))
+    for name, table in merged.tables.items():
+        assert rows_of(table) == rows_of(rebuilt.tables[name]), name
+
+
 def test_upsert_jobs_match_rebuild(spark, sf001):
     assert rows_of(jobs.dim_episode_upsert(spark, sf001)) == _expected_dim(sf001, "episode")
 
