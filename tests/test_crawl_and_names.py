@@ -154,6 +154,12 @@ def test_similar_names_match_all_pairs(spark):
     assert got == want and len(want) > 100
 
 
+def test_names_without_a_letter_are_shuffled_once(spark, capsys):
+    similar_names.probable_duplicates(spark.createDataFrame([(1, "Ada")], "id long, name string")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning(text#") == 1 and "Exchange hashpartitioning(i#" not in plan
+
+
 def test_documents_and_cube(spark, sf001, odd, tmp_path):
     folder = write_tables(spark, str(tmp_path), CHARACTERS, EPISODES)
     docs = {r.episode_id: r for r in jobs.episode_documents(spark, folder, f"{tmp_path}/out").collect()}
