@@ -25,6 +25,10 @@ from layercake.operators.bridges import url_list_ids
 
 HOUR_MICROS = 3_600_000_000
 WEEK_MICROS = 7 * 24 * HOUR_MICROS
+#: A character with at least this share of all fetches is busy.
+BUSY_SHARE = 1e-4
+#: The one bin of characters that are not busy.
+ALL_TIME = -1 << 63
 
 
 def _bucket(ts: Column, micros: int) -> Column:
@@ -73,7 +77,8 @@ def residence_history(character_records: DataFrame, location_records: DataFrame,
 
     A row is a longest stretch of time in which the location's latest record lists the
     character and the character's cleaned status stays the same. Stretches of both kinds meet
-    in bins of time, so that those of a busy character are compared only with others of the same weeks.
+    by character. Those of a character that holds a large share of all fetches also meet in bins of
+    time, so that they are compared only with others of the same weeks.
     """
     ids = F.transform(url_list_ids("residents", "location residents"), lambda i: strict_int(i, "resident id"))
     nobody = F.array().cast("array<int>")
@@ -88,20 +93,25 @@ def residence_history(character_records: DataFrame, location_records: DataFrame,
     statuses = status_history(character_records).select(
         strict_int("id", "character id").alias("character_id"), "status", "valid_from", "valid_to")
 
+    # Finds every busy character, and at most 10,000 ids in all.
+    busy = character_records.stat.freqItems(["id"], BUSY_SHARE).first()[0]
     ends = [t.agg(F.max(F.unix_micros("fetched_at"))).first()[0] or 0 for t in (character_records, location_records)]
 
-    def binned(periods: DataFrame) -> DataFrame:
-        last = F.coalesce(F.unix_micros("valid_to") - 1, F.lit(max(ends)))
-        return periods.withColumn("bin", F.explode(F.sequence(_bucket(F.col("valid_from"), bin_micros), F.floor(last / bin_micros))))
-
-    stay, state = binned(stays).alias("stay"), binned(statuses).alias("state")
+    stay, state = (in_bins(periods, busy, max(ends), bin_micros).alias(name) for periods, name in ((stays, "stay"), (statuses, "state")))
     start = F.greatest("stay.valid_from", "state.valid_from")
     end = F.least("stay.valid_to", "state.valid_to")  # NULL only if both are open
     meet = (F.col("stay.character_id") == F.col("state.character_id")) & (F.col("stay.bin") == F.col("state.bin")) \
-        & (_bucket(start, bin_micros) == F.col("stay.bin")) & (end.isNull() | (start < end))
+        & ((F.col("stay.bin") == ALL_TIME) | (_bucket(start, bin_micros) == F.col("stay.bin"))) & (end.isNull() | (start < end))
     return stay.join(state, meet).select("location_id", "stay.character_id", "status", start.alias("valid_from"), end.alias("valid_to"))
 
 
+def in_bins(periods: DataFrame, busy: list[int], end: int, bin_micros: int = WEEK_MICROS) -> DataFrame:
+    """``periods`` once for each bin of time that they touch until ``end`` (in microseconds), or just once if not of a ``busy`` character."""
+    last = F.coalesce(F.unix_micros("valid_to") - 1, F.lit(end))
+    bins = F.sequence(_bucket(F.col("valid_from"), bin_micros), F.floor(last / bin_micros))
+    return periods.withColumn("bin", F.explode(F.when(F.col("character_id").isin(busy), bins).otherwise(F.array(F.lit(ALL_TIME)))))
+
+
 def validity_periods(records: DataFrame, values: dict[str, Column], bucket_micros: int = HOUR_MICROS,
                      until: str = "fetched_at", count: str | None = None) -> DataFrame:
     """Periods of unchanged ``values`` per id over its distinct fetch times.

@@ -60,6 +60,25 @@ def test_residents_leave_and_return(spark, tmp_path):
         (1, "Alive", 0, 3 * 3600), (1, "Dead", 3 * 3600, 2 * week), (1, "Dead", 3 * week, None)]
 
 
+def test_only_periods_of_busy_characters_are_cut_into_weeks(spark):
+    periods = spark.createDataFrame([(1, T0, None), (2, T0, None)], "character_id int, valid_from timestamp, valid_to timestamp")
+    end = int((T0 + 10 * WEEK).timestamp()) * 1_000_000
+    found = {r.character_id: r["count"] for r in history.in_bins(periods, [2], end).groupBy("character_id").count().collect()}
+    assert found == {1: 1, 2: 11}
+
+
+@pytest.mark.parametrize("share", [history.BUSY_SHARE, 0.5])
+def test_busy_and_quiet_characters_have_the_same_history(spark, tmp_path, monkeypatch, share):
+    monkeypatch.setattr(history, "BUSY_SHARE", share)
+    # The first character has nine of ten fetches.
+    characters = [(1, "Ada", ["Alive", "Dead", "unknown"][i % 3], "", "", "", T0 + i * WEEK / 2) for i in range(40)]
+    characters += [(i, "Bo", status, "", "", "", T0 + i * WEEK + late) for i in (2, 3) for status, late in (("Alive", HOUR), ("Dead", 3 * WEEK))]
+    locations = [(i, "Here", "", "", urls(*listed), T0 + late * WEEK) for i, listed, late in [
+        (1, [1, 2, 3], 0), (1, [2], 4), (1, [1, 3], 9), (2, [3, 1], 1), (2, [], 12)]]
+    folder = write_tables(spark, str(tmp_path), characters, locations=locations)
+    assert_same(jobs.character_location_history(spark, folder), folder, history.CHARACTER_LOCATION_HISTORY_SQL)
+
+
 def test_the_newer_feed_wins(spark, tmp_path):
     def page(i, at, *records, status=200):
         return i, "character", 1, f"u{i}", at, status, json.dumps({"results": records})
