@@ -1,7 +1,7 @@
 """Fetching API pages: a table of requests becomes a table of responses.
 
-Requests are spread over tasks and fetched in Arrow batches inside
-``mapInPandas``; the transport is injectable (the default speaks HTTP with a
+Requests are spread over tasks and fetched a few at a time inside
+``mapInArrow``, so a task holds few pages whatever its share; the transport is injectable (the default speaks HTTP with a
 timeout) so the same operator runs against recorded responses. There is no
 retry: any status other than 200, or a transport error, fails the job, unless
 ``fail_on_error`` is off, in which case the outcome is reported in the row.
@@ -15,16 +15,18 @@ import urllib.request
 from collections.abc import Iterator
 from typing import Protocol
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The fetch loop and the transports run in Python workers. Serialise this module's
-# functions and classes by value, so workers need only pandas, not this package.
+# functions and classes by value, so workers need only pyarrow, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RESPONSE_SCHEMA = "endpoint string, request_url string, status_code int, body string, error string"
+#: Requests whose responses a task holds at a time.
+HELD = 64
 
 
 class Transport(Protocol):
@@ -58,10 +60,13 @@ class FetchError(RuntimeError):
 
 
 def _fetch_batches(transport: Transport, timeout: float, fail_on_error: bool):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            status, bodies, errors = [], [], []
-            for request in pdf.to_dict("records"):
+    schema = pa.schema([("endpoint", pa.string()), ("request_url", pa.string()), ("status_code", pa.int32()),
+                        ("body", pa.string()), ("error", pa.string())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for requests in (batch.slice(at, HELD) for batch in batches for at in range(0, batch.num_rows, HELD)):
+            responses = []
+            for request in requests.to_pylist():
                 url = request["request_url"]
                 try:
                     code, body = transport.get(request, timeout)
@@ -70,13 +75,8 @@ def _fetch_batches(transport: Transport, timeout: float, fail_on_error: bool):
                     code, body, err = None, None, f"{type(exc).__name__}: {exc}"
                 if err is not None and fail_on_error:
                     raise FetchError(f"failed to fetch {url}: {err}")
-                status.append(code)
-                bodies.append(body)
-                errors.append(err)
-            yield pd.DataFrame({
-                "endpoint": pdf["endpoint"], "request_url": pdf["request_url"],
-                "status_code": pd.array(status, dtype="Int32"), "body": bodies, "error": errors,
-            })
+                responses.append({"endpoint": request["endpoint"], "request_url": url, "status_code": code, "body": body, "error": err})
+            yield pa.RecordBatch.from_pylist(responses, schema)
     return run
 
 
@@ -90,4 +90,4 @@ def rest_fetch(requests: DataFrame, transport: Transport | None = None, timeout:
     result is lazy: land it before reading it twice, or every action fetches again.
     """
     fn = _fetch_batches(transport or HttpTransport(), timeout, fail_on_error)
-    return requests.repartition(tasks).mapInPandas(fn, RESPONSE_SCHEMA)
+    return requests.repartition(tasks).mapInArrow(fn, RESPONSE_SCHEMA)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
+from layercake.sources import rest
 from layercake.sources.rest import rest_fetch
 
 
@@ -47,3 +49,19 @@ def test_report_mode_keeps_failures_as_rows(spark):
            rest_fetch(_requests(spark, [1, 2]), CannedTransport(), fail_on_error=False).collect()}
     assert out["2"].status_code == 404 and out["2"].error == "status 404"
     assert out["1"].status_code == 200
+
+
+def test_a_large_batch_is_fetched_a_few_pages_at_a_time():
+    asked = []
+
+    class Counting:
+        def get(self, request, timeout):
+            asked.append(request["request_url"])
+            return 200, "{}"
+
+    urls = [f"u{i}" for i in range(1000)]
+    batch = pa.RecordBatch.from_pydict({"endpoint": ["character"] * 1000, "request_url": urls})
+    answers = rest._fetch_batches(Counting(), 1.0, True)(iter([batch]))
+    first = next(answers)
+    assert len(asked) == first.num_rows < 100
+    assert first.column("request_url").to_pylist() + [u for b in answers for u in b.column("request_url").to_pylist()] == urls
