@@ -145,23 +145,37 @@ def season_summary(current_episodes: DataFrame) -> DataFrame:
 def appearance_cube(appearances: DataFrame) -> DataFrame:
     """Appearances, characters and episodes of each season, gender and status, and of every subtotal.
 
-    A column that is not part of a subtotal is NULL. Appearances are first counted per
-    character and episodes listed once per combination, so the subtotals add up few rows.
+    A column that is not part of a subtotal is NULL. The combinations of one character, or of one
+    episode, are sorted side by side, and the first of them in each subtotal counts there. So
+    distinct ones are added up like appearances, and no task remembers who was counted where.
     """
     by = ["season", "gender", "status"]
     rows = appearances.withColumn("season", season_of("episode")).filter(F.col("season").isNotNull())
-
-    def subtotals(df: DataFrame, *counts: Column) -> DataFrame:
-        return df.cube(*by).agg(F.grouping_id().alias("level"), *counts)
-
-    people = subtotals(rows.groupBy(*by, "character_id").agg(F.count(F.lit(1)).alias("n")),
-                       F.sum("n").alias("appearances"), F.countDistinct("character_id").alias("characters"))
-    shows = subtotals(rows.select(*by, "episode_id").distinct(), F.countDistinct("episode_id").alias("episodes"))
+    # Grouped so that three sort orders serve all subtotals.
+    levels = [[], ["season"], ["season", "gender"], by, ["gender"], ["gender", "status"], ["status"], ["status", "season"]]
+    orders = [by] * 4 + [["gender", "status", "season"]] * 2 + [["status", "season", "gender"]] * 2
+
+    def subtotals(key: str) -> DataFrame:
+        found = rows.groupBy(*by, key).agg(F.count(F.lit(1)).alias("n"))
+        for i, (level, order) in enumerate(zip(levels, orders)):
+            if level == by:
+                first = F.lit(1)
+            else:
+                place = F.row_number().over(Window.partitionBy(key, *level).orderBy(*order[len(level):]))
+                first = (place == 1).cast("int")
+            found = found.withColumn(f"first_{i}", first)
+        sums = found.groupBy(*by).agg(F.sum("n").alias("n"), *(F.sum(f"first_{i}").alias(f"first_{i}") for i in range(len(levels))))
+        parts = F.array(*(F.struct(F.lit(i).alias("level"), *(F.when(F.lit(c in level), F.col(c)).alias(c) for c in by),
+                                   "n", F.col(f"first_{i}").alias("distinct")) for i, level in enumerate(levels)))
+        return sums.select(F.inline(parts)).groupBy("level", *by).agg(F.sum("n").alias("n"), F.sum("distinct").alias("distinct"))
+
+    people, shows = subtotals("character_id"), subtotals("episode_id")
     same = people["level"] == shows["level"]
     for c in by:
         same = same & people[c].eqNullSafe(shows[c])
-    return people.join(shows, same).filter(F.col("appearances") > 0).select(
-        *(people[c] for c in by), "appearances", "characters", "episodes")
+    return people.join(shows, same).select(
+        *(people[c] for c in by), people["n"].alias("appearances"), people["distinct"].alias("characters"),
+        shows["distinct"].alias("episodes"))
 
 
 def location_population(dim_location: DataFrame, dim_character: DataFrame, bridge_lc: DataFrame) -> DataFrame:

@@ -160,6 +160,15 @@ def test_names_without_a_letter_are_shuffled_once(spark, capsys):
     assert plan.count("Exchange hashpartitioning(text#") == 1 and "Exchange hashpartitioning(i#" not in plan
 
 
+def test_cube_copies_no_appearance_for_each_subtotal(spark, capsys):
+    rows = [(1, 1, "S01E01", "male", "Alive"), (1, 2, "S02E01", "male", "Alive"), (2, 1, "S01E01", None, "Alive"), (2, 3, "none", None, "Dead")]
+    cube = reports.appearance_cube(spark.createDataFrame(rows, "character_id int, episode_id int, episode string, gender string, status string"))
+    cube.explain()
+    assert "Expand" not in capsys.readouterr().out
+    found = cube.filter("season IS NULL AND status IS NULL").select("gender", "appearances", "characters", "episodes")
+    assert sorted(map(tuple, found.collect()), key=str) == [("male", 2, 1, 2), (None, 1, 1, 1), (None, 3, 2, 2)]
+
+
 def test_documents_and_cube(spark, sf001, odd, tmp_path):
     folder = write_tables(spark, str(tmp_path), CHARACTERS, EPISODES)
     docs = {r.episode_id: r for r in jobs.episode_documents(spark, folder, f"{tmp_path}/out").collect()}
