@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layercake.llm.tables import documents
-from layercake.llm.vocabulary import CUT, ByteVocabulary, WordIds, kept_in_worker, parts
+from layercake.llm.vocabulary import CUT, ByteVocabulary, WordTable, kept_in_worker, parts
 from layercake.storage import new_run_root
 
 # The tasks' functions travel with the job, so that workers need no copy of the package.
@@ -54,29 +54,27 @@ class _Folder:
         return pa.memory_map(path) if self.mounted else self.store.open_input_file(path)
 
 
-def _encoded(vocabulary: ByteVocabulary, words: WordIds, texts: list[str], most: int) -> Iterator[tuple[int, bytes]]:
+def _encoded(vocabulary: ByteVocabulary, words: WordTable, texts: list[str], most: int) -> Iterator[tuple[int, bytes]]:
     """The ids of ``texts``, in order, as (position in the list, ids of the text's next part)."""
-    held, of, size = [], [], 0
+    held, size = [], 0
     for i, text in enumerate(texts):
         for j, part in enumerate(parts(text, most)):
-            held.append(CUT.split(part))
-            of.append((i, j == 0))
+            # Only the first word of a text has no blank in front.
+            opener, rest = (None, part) if j else (*CUT.split(part, 1), None)[:2]
+            held.append((i, opener, rest))
             size += len(part)
             if size > most:
-                yield from _ids_of(vocabulary, words, held, of)
-                held, of, size = [], [], 0
-    yield from _ids_of(vocabulary, words, held, of)
+                yield from _ids_of(vocabulary, words, held)
+                held, size = [], 0
+    if held:
+        yield from _ids_of(vocabulary, words, held)
 
 
-def _ids_of(vocabulary: ByteVocabulary, words: WordIds, held: list[list[str]], of: list[tuple[int, bool]]):
-    # Only the first word of a text has no blank in front.
-    first = iter(vocabulary.texts([split[0] for split, (_, opens) in zip(held, of) if opens]))
-    rest = words([w for split, (_, opens) in zip(held, of) for w in split[opens:]])
-    at = 0
-    for split, (i, opens) in zip(held, of):
-        n = len(split) - opens
-        yield i, b"".join([next(first).tobytes() if opens else b"", *rest[at:at + n]])
-        at += n
+def _ids_of(vocabulary: ByteVocabulary, words: WordTable, held: list[tuple[int, str | None, str | None]]):
+    first = iter(vocabulary.texts([opener for _, opener, _ in held if opener is not None]))
+    ids, ends = words([rest for *_, rest in held])
+    for (i, opener, _), start, end in zip(held, [0, *ends], ends):
+        yield i, (b"" if opener is None else next(first).tobytes()) + ids[start:end].tobytes()
 
 
 def _write_part(tokenizer_path: str, folder_path: str, end_id: int, max_words: int, batch_chars: int):
@@ -84,7 +82,7 @@ def _write_part(tokenizer_path: str, folder_path: str, end_id: int, max_words: i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, attempt, folder = TaskContext.get().partitionId(), uuid.uuid4().hex, _Folder(folder_path)
         vocabulary = kept_in_worker(f"bytes_{tokenizer_path}", lambda: ByteVocabulary(tokenizer_path))
-        words = kept_in_worker(f"words_{tokenizer_path}", lambda: WordIds(vocabulary.words, max_words))
+        words = kept_in_worker(f"words_{tokenizer_path}", lambda: WordTable(vocabulary, max_words))
         width = vocabulary.dtype.itemsize if end_id < 1 << 16 else 4
         end = end_id.to_bytes(width, "little")
         sizes, doc_ids, out = [], [], None
@@ -118,7 +116,7 @@ def _write_part(tokenizer_path: str, folder_path: str, end_id: int, max_words: i
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 2, max_words: int = 800_000,
-                 batch_chars: int = 1 << 20) -> DataFrame:
+                 batch_chars: int = 1 << 23) -> DataFrame:
     """Write the token ids of ``docs`` (doc_id, text), in ascending doc_id order, to files in ``folder``.
 
     Each text is encoded as a whole and ends with ``end_id``; a null or empty text is just

@@ -61,6 +61,26 @@ def test_words_give_the_ids_of_whole_texts(byte_path):
             assert b"".join(words(split)) == ids.tobytes()
 
 
+def test_word_table_encodes_each_new_word_once(byte_path, monkeypatch):
+    voc = vocabulary.ByteVocabulary(byte_path)
+    table, seen = vocabulary.WordTable(voc, most=50), []
+    encode = voc.word_ids
+    monkeypatch.setattr(voc, "word_ids", lambda words: seen.extend(words.to_pylist()) or encode(words))
+    texts = [*TEXTS, "x\u2003 y \u00a0z", " <|endoftext|> "]
+    for _ in range(2):
+        ids, ends = table(texts)
+        for text, start, end in zip(texts, [0, *ends], ends):
+            want = [i for w in (vocabulary.CUT.split(text) if text is not None else []) for i in voc.texts([" " + w])[0]]
+            assert ids[start:end].tolist() == want
+    kept = [w for w in seen if len(w) <= vocabulary.LONGEST_KEPT]
+    assert len(kept) == len(set(kept))
+    # A full table forgets words, but none of the texts just seen.
+    table([" ".join(f"w{i}" for i in range(30)), "over the hills"])
+    seen.clear()
+    table(["over the hills w1 w29"])
+    assert seen == []
+
+
 def _ranges(tokens: list[bytes]):
     ends = np.cumsum([len(t) for t in tokens]).tolist()
     return [(e - len(t), e) for t, e in zip(tokens, ends)]
