@@ -35,11 +35,14 @@ class LastingWarehouse:
     def log(self) -> DataFrame:
         return read_log(self.spark, f"{self.root}/_runs", LOG_SCHEMA)
 
-    def refresh(self, records: dict[str, DataFrame], month: str | None = None) -> MedallionRefresh:
-        """Rebuild all tables from ``records`` and replace those that pass their checks."""
+    def refresh(self, records: dict[str, DataFrame], month: str | None = None, current: bool = False) -> MedallionRefresh:
+        """Rebuild all tables from ``records`` and replace those that pass their checks.
+
+        ``current`` says that the records already are the current row of each id.
+        """
         number = (self.log().agg(F.max("run")).first()[0] or 0) + 1
         wh = Warehouse(f"{self.root}/runs/{number:06d}-{uuid.uuid4().hex}")
-        run = MedallionRefresh(self.spark, records, wh)
+        run = MedallionRefresh(self.spark, records, wh, current)
         run.run_silver()
         entries = [(number, month, r.layer, r.table_name, r.status, wh.path(r.layer, r.table_name))
                    for r in run.results.values()]
@@ -133,7 +136,7 @@ def backfill(spark: SparkSession, records: dict[str, DataFrame], root: str) -> D
                 rows = rows.unionByName(spark.read.parquet(paths[m, entity]))
             return state.write(current_rows(rows), "raw", entity)
 
-        wh.refresh(dict(zip(records, run_concurrently(current, list(records)))), month)
+        wh.refresh(dict(zip(records, run_concurrently(current, list(records)))), month, current=True)
         number = wh.log().agg(F.max("run")).first()[0]
         paths |= {(month, e): state.path("raw", e) for e in records}
         spark.createDataFrame([(number, month, e, *found.get((month, e), (0, None)), paths[month, e]) for e in records],

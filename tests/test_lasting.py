@@ -14,6 +14,7 @@ from layercake.operators import bridges, dimensions
 from layercake.operators.current import current_rows
 from layercake.operators.repair import repair
 from layercake.operators.separation import degrees_of_separation
+from layercake.plans import medallion
 from layercake.plans.lasting import LastingWarehouse, backfill
 from layercake.sources.records import read_records
 from tests.conftest import rows_of
@@ -34,6 +35,20 @@ def test_backfill_ends_where_a_full_refresh_does(spark, odd, tmp_path):
     assert rows_of(backfill(spark, records, str(tmp_path))) == rows_of(spark.createDataFrame(last))
 
 
+def test_backfill_reduces_each_month_to_current_rows_once(spark, odd, tmp_path, monkeypatch):
+    # Locations made up for the test; the first one is fetched again a month later.
+    rows = [(i, name, "Planet", "d", [], dt.datetime(2026, month, 5, tzinfo=UTC)) for i, name, month in
+            [(1, "old", 1), (2, "two", 1), (1, "new", 2)]]
+    locations = spark.createDataFrame(
+        rows, "id long, name string, type string, dimension string, residents array<string>, fetched_at timestamp")
+    monkeypatch.setattr(medallion, "current_rows", lambda *_: pytest.fail("current rows were reduced again"))
+    others = {e: df.limit(0) for e, df in _records(spark, odd).items()}
+    backfill(spark, others | {"location": locations}, str(tmp_path))
+    wh = LastingWarehouse(spark, str(tmp_path))
+    newest = wh.log().filter("table_name = 'dim_location'").orderBy(F.desc("run")).first().path
+    assert {r.id: r[1] for r in spark.read.parquet(newest).select("id", "location_name").collect()} == {1: "new", 2: "two"}
+
+
 def test_backfill_takes_in_rows_that_arrive_late(spark, odd, tmp_path):
     records = {e: df.filter(F.col("fetched_at") < utc_instant(dt.datetime(2026, 3, 1, tzinfo=UTC)))
                for e, df in _records(spark, odd).items()}
